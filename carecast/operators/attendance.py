@@ -35,7 +35,9 @@ def billing_units(h: Column, policy: Policy = DEFAULT_POLICY) -> tuple[Column, C
     return full, part.cast("int")
 
 
-def visit_billing_units(clean_visits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def visit_billing_units(
+    clean_visits: DataFrame, policy: Policy = DEFAULT_POLICY, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every visit line with its full and part units; repeated lines each count."""
     full, part = billing_units(length_in_care(), policy)
     return clean_visits.select(
@@ -49,20 +51,26 @@ def visit_billing_units(clean_visits: DataFrame, policy: Policy = DEFAULT_POLICY
         "mins_in_care",
         full.alias("full_units"),
         part.alias("part_units"),
+        *keep,
     )
 
 
 def visit_rollup(units: DataFrame) -> DataFrame:
     """Per scope and child key (null keys included): units, lines and latest check-out.
 
+    With a ``visit_name`` column it also keeps the smallest display name as
+    ``sample_name``, so unmatched children can be shown by name.
+
     One aggregation serves both attended days and the month's as-of date, so the visit
     table is scanned and shuffled once; partial aggregation happens before the shuffle.
     """
+    extra = [F.min("visit_name").alias("sample_name")] if "visit_name" in units.columns else []
     return units.groupBy(*SCOPE, "child_id").agg(
         F.coalesce(F.sum("full_units"), F.lit(0)).cast("bigint").alias("full_days_attended"),
         F.coalesce(F.sum("part_units"), F.lit(0)).cast("bigint").alias("part_days_attended"),
         F.count(F.lit(1)).alias("visit_lines"),
         F.max("check_out_date").alias("latest_check_out"),
+        *extra,
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecast.functions.dates import clock_hours, clock_minutes, parse_clock, parse_date, wall_minutes
@@ -33,31 +33,35 @@ def clean_attendance(typed_visits: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     """
     first = trim_ws("first_name")
     last = trim_ws("last_name")
-    check_in = parse_clock("check_in_time", "check_in_date")
-    check_out = parse_clock("check_out_time", "check_out_date")
-    minutes = wall_minutes(F.col("check_in"), F.col("check_out"))
+    hours, mins = filled_lengths()
+    return typed_visits.select(
+        "provider_id",
+        "billing_month",
+        "upload_id",
+        child_key(first, last).alias("child_id"),
+        first.alias("first_name"),
+        last.alias("last_name"),
+        parse_clock("check_in_time", "check_in_date").alias("check_in"),
+        parse_clock("check_out_time", "check_out_date").alias("check_out"),
+        parse_date("check_in_date").alias("check_in_date"),
+        parse_date("check_out_date").alias("check_out_date"),
+        hours.alias("hours_in_care"),
+        mins.alias("mins_in_care"),
+        *keep,
+    )
+
+
+def filled_lengths() -> tuple[Column, Column]:
+    """(hours, minutes) in care of a typed visit line: typed values, else the clock's.
+
+    Expects typed ``hours_in_care`` and ``mins_in_care`` and the four raw clock cells.
+    """
+    minutes = wall_minutes(
+        parse_clock("check_in_time", "check_in_date"), parse_clock("check_out_time", "check_out_date")
+    )
     return (
-        typed_visits.select(
-            "provider_id",
-            "billing_month",
-            "upload_id",
-            child_key(first, last).alias("child_id"),
-            first.alias("first_name"),
-            last.alias("last_name"),
-            check_in.alias("check_in"),
-            check_out.alias("check_out"),
-            parse_date("check_in_date").alias("check_in_date"),
-            parse_date("check_out_date").alias("check_out_date"),
-            "hours_in_care",
-            "mins_in_care",
-            *keep,
-        )
-        .withColumns(
-            {
-                "hours_in_care": F.coalesce(F.col("hours_in_care"), clock_hours(minutes)),
-                "mins_in_care": F.coalesce(F.col("mins_in_care"), clock_minutes(minutes)),
-            }
-        )
+        F.coalesce(F.col("hours_in_care"), clock_hours(minutes)),
+        F.coalesce(F.col("mins_in_care"), clock_minutes(minutes)),
     )
 
 

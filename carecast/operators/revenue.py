@@ -14,7 +14,9 @@ DF = F.col("capped_full_attended")
 DP = F.col("capped_part_attended")
 
 
-def payable_days(policy: Policy = DEFAULT_POLICY) -> dict[str, tuple[Column, Column]]:
+def payable_days(
+    policy: Policy = DEFAULT_POLICY, threshold: Column | None = None
+) -> dict[str, tuple[Column, Column]]:
     """(full, part) days the subsidy pays in each scenario, as decimal(9,2).
 
     max: all approved days. min: once the family rate meets the threshold, the
@@ -22,7 +24,7 @@ def payable_days(policy: Policy = DEFAULT_POLICY) -> dict[str, tuple[Column, Col
     potential: approved days, unless the family cannot meet the threshold, in which
     case attended days plus the days left, spent on full days first.
     """
-    met = F.col("attendance_rate") >= F.lit(policy.threshold)
+    met = F.col("attendance_rate") >= (F.lit(policy.threshold) if threshold is None else threshold)
     left = F.col("days_left")
     not_met = F.col("attendance_category") == NOT_MET
     unused_full = AF - DF
@@ -44,10 +46,12 @@ def payable_days(policy: Policy = DEFAULT_POLICY) -> dict[str, tuple[Column, Col
     }
 
 
-def with_payable_days(children: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def with_payable_days(
+    children: DataFrame, policy: Policy = DEFAULT_POLICY, threshold: Column | None = None
+) -> DataFrame:
     """Add ``{scenario}_full_days`` and ``{scenario}_part_days`` for each scenario."""
     cols = {}
-    for s, (full, part) in payable_days(policy).items():
+    for s, (full, part) in payable_days(policy, threshold).items():
         cols[f"{s}_full_days"] = full
         cols[f"{s}_part_days"] = part
     return children.withColumns(cols)
@@ -58,12 +62,13 @@ def priced(full: Column, part: Column, full_price: str, part_price: str) -> Colu
     return (full * F.col(full_price) + part * F.col(part_price)).cast(MONEY_OUT)
 
 
-def with_scenario_revenue(children: DataFrame) -> DataFrame:
+def with_scenario_revenue(children: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Add base revenue, quality add-on, family base revenue and net revenue per scenario.
 
     The family's co-pay is charged against the family's base revenue: when it exceeds
     it, only the add-on is paid; otherwise the child's share of the co-pay is taken
-    off base plus add-on, which can leave a negative amount.
+    off base plus add-on, which can leave a negative amount. ``extra_keys`` split
+    families further, e.g. by a what-if threshold.
     """
     cols = {}
     for s in SCENARIOS:
@@ -71,13 +76,13 @@ def with_scenario_revenue(children: DataFrame) -> DataFrame:
         cols[f"{s}_base_revenue"] = priced(full, part, "full_day_rate", "part_day_rate")
         cols[f"{s}_quality_add_on"] = priced(full, part, "full_day_quality_add_on", "part_day_quality_add_on")
     based = children.withColumns(cols)
-    fam = based.groupBy(*FAMILY_KEY).agg(
+    fam = based.groupBy(*FAMILY_KEY, *extra_keys).agg(
         *[
             F.coalesce(F.sum(f"{s}_base_revenue"), F.lit(0)).cast(MONEY_OUT).alias(f"{s}_family_base_revenue")
             for s in SCENARIOS
         ]
     )
-    joined = join_family(based, fam, [f"{s}_family_base_revenue" for s in SCENARIOS])
+    joined = join_family(based, fam, [f"{s}_family_base_revenue" for s in SCENARIOS], extra_keys)
     nets = {}
     for s in SCENARIOS:
         base, add_on = F.col(f"{s}_base_revenue"), F.col(f"{s}_quality_add_on")

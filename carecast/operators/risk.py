@@ -81,13 +81,14 @@ def capped_attendance(with_attendance: DataFrame) -> DataFrame:
     )
 
 
-def family_days(capped: DataFrame) -> DataFrame:
+def family_days(capped: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per family (scope and trimmed case number): lines, approved and attended sums, rate.
 
     Lines without a case number form one family per scope, as a group by does. The
     rate compares doubles and is null when the family has no approved days.
+    ``extra_keys`` split families further, e.g. by an as-of day.
     """
-    fam = capped.groupBy(*FAMILY_KEY).agg(
+    fam = capped.groupBy(*FAMILY_KEY, *extra_keys).agg(
         F.count(F.lit(1)).alias("n_children"),
         F.sum("adj_full_days_approved").cast(FAMILY_DAYS).alias("family_full_days_approved"),
         F.sum("adj_part_days_approved").cast(FAMILY_DAYS).alias("family_part_days_approved"),
@@ -104,28 +105,31 @@ def family_days(capped: DataFrame) -> DataFrame:
     )
 
 
-def join_family(children: DataFrame, families: DataFrame, columns: list[str]) -> DataFrame:
+def join_family(
+    children: DataFrame, families: DataFrame, columns: list[str], extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Attach family columns to each line; a null case number matches the null family.
 
     Families are pre-aggregated to one row per key, so a hot family key is a single
     small row on one side and the adaptive planner may split the other side.
     """
     c = children.alias("c")
-    f = families.select(*FAMILY_KEY, *columns).alias("f")
-    cond = [F.col(f"c.{k}") == F.col(f"f.{k}") for k in SCOPE] + [
+    f = families.select(*FAMILY_KEY, *extra_keys, *columns).alias("f")
+    cond = [F.col(f"c.{k}") == F.col(f"f.{k}") for k in (*SCOPE, *extra_keys)] + [
         F.col("c.case_number").eqNullSafe(F.col("f.case_number"))
     ]
     return c.join(f, cond, "left").select("c.*", *[F.col(f"f.{k}") for k in columns])
 
 
-def risk_category(policy: Policy = DEFAULT_POLICY) -> Column:
+def risk_category(policy: Policy = DEFAULT_POLICY, threshold: Column | None = None) -> Column:
     """The first risk category that holds for a line, tested in a fixed order.
 
     Expects the adjusted and capped days, the family totals, ``n_children``,
     ``attendance_rate``, ``days_in_month`` and ``days_left``. All tests use doubles in
     the rule's order of operations; a test with a null operand does not hold.
+    ``threshold`` replaces the policy's threshold with a column, for what-if runs.
     """
-    t = F.lit(policy.threshold)
+    t = F.lit(policy.threshold) if threshold is None else threshold
     af = F.col("adj_full_days_approved")
     ap = F.col("adj_part_days_approved")
     df = F.col("capped_full_attended")

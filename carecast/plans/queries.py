@@ -7,6 +7,7 @@ needs with declared schemas and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecast.config import SCOPE
 from carecast.operators.forecast import Forecast, long_by_scenario
@@ -139,3 +140,301 @@ def child_forecast_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expired_cases_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_for(spark, tables_dir).expired_cases
+
+
+# Checks on the forecast's inputs -------------------------------------------------------
+
+
+def dropped_children_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.risk import neither_eligible_nor_ineligible
+
+    return neither_eligible_nor_ineligible(forecast_for(spark, tables_dir).clean_authorizations).select(
+        *SCOPE, "upload_id", "name", "case_number", "eligibility"
+    )
+
+
+def unmatched_visits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import unmatched_visits
+
+    f = forecast_for(spark, tables_dir)
+    return unmatched_visits(f.visit_rollup, f.clean_authorizations)
+
+
+def authorized_without_visits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import authorized_without_visits
+
+    f = forecast_for(spark, tables_dir)
+    return authorized_without_visits(f.clean_authorizations, f.attended_days)
+
+
+def duplicate_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import duplicate_lines
+
+    return duplicate_lines(Inputs.load(spark, tables_dir))
+
+
+def child_key_collisions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.cleaning import clean_authorizations
+    from carecast.operators.quality import child_key_collisions
+    from carecast.sources.scans import scan_authorizations_full
+
+    inputs = Inputs.load(spark, tables_dir)
+    return child_key_collisions(
+        clean_authorizations(scan_authorizations_full(inputs.authorizations, inputs.file_uploads))
+    )
+
+
+def negative_revenue_children_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = forecast_for(spark, tables_dir).child_forecast
+    return rows.where((F.col("min_revenue") < 0) | (F.col("potential_revenue") < 0) | (F.col("max_revenue") < 0)).select(
+        *SCOPE, "name", "case_number", "attendance_category", "min_revenue", "potential_revenue", "max_revenue"
+    )
+
+
+def negative_part_day_adjustments_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (
+        forecast_for(spark, tables_dir)
+        .capped_attendance.where(F.col("adj_part_days_approved") < 0)
+        .select(
+            *SCOPE,
+            "child_id",
+            "name",
+            "case_number",
+            "full_days_approved",
+            "part_days_approved",
+            "full_days_attended",
+            "adj_full_days_approved",
+            "adj_part_days_approved",
+            "capped_part_attended",
+        )
+    )
+
+
+def copay_exceeds_base_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = long_by_scenario(
+        forecast_for(spark, tables_dir).scenario_revenue,
+        [*SCOPE, "case_number", "name", "family_copay"],
+        {"family_base_revenue": "family_base_revenue", "quality_add_on": "quality_add_on"},
+    )
+    return rows.where(F.col("family_copay") > F.col("family_base_revenue")).select(
+        *SCOPE, "case_number", "name", "scenario", "family_copay", "family_base_revenue", "quality_add_on"
+    )
+
+
+def late_visit_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import late_visit_lines
+
+    return late_visit_lines(forecast_for(spark, tables_dir).clean_attendance)
+
+
+def billing_month_mismatch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import billing_month_mismatch
+
+    inputs = Inputs.load(spark, tables_dir)
+    return billing_month_mismatch(inputs.authorizations, inputs.file_uploads)
+
+
+def copay_conflicts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import copay_conflicts
+
+    inputs = Inputs.load(spark, tables_dir)
+    return copay_conflicts(inputs.authorizations, inputs.file_uploads)
+
+
+def duration_violations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import duration_violations
+
+    return duration_violations(forecast_for(spark, tables_dir).scan_attendance)
+
+
+def input_violations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import input_violations
+
+    f = forecast_for(spark, tables_dir)
+    return input_violations(f.inputs, f)
+
+
+def header_mapping_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.sources.headers import header_mapping
+
+    return header_mapping(Inputs.load(spark, tables_dir).file_uploads)
+
+
+def provider_registry_mismatch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import provider_registry_mismatch
+
+    f = forecast_for(spark, tables_dir, with_registry=True)
+    return provider_registry_mismatch(f.clean_authorizations, f.inputs.registry())
+
+
+def unregistered_senders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import unregistered_senders
+
+    return unregistered_senders(Inputs.load(spark, tables_dir, with_registry=True))
+
+
+def uploads_after_closure_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import uploads_after_closure
+
+    inputs = Inputs.load(spark, tables_dir, with_registry=True)
+    return uploads_after_closure(inputs.file_uploads, inputs.registry())
+
+
+def missing_monthly_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import missing_monthly_files
+
+    return missing_monthly_files(Inputs.load(spark, tables_dir).file_uploads)
+
+
+def overlapping_visits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.quality import overlapping_visits
+
+    return overlapping_visits(forecast_for(spark, tables_dir).clean_attendance)
+
+
+def resend_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.cleaning import clean_authorizations
+    from carecast.operators.quality import resend_changes
+    from carecast.sources.scans import type_authorizations
+
+    inputs = Inputs.load(spark, tables_dir)
+    months = inputs.file_uploads.select("upload_id", "billing_month")
+    lines = inputs.authorizations.withColumnRenamed("billing_month", "line_billing_month").join(months, "upload_id")
+    return resend_changes(clean_authorizations(type_authorizations(lines)), inputs.file_uploads)
+
+
+# Summaries and reports ---------------------------------------------------------------
+
+
+def risk_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import risk_summary
+
+    f = forecast_for(spark, tables_dir)
+    return risk_summary(f.child_forecast, f.period_context)
+
+
+def revenue_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import revenue_totals
+
+    return revenue_totals(forecast_for(spark, tables_dir).child_forecast)
+
+
+def revenue_breakdown_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import revenue_breakdown, revenue_totals
+
+    return revenue_breakdown(revenue_totals(forecast_for(spark, tables_dir).child_forecast))
+
+
+def child_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import child_report
+
+    return child_report(forecast_for(spark, tables_dir).child_forecast)
+
+
+def report_sorted_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import report_sorted_by
+
+    return report_sorted_by(forecast_for(spark, tables_dir).child_forecast, "max_revenue", descending=True)
+
+
+def e_learning_candidates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.config import DAYS
+    from carecast.operators.revenue import e_learning_upside
+
+    rows = forecast_for(spark, tables_dir).capped_attendance
+    unused = (F.col("adj_part_days_approved") - F.col("capped_part_attended")).cast(DAYS)
+    return (
+        rows.where((F.col("school_age") == "Yes") & (unused > 0))
+        .select(*SCOPE, "child_id", "name", "case_number", unused.alias("unused_part_days"), e_learning_upside().alias("upside"))
+    )
+
+
+def family_rate_histogram_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import family_rate_histogram
+
+    return family_rate_histogram(family_attendance_rate_query(spark, tables_dir))
+
+
+def provider_month_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import provider_month_summary
+
+    f = forecast_for(spark, tables_dir, with_registry=True)
+    return provider_month_summary(f.child_forecast, f.period_context, f.inputs.registry())
+
+
+def monthly_revenue_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import monthly_revenue_trend
+
+    return monthly_revenue_trend(revenue_totals_query(spark, tables_dir))
+
+
+def consecutive_months_below_threshold_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import consecutive_months_below_threshold
+
+    return consecutive_months_below_threshold(family_attendance_rate_query(spark, tables_dir))
+
+
+def county_rating_rollup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import county_rating_rollup
+
+    f = forecast_for(spark, tables_dir, with_registry=True)
+    return county_rating_rollup(f.child_forecast, f.inputs.registry())
+
+
+def top_revenue_at_stake_query(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    from carecast.operators.summaries import top_revenue_at_stake
+
+    return top_revenue_at_stake(revenue_totals_query(spark, tables_dir), k)
+
+
+def risk_distribution_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import risk_distribution_by_month
+
+    return risk_distribution_by_month(forecast_for(spark, tables_dir).child_forecast)
+
+
+def family_revenue_rollup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.summaries import family_revenue_rollup
+
+    return family_revenue_rollup(forecast_for(spark, tables_dir).child_forecast)
+
+
+# Estimates and what-if runs ----------------------------------------------------------
+
+
+def approx_distinct_children_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.estimates import approx_distinct_children
+
+    return approx_distinct_children(forecast_for(spark, tables_dir).clean_attendance)
+
+
+def approx_visit_length_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.estimates import approx_visit_length_quantiles
+
+    return approx_visit_length_quantiles(forecast_for(spark, tables_dir).visit_billing_units)
+
+
+def sampled_visit_audit_query(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
+    from carecast.operators.estimates import sampled_visit_audit
+
+    return sampled_visit_audit(forecast_for(spark, tables_dir).visit_billing_units, k, seed)
+
+
+def threshold_sensitivity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.whatif import threshold_sensitivity
+
+    return threshold_sensitivity(forecast_for(spark, tables_dir))
+
+
+def risk_backtest_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.whatif import risk_backtest_by_day
+
+    return risk_backtest_by_day(forecast_for(spark, tables_dir))
+
+
+def forecast_as_of_diff_query(
+    spark: SparkSession, tables_dir: str, t1: str = "2025-07-01 00:00:00", t2: str = "2100-01-01 00:00:00"
+) -> DataFrame:
+    from carecast.operators.whatif import forecast_as_of_diff
+
+    return forecast_as_of_diff(Inputs.load(spark, tables_dir), t1, t2)
