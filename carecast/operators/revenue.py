@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from carecast.config import DAYS, DEFAULT_POLICY, MONEY_OUT, NOT_MET, SCENARIOS, Policy
 from carecast.operators.risk import FAMILY_KEY, join_family
 
-AF = F.col("adj_full_days_approved")
-AP = F.col("adj_part_days_approved")
-DF = F.col("capped_full_attended")
-DP = F.col("capped_part_attended")
+
+
+def _days() -> tuple[Column, Column, Column, Column]:
+    """Adjusted approvals and capped attendance: (AF, AP, DF, DP)."""
+    return (
+        F.col("adj_full_days_approved"),
+        F.col("adj_part_days_approved"),
+        F.col("capped_full_attended"),
+        F.col("capped_part_attended"),
+    )
 
 
 def payable_days(
@@ -24,6 +30,7 @@ def payable_days(
     potential: approved days, unless the family cannot meet the threshold, in which
     case attended days plus the days left, spent on full days first.
     """
+    AF, AP, DF, DP = _days()
     met = F.col("attendance_rate") >= (F.lit(policy.threshold) if threshold is None else threshold)
     left = F.col("days_left")
     not_met = F.col("attendance_category") == NOT_MET
@@ -96,6 +103,7 @@ def with_scenario_revenue(children: DataFrame, extra_keys: tuple[str, ...] = ())
 
 def e_learning_upside() -> Column:
     """Extra revenue if a school-age child's unused part days were billed as full days."""
+    _, AP, _, DP = _days()
     unused = AP - DP
     price_gap = (
         F.col("full_day_rate")
