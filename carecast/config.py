@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -53,15 +55,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or keep state across runs write only below this folder, so
-    that every executor and a restarted driver see the same files.
+    that every executor and a restarted driver see the same files. On a cluster it
+    must be configured. A single-machine session without one gets a fresh local
+    folder, since there every task shares the driver's disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jvm_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jvm_dir.isDefined():
             path = jvm_dir.get()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="carecast-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that all executors share"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
     return path.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a named job keeps its outputs and state for one set of input tables."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/carecast/{job}/{tag}"

@@ -145,10 +145,15 @@ def report_sorted_by(forecast: DataFrame, column: str | None = None, descending:
     return forecast.orderBy(*[F.col(k) for k in SCOPE], *order, *rest)
 
 
-def child_report(forecast: DataFrame, column: str | None = None, descending: bool = False) -> DataFrame:
-    """The child table a provider sees: nine display columns per forecast row, sorted."""
-    ordered = report_sorted_by(forecast, column, descending)
-    return ordered.select(
+def child_report(
+    forecast: DataFrame, column: str | None = None, descending: bool = False, ordered: bool = True
+) -> DataFrame:
+    """The child table a provider sees: nine display columns per forecast row, sorted.
+
+    ``ordered=False`` skips the sort, for sinks that do not keep row order.
+    """
+    rows = report_sorted_by(forecast, column, descending) if ordered else forecast
+    return rows.select(
         *SCOPE,
         "name",
         "case_number",
