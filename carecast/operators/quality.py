@@ -162,15 +162,9 @@ def _reasons(items) -> Column:
     return F.filter(F.array(*structs), lambda x: x.isNotNull())
 
 
-def line_faults(inputs, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
-    """Current raw lines of both kinds, each with an array ``reasons`` of its faults.
-
-    Attendance lines also carry their duration fault, with no detail.
-    """
-    att = current_lines(inputs.attendance, inputs.file_uploads, "attendance")
-    typed = att.withColumns(
-        {"_hours": parse_number("hours_in_care"), "_mins": parse_number("mins_in_care")}
-    )
+def with_attendance_reasons(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Raw attendance lines with ``reasons``: line faults plus the duration fault."""
+    typed = lines.withColumns({"_hours": parse_number("hours_in_care"), "_mins": parse_number("mins_in_care")})
     minutes = wall_minutes(
         parse_clock("check_in_time", "check_in_date"), parse_clock("check_out_time", "check_out_date")
     )
@@ -179,11 +173,21 @@ def line_faults(inputs, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, Dat
     )
     dur = F.when(length.isNull(), "unknown length").when(length > policy.max_hours, "over 24 hours")
     dur_struct = F.when(dur.isNotNull(), F.struct(dur.alias("reason"), F.lit(None).cast("string").alias("detail")))
-    att_out = typed.withColumn(
-        "reasons", F.filter(F.concat(attendance_line_reasons(att), F.array(dur_struct)), lambda x: x.isNotNull())
+    return typed.withColumn(
+        "reasons", F.filter(F.concat(attendance_line_reasons(lines), F.array(dur_struct)), lambda x: x.isNotNull())
     ).drop("_hours", "_mins")
+
+
+def with_authorization_reasons(lines: DataFrame) -> DataFrame:
+    """Raw authorization lines with ``reasons``."""
+    return lines.withColumn("reasons", authorization_line_reasons())
+
+
+def line_faults(inputs, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """Current raw lines of both kinds, each with an array ``reasons`` of its faults."""
+    att = current_lines(inputs.attendance, inputs.file_uploads, "attendance")
     auth = current_lines(inputs.authorizations, inputs.file_uploads, "authorizations")
-    return att_out, auth.withColumn("reasons", authorization_line_reasons())
+    return with_attendance_reasons(att, policy), with_authorization_reasons(auth)
 
 
 def input_violations(inputs, forecast) -> DataFrame:
