@@ -28,7 +28,7 @@ def parse_clock(time: Column | str, date: Column | str) -> Column:
 def parse_date(col: Column | str) -> Column:
     """Date written M/d/yyyy (zero padding optional) or yyyy-MM-dd; null otherwise."""
     t = trim_ws(col)
-    return F.coalesce(F.try_to_date(t, US_DATE), F.try_to_date(t, ISO_DATE))
+    return F.when(t.contains("/"), F.try_to_date(t, US_DATE)).otherwise(F.try_to_date(t, ISO_DATE))
 
 
 def wall_minutes(start: Column, end: Column) -> Column:

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense: spaces, tabs, no-break spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trim_ws(col: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(col), _EDGE_SPACE, "")
+    return F.btrim(_col(col), F.lit(UNICODE_WHITE_SPACE))
 
 
 def ascii_letters(col: Column | str) -> Column:

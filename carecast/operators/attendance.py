@@ -70,13 +70,16 @@ def visit_rollup(units: DataFrame) -> DataFrame:
         F.coalesce(F.sum("part_units"), F.lit(0)).cast("bigint").alias("part_days_attended"),
         F.count(F.lit(1)).alias("visit_lines"),
         F.max("check_out_date").alias("latest_check_out"),
+        # Filtering on this aggregate, not on the key, keeps the null-key test from
+        # being pushed below the aggregation into the per-line work.
+        F.max(F.col("child_id").isNotNull()).alias("keyed"),
         *extra,
     )
 
 
 def attended_days(rollup: DataFrame) -> DataFrame:
     """Attended full and part days per child; children sharing a key are pooled."""
-    return rollup.where(F.col("child_id").isNotNull()).select(
+    return rollup.where(F.col("keyed")).select(
         *SCOPE, "child_id", "full_days_attended", "part_days_attended", "visit_lines"
     )
 

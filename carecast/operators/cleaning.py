@@ -33,8 +33,9 @@ def clean_attendance(typed_visits: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     """
     first = trim_ws("first_name")
     last = trim_ws("last_name")
-    hours, mins = filled_lengths()
-    return typed_visits.select(
+    # Clock times are parsed once here and reused below; the planner keeps the two
+    # projections apart because parsing is not cheap.
+    stamped = typed_visits.select(
         "provider_id",
         "billing_month",
         "upload_id",
@@ -45,10 +46,17 @@ def clean_attendance(typed_visits: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         parse_clock("check_out_time", "check_out_date").alias("check_out"),
         parse_date("check_in_date").alias("check_in_date"),
         parse_date("check_out_date").alias("check_out_date"),
-        hours.alias("hours_in_care"),
-        mins.alias("mins_in_care"),
+        "hours_in_care",
+        "mins_in_care",
         *keep,
     )
+    minutes = wall_minutes(F.col("check_in"), F.col("check_out"))
+    return stamped.withColumns(
+        {
+            "hours_in_care": F.coalesce(F.col("hours_in_care"), clock_hours(minutes)),
+            "mins_in_care": F.coalesce(F.col("mins_in_care"), clock_minutes(minutes)),
+        }
+    )
 
 
 def filled_lengths() -> tuple[Column, Column]:

@@ -48,4 +48,19 @@ def current_lines(lines: DataFrame, file_uploads: DataFrame, kind: str) -> DataF
     current = current_uploads(file_uploads).where(F.col("kind") == kind).select("upload_id", "billing_month")
     if "billing_month" in lines.columns:
         lines = lines.withColumnRenamed("billing_month", "line_billing_month")
-    return lines.join(current, "upload_id")
+    return spread(lines).join(current, "upload_id")
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when their scan yields fewer splits than cores.
+
+    A landed table written as one large row group is read by one task, and every
+    per-line expression after it would run on one core. Large inputs arrive in many
+    splits and pass through untouched, so this never adds a shuffle at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    # Hashing every column spreads lines evenly and deterministically, without the
+    # sort a round-robin split needs to be repeatable when a task is retried.
+    return lines.repartition(cores, F.xxhash64(*lines.columns))
