@@ -51,35 +51,40 @@ def threshold_sensitivity(
     )
 
 
-def risk_backtest_by_day(forecast: Forecast) -> DataFrame:
-    """Risk categories as they would have stood at the end of each day of the month.
+def capped_as_of(forecast: Forecast, days=None) -> DataFrame:
+    """Eligible lines with approvals and attendance as they stood at the end of days of
+    their billing month (all days if ``days`` is None), keyed by ``as_of_day``.
 
-    For day d only visits checked out in the billing month on or before d count, and
-    the as-of date is d. Each child's units are summed per check-out day, and a running
-    sum over days gives attended days as of every d without re-reading visits per day.
+    Only visits checked out in the billing month on or before the day count. Each child's
+    units are summed per check-out day, and a running sum over days gives attended days
+    as of every day without re-reading visits per day.
     """
-    policy = forecast.policy
     units = forecast.visit_billing_units
     start = month_start("billing_month")
-    days_in_month = F.dayofmonth(F.last_day(start))
     in_month = units.where(
-        F.col("child_id").isNotNull()
-        & (F.date_trunc("month", F.col("check_out_date")).cast("date") == start)
+        F.col("child_id").isNotNull() & (F.date_trunc("month", F.col("check_out_date")).cast("date") == start)
     )
     daily = in_month.groupBy(*SCOPE, "child_id", F.dayofmonth("check_out_date").alias("as_of_day")).agg(
         F.coalesce(F.sum("full_units"), F.lit(0)).alias("_full"),
         F.coalesce(F.sum("part_units"), F.lit(0)).alias("_part"),
     )
-    auth = forecast.clean_authorizations
-    # One row per authorization line and day of its month.
-    lines = auth.where(F.col("eligibility") == "Eligible").withColumns(
-        {"_line": F.monotonically_increasing_id(), "days_in_month": days_in_month}
+    lines = forecast.clean_authorizations.where(F.col("eligibility") == "Eligible").withColumn(
+        "days_in_month", F.dayofmonth(F.last_day(start))
     )
-    lines = lines.withColumn("as_of_day", F.explode(F.sequence(F.lit(1), F.col("days_in_month")))).drop("_line")
+    if days is None:
+        picked = F.sequence(F.lit(1), F.col("days_in_month"))
+    else:
+        picked = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d <= F.col("days_in_month"))
+    lines = lines.withColumn("as_of_day", F.explode(picked))
     keys = lines.select(*SCOPE, "child_id", "as_of_day").where(F.col("child_id").isNotNull()).distinct()
+    all_days = lines.select(*SCOPE, "child_id", "days_in_month").where(F.col("child_id").isNotNull()).distinct()
+    # Running sums need every day of the month, not only the picked ones.
+    calendar = all_days.withColumn("as_of_day", F.explode(F.sequence(F.lit(1), F.col("days_in_month")))).drop(
+        "days_in_month"
+    )
     running = Window.partitionBy(*SCOPE, "child_id").orderBy("as_of_day").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = (
-        keys.join(daily, [*SCOPE, "child_id", "as_of_day"], "left")
+        calendar.join(daily, [*SCOPE, "child_id", "as_of_day"], "left")
         .select(
             *SCOPE,
             "child_id",
@@ -87,6 +92,7 @@ def risk_backtest_by_day(forecast: Forecast) -> DataFrame:
             F.sum(F.coalesce("_full", F.lit(0))).over(running).cast("bigint").alias("full_days_attended"),
             F.sum(F.coalesce("_part", F.lit(0))).over(running).cast("bigint").alias("part_days_attended"),
         )
+        .join(keys, [*SCOPE, "child_id", "as_of_day"], "left_semi")
     )
     with_att = lines.join(cumulative, [*SCOPE, "child_id", "as_of_day"], "left").withColumns(
         {
@@ -94,13 +100,22 @@ def risk_backtest_by_day(forecast: Forecast) -> DataFrame:
             "part_days_attended": F.coalesce("part_days_attended", F.lit(0).cast("bigint")),
         }
     )
-    capped = capped_attendance(with_att)
+    return capped_attendance(with_att)
+
+
+def risk_backtest_by_day(forecast: Forecast) -> DataFrame:
+    """Risk categories as they would have stood at the end of each day of the month.
+
+    For day d only visits checked out in the billing month on or before d count, and
+    the as-of date is d, so M is the month's length and L = M - d.
+    """
+    capped = capped_as_of(forecast)
     fam = family_days(capped, extra_keys=("as_of_day",))
     children = join_family(capped, fam, FAMILY_COLUMNS, ("as_of_day",)).withColumn(
         "days_left", F.col("days_in_month") - F.col("as_of_day")
     )
     return (
-        children.withColumn("attendance_category", risk_category(policy))
+        children.withColumn("attendance_category", risk_category(forecast.policy))
         .groupBy(*SCOPE, F.col("as_of_day").cast("int").alias("as_of_day"), "attendance_category")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

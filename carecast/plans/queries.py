@@ -438,3 +438,18 @@ def forecast_as_of_diff_query(
     from carecast.operators.whatif import forecast_as_of_diff
 
     return forecast_as_of_diff(Inputs.load(spark, tables_dir), t1, t2)
+
+
+# Learned forecasts -------------------------------------------------------------------
+
+
+def threshold_miss_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.models import threshold_miss_model
+
+    return threshold_miss_model(forecast_for(spark, tables_dir))
+
+
+def month_end_attendance_forecast_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.models import month_end_attendance_forecast
+
+    return month_end_attendance_forecast(forecast_for(spark, tables_dir))
