@@ -284,7 +284,8 @@ def line_month(col: str = "line_billing_month") -> Column:
     t = trim_ws(col)
     mm = F.regexp_extract(t, LINE_MONTH, 1)
     yyyy = F.regexp_extract(t, LINE_MONTH, 2)
-    ok = t.rlike(LINE_MONTH) & (mm.cast("int") >= 1) & (mm.cast("int") <= 12)
+    month = mm.try_cast("int")
+    ok = t.rlike(LINE_MONTH) & (month >= 1) & (month <= 12)
     return F.when(ok, F.concat(yyyy, F.lit("-"), F.lpad(mm, 2, "0")))
 
 

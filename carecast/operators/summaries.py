@@ -227,7 +227,9 @@ RATE_BANDS = tuple(f"{i / 10:.1f}-{(i + 1) / 10:.1f}" for i in range(10))
 
 def rate_band(rate: Column) -> Column:
     """Tenths of the attendance rate; 1.0 belongs to the top band."""
-    tenth = F.floor(rate * 10).cast("int")
+    # Clamped before the cast, so no rate can overflow it; out-of-range rates are
+    # labelled by the tests below.
+    tenth = F.floor(F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0)) * 10).cast("int")
     band = F.element_at(F.array(*[F.lit(b) for b in RATE_BANDS]), F.least(tenth, F.lit(9)) + 1)
     return (
         F.when(rate.isNull(), "null").when(rate < 0, "<0").when(rate > 1, ">1.0").otherwise(band)
