@@ -60,6 +60,13 @@ cur AS (
     FROM file_uploads) WHERE rn = 1
 ),
 scopes AS (SELECT DISTINCT provider_id, billing_month FROM cur),
+att_raw AS (
+  SELECT a.*, c.billing_month FROM attendance a JOIN cur c ON a.upload_id = c.upload_id AND c.kind = 'attendance'
+),
+auth_raw AS (
+  SELECT z.* EXCLUDE (billing_month), z.billing_month AS line_billing_month, c.billing_month
+  FROM authorizations z JOIN cur c ON z.upload_id = c.upload_id AND c.kind = 'authorizations'
+),
 visits AS (
   SELECT a.provider_id, c.billing_month, a.upload_id,
          {_trim('a.first_name')} AS first_name, {_trim('a.last_name')} AS last_name,
@@ -72,7 +79,7 @@ visits AS (
   FROM attendance a JOIN cur c ON a.upload_id = c.upload_id AND c.kind = 'attendance'
 ),
 visits2 AS (
-  SELECT *, {_key('first_name', 'last_name')} AS child_id,
+  SELECT *, {_key('first_name', 'last_name')} AS child_id, first_name || ' ' || last_name AS visit_name,
          ((date_diff('minute', check_in, check_out) % 1440) + 1440) % 1440 AS wrapped
   FROM visits
 ),
@@ -291,3 +298,322 @@ REVENUE_TOTALS_SQL = _with(
        CAST(COALESCE(sum(max_revenue), 0) - COALESCE(sum(potential_revenue), 0) AS {_OUT}) AS potential_max_delta
        FROM forecast GROUP BY ALL"""
 )
+
+SCAN_ATTENDANCE_SQL = _with(
+    f"""SELECT provider_id, billing_month, upload_id, first_name, last_name, check_in_time, check_in_date,
+       check_out_time, check_out_date, {_num('hours_in_care', 'DOUBLE')} AS hours_in_care,
+       {_num('mins_in_care', 'DOUBLE')} AS mins_in_care,
+       {_bad('hours_in_care', 'DOUBLE')} OR {_bad('mins_in_care', 'DOUBLE')} AS bad_number
+       FROM att_raw"""
+)
+
+CLEAN_ATTENDANCE_SQL = _with(
+    """SELECT provider_id, billing_month, upload_id, child_id, first_name, last_name, check_in, check_out,
+       check_in_date, check_out_date, hours_in_care, mins_in_care FROM units"""
+)
+
+CLEAN_AUTHORIZATIONS_SQL = _with(
+    """SELECT provider_id, billing_month, upload_id, child_id, name, biz_name, first_name, last_name, school_age,
+       case_number, eligibility, full_days_approved, part_days_approved, family_copay, full_day_rate,
+       full_day_quality_add_on, part_day_rate, part_day_quality_add_on, copay_per_child FROM auth2"""
+)
+
+AUTHORIZATIONS_WITH_ATTENDANCE_SQL = _with(
+    """SELECT provider_id, billing_month, upload_id, child_id, name, case_number, eligibility, school_age,
+       full_days_approved, part_days_approved, df0 AS full_days_attended, dp0 AS part_days_attended FROM awa"""
+)
+
+CAPPED_ATTENDANCE_SQL = _with(
+    """SELECT provider_id, billing_month, child_id, name, case_number, school_age, af AS adj_full_days_approved,
+       ap AS adj_part_days_approved, df AS capped_full_attended, dp AS capped_part_attended FROM capped"""
+)
+
+PAYABLE_DAYS_SQL = _with(
+    """SELECT provider_id, billing_month, child_id, name, case_number, s.scenario,
+       CASE s.scenario WHEN 'min' THEN min_f WHEN 'potential' THEN potential_f ELSE max_f END AS payable_full_days,
+       CASE s.scenario WHEN 'min' THEN min_p WHEN 'potential' THEN potential_p ELSE max_p END AS payable_part_days
+       FROM pay CROSS JOIN (VALUES ('min'), ('potential'), ('max')) AS s(scenario)"""
+)
+
+SCENARIO_REVENUE_SQL = _with(
+    """SELECT provider_id, billing_month, child_id, name, case_number, s.scenario,
+       CASE s.scenario WHEN 'min' THEN min_base WHEN 'potential' THEN potential_base ELSE max_base END AS base_revenue,
+       CASE s.scenario WHEN 'min' THEN min_add WHEN 'potential' THEN potential_add ELSE max_add END AS quality_add_on,
+       CASE s.scenario WHEN 'min' THEN min_fam WHEN 'potential' THEN potential_fam ELSE max_fam END
+         AS family_base_revenue,
+       CASE s.scenario WHEN 'min' THEN min_revenue WHEN 'potential' THEN potential_revenue ELSE max_revenue END
+         AS net_revenue
+       FROM netted CROSS JOIN (VALUES ('min'), ('potential'), ('max')) AS s(scenario)"""
+)
+
+UNMATCHED_VISITS_SQL = _with(
+    """SELECT u.provider_id, u.billing_month, u.child_id, min(u.visit_name) AS sample_name,
+       CAST(count(*) AS BIGINT) AS visit_lines,
+       CAST(COALESCE(sum(u.full_units), 0) AS BIGINT) AS full_days_attended,
+       CAST(COALESCE(sum(u.part_units), 0) AS BIGINT) AS part_days_attended
+       FROM units3 u
+       WHERE u.child_id IS NOT NULL AND NOT EXISTS (
+         SELECT 1 FROM auth2 a WHERE a.provider_id = u.provider_id AND a.billing_month = u.billing_month
+                                 AND a.child_id = u.child_id)
+       GROUP BY ALL"""
+)
+
+AUTHORIZED_WITHOUT_VISITS_SQL = _with(
+    """SELECT a.provider_id, a.billing_month, a.child_id, a.name, a.case_number, a.full_days_approved,
+       a.part_days_approved FROM auth2 a
+       WHERE a.eligibility = 'Eligible' AND NOT EXISTS (
+         SELECT 1 FROM units3 u WHERE u.provider_id = a.provider_id AND u.billing_month = a.billing_month
+                                  AND u.child_id = a.child_id)"""
+)
+
+NEGATIVE_REVENUE_CHILDREN_SQL = _with(
+    """SELECT provider_id, billing_month, name, case_number, attendance_category, min_revenue, potential_revenue,
+       max_revenue FROM forecast WHERE min_revenue < 0 OR potential_revenue < 0 OR max_revenue < 0"""
+)
+
+NEGATIVE_PART_DAY_ADJUSTMENTS_SQL = _with(
+    """SELECT provider_id, billing_month, child_id, name, case_number, full_days_approved, part_days_approved,
+       df0 AS full_days_attended, af AS adj_full_days_approved, ap AS adj_part_days_approved,
+       dp AS capped_part_attended FROM capped WHERE ap < 0"""
+)
+
+COPAY_EXCEEDS_BASE_SQL = _with(
+    """SELECT * FROM (
+         SELECT provider_id, billing_month, case_number, name, s.scenario, family_copay,
+           CASE s.scenario WHEN 'min' THEN min_fam WHEN 'potential' THEN potential_fam ELSE max_fam END
+             AS family_base_revenue,
+           CASE s.scenario WHEN 'min' THEN min_add WHEN 'potential' THEN potential_add ELSE max_add END
+             AS quality_add_on
+         FROM netted CROSS JOIN (VALUES ('min'), ('potential'), ('max')) AS s(scenario))
+       WHERE family_copay > family_base_revenue"""
+)
+
+E_LEARNING_CANDIDATES_SQL = _with(
+    f"""SELECT provider_id, billing_month, child_id, name, case_number,
+       CAST(ap - dp AS {_DAYS}) AS unused_part_days,
+       CAST((ap - dp) * (full_day_rate + full_day_quality_add_on - part_day_rate - part_day_quality_add_on)
+            AS {_OUT}) AS upside
+       FROM capped WHERE school_age = 'Yes' AND ap - dp > 0"""
+)
+
+LATE_VISIT_LINES_SQL = _with(
+    """SELECT provider_id, billing_month, upload_id,
+       CASE WHEN strftime(check_in_date, '%Y-%m') < billing_month THEN 'earlier' ELSE 'later' END AS direction,
+       strftime(check_in_date, '%Y-%m') AS visit_month, CAST(count(*) AS BIGINT) AS n
+       FROM visits WHERE check_in_date IS NOT NULL AND strftime(check_in_date, '%Y-%m') <> billing_month
+       GROUP BY ALL"""
+)
+
+BILLING_MONTH_MISMATCH_SQL = _with(
+    f"""SELECT provider_id, billing_month, upload_id, line_month, CAST(count(*) AS BIGINT) AS n FROM (
+         SELECT provider_id, billing_month, upload_id,
+           CASE WHEN regexp_full_match({_trim('line_billing_month')}, '[0-9]{{1,2}}/[0-9]{{4}}')
+                 AND TRY_CAST(split_part({_trim('line_billing_month')}, '/', 1) AS INTEGER) BETWEEN 1 AND 12
+                THEN split_part({_trim('line_billing_month')}, '/', 2) || '-'
+                     || lpad(split_part({_trim('line_billing_month')}, '/', 1), 2, '0') END AS line_month
+         FROM auth_raw)
+       WHERE line_month IS NULL OR line_month <> billing_month GROUP BY ALL"""
+)
+
+COPAY_CONFLICTS_SQL = _with(
+    f"""SELECT provider_id, billing_month, case_number, count(DISTINCT copay) AS n_values,
+       list_sort(list(DISTINCT copay) FILTER (WHERE copay IS NOT NULL)) AS copay_values
+       FROM (SELECT provider_id, billing_month, case_number, {_num('family_copay', _MONEY)} AS copay FROM auth_raw)
+       WHERE case_number IS NOT NULL GROUP BY ALL HAVING count(DISTINCT copay) > 1"""
+)
+
+DURATION_VIOLATIONS_SQL = _with(
+    f"""SELECT provider_id, billing_month, upload_id, first_name, last_name, check_in_time, check_in_date,
+       check_out_time, check_out_date, hrs AS hours_in_care, mns AS mins_in_care,
+       CASE WHEN hrs + mns / 60.0 IS NULL THEN 'unknown length' ELSE 'over 24 hours' END AS reason
+       FROM (
+         SELECT *, COALESCE({_num('hours_in_care', 'DOUBLE')}, CAST(floor(w / 60) AS DOUBLE)) AS hrs,
+                   COALESCE({_num('mins_in_care', 'DOUBLE')}, CAST(w % 60 AS DOUBLE)) AS mns
+         FROM (SELECT *, ((date_diff('minute', {_clock('check_in_time', 'check_in_date')},
+                                     {_clock('check_out_time', 'check_out_date')}) % 1440) + 1440) % 1440 AS w
+               FROM att_raw))
+       WHERE hrs + mns / 60.0 IS NULL OR hrs + mns / 60.0 > 24"""
+)
+
+DUPLICATE_LINES_SQL = _with(
+    """SELECT d.source, d.upload_id, f.provider_id, f.billing_month, d.lines, d.distinct_lines,
+       d.lines - d.distinct_lines AS extra_copies FROM (
+         SELECT 'authorizations' AS source, upload_id, CAST(count(*) AS BIGINT) AS lines,
+                CAST(count(DISTINCT authorizations) AS BIGINT) AS distinct_lines
+         FROM authorizations GROUP BY upload_id
+         UNION ALL
+         SELECT 'attendance', upload_id, CAST(count(*) AS BIGINT), CAST(count(DISTINCT attendance) AS BIGINT)
+         FROM attendance GROUP BY upload_id) d
+       LEFT JOIN file_uploads f USING (upload_id)
+       WHERE d.lines > d.distinct_lines"""
+)
+
+CHILD_KEY_COLLISIONS_SQL = _with(
+    """SELECT provider_id, billing_month, child_id, CAST(count(*) AS BIGINT) AS n_children,
+       list_sort(list(DISTINCT name)) AS names FROM (
+         SELECT DISTINCT provider_id, billing_month, child_id, name, case_number, date_of_birth FROM auth2
+         WHERE child_id IS NOT NULL)
+       GROUP BY ALL HAVING count(*) > 1"""
+)
+
+MISSING_MONTHLY_FILES_SQL = """
+SELECT provider_id, billing_month,
+       CASE WHEN n_auth = 0 THEN 'authorizations' ELSE 'attendance' END AS missing_kind,
+       greatest(n_auth, n_att) AS present_files
+FROM (SELECT provider_id, billing_month,
+             count(DISTINCT file_name) FILTER (WHERE kind = 'authorizations') AS n_auth,
+             count(DISTINCT file_name) FILTER (WHERE kind = 'attendance') AS n_att
+      FROM file_uploads GROUP BY ALL)
+WHERE (n_auth = 0) <> (n_att = 0)
+"""
+
+UPLOADS_AFTER_CLOSURE_SQL = """
+SELECT u.upload_id, u.provider_id, u.kind, u.billing_month, p.closed_on
+FROM file_uploads u JOIN care_providers p USING (provider_id)
+WHERE p.closed_on IS NOT NULL AND p.closed_on < CAST(u.billing_month || '-01' AS DATE)
+"""
+
+UNREGISTERED_SENDERS_SQL = """
+SELECT u.provider_id, count(*) AS uploads, min(uploaded_at) AS first_upload_at, max(uploaded_at) AS last_upload_at,
+       COALESCE(any_value(z.n), 0) AS authorization_lines, COALESCE(any_value(a.n), 0) AS attendance_lines
+FROM file_uploads u
+LEFT JOIN (SELECT provider_id, count(*) AS n FROM authorizations GROUP BY ALL) z USING (provider_id)
+LEFT JOIN (SELECT provider_id, count(*) AS n FROM attendance GROUP BY ALL) a USING (provider_id)
+WHERE u.provider_id NOT IN (SELECT provider_id FROM care_providers WHERE provider_id IS NOT NULL)
+GROUP BY u.provider_id
+"""
+
+PROVIDER_REGISTRY_MISMATCH_SQL = _with(
+    f"""SELECT a.provider_id, a.billing_month, a.biz_name, {_trim('p.biz_name')} AS registry_name,
+       CAST(count(*) AS BIGINT) AS n
+       FROM auth2 a JOIN care_providers p USING (provider_id)
+       WHERE a.biz_name IS NULL OR a.biz_name <> {_trim('p.biz_name')} GROUP BY ALL"""
+)
+
+_TOTALS = f"""SELECT provider_id, billing_month,
+           CAST(COALESCE(sum(min_revenue), 0) AS {_OUT}) AS mn, CAST(COALESCE(sum(potential_revenue), 0) AS {_OUT}) AS pt,
+           CAST(COALESCE(sum(max_revenue), 0) AS {_OUT}) AS mx,
+           CAST(COALESCE(sum(e_learning_revenue_potential), 0) AS {_OUT}) AS el
+         FROM forecast GROUP BY ALL"""
+
+
+def _label(x: str) -> str:
+    return f"'$' || CAST(CAST(round_even({x}, 0) AS DECIMAL(38,0)) AS VARCHAR)"
+
+
+REVENUE_BREAKDOWN_SQL = _with(
+    f"""SELECT provider_id, billing_month, 'Guaranteed revenue' AS segment, 1 AS segment_order, mn AS value,
+              {_label('mn')} AS label FROM ({_TOTALS})
+       UNION ALL SELECT provider_id, billing_month, 'Potential revenue', 2, CAST(pt - mn AS {_OUT}), {_label('pt')}
+              FROM ({_TOTALS})
+       UNION ALL SELECT provider_id, billing_month, 'Max. approved revenue', 3, CAST(mx - pt AS {_OUT}), {_label('mx')}
+              FROM ({_TOTALS})
+       UNION ALL SELECT provider_id, billing_month, 'Potential e-learning revenue', 4, el, {_label('el')}
+              FROM ({_TOTALS})"""
+)
+
+RISK_DISTRIBUTION_BY_MONTH_SQL = _with(
+    """SELECT m.billing_month, c.attendance_category,
+       CAST(count(f.attendance_category) AS BIGINT) AS rows,
+       count(f.attendance_category) / any_value(m.total) AS share
+       FROM (SELECT billing_month, count(*) AS total FROM forecast GROUP BY ALL) m
+       CROSS JOIN (VALUES ('Not enough info'), ('Sure bet'), ('On track'), ('At risk'), ('Not met'),
+                          ('Case expired')) AS c(attendance_category)
+       LEFT JOIN forecast f ON f.billing_month = m.billing_month AND f.attendance_category = c.attendance_category
+       GROUP BY m.billing_month, c.attendance_category"""
+)
+
+FAMILY_REVENUE_ROLLUP_SQL = _with(
+    f"""SELECT provider_id, billing_month, case_number, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE attendance_category = 'Case expired') AS BIGINT) AS expired_rows,
+       max(attendance_rate) FILTER (WHERE attendance_category <> 'Case expired') AS attendance_rate,
+       CAST(COALESCE(sum(min_revenue), 0) AS {_OUT}) AS min_revenue_total,
+       CAST(COALESCE(sum(potential_revenue), 0) AS {_OUT}) AS potential_revenue_total,
+       CAST(COALESCE(sum(max_revenue), 0) AS {_OUT}) AS max_revenue_total,
+       CAST(COALESCE(sum(e_learning_revenue_potential), 0) AS {_OUT}) AS e_learning_revenue_total
+       FROM forecast WHERE case_number IS NOT NULL GROUP BY ALL"""
+)
+
+FAMILY_RATE_HISTOGRAM_SQL = _with(
+    """SELECT billing_month, band, families, families / sum(families) OVER (PARTITION BY billing_month) AS share
+       FROM (
+         SELECT billing_month, band, CAST(count(*) AS BIGINT) AS families FROM (
+           SELECT billing_month, CASE
+             WHEN rate IS NULL THEN 'null' WHEN rate < 0 THEN '<0' WHEN rate > 1 THEN '>1.0'
+             ELSE printf('%.1f-%.1f', least(floor(rate * 10), 9) / 10, (least(floor(rate * 10), 9) + 1) / 10)
+             END AS band
+           FROM fam2 WHERE case_number IS NOT NULL)
+         GROUP BY ALL)"""
+)
+
+MONTHLY_REVENUE_TREND_SQL = _with(
+    f"""SELECT provider_id, billing_month, mn AS min_revenue_total, mx AS max_revenue_total,
+              lag(billing_month) OVER w AS prev_billing_month,
+              CAST(mn - lag(mn) OVER w AS {_OUT}) AS min_change, CAST(mx - lag(mx) OVER w AS {_OUT}) AS max_change,
+              CAST(row_number() OVER w AS INTEGER) AS months_reported
+       FROM ({_TOTALS}) WINDOW w AS (PARTITION BY provider_id ORDER BY billing_month)"""
+)
+
+TOP_REVENUE_AT_STAKE_SQL = _with(
+    f"""SELECT billing_month, rank, provider_id, at_stake FROM (
+         SELECT billing_month, provider_id, CAST(mx - mn AS {_OUT}) AS at_stake,
+                CAST(row_number() OVER (PARTITION BY billing_month ORDER BY mx - mn DESC, provider_id) AS INTEGER) AS rank
+         FROM ({_TOTALS}))
+       WHERE rank <= 10"""
+)
+
+CONSECUTIVE_MONTHS_BELOW_THRESHOLD_SQL = _with(
+    """SELECT provider_id, case_number, min(billing_month) AS first_month, max(billing_month) AS last_month,
+       CAST(count(*) AS INTEGER) AS months FROM (
+         SELECT provider_id, case_number, billing_month,
+                CAST(split_part(billing_month, '-', 1) AS INTEGER) * 12 + CAST(split_part(billing_month, '-', 2) AS INTEGER)
+                - row_number() OVER (PARTITION BY provider_id, case_number ORDER BY billing_month) AS island
+         FROM fam2 WHERE case_number IS NOT NULL AND rate IS NOT NULL AND rate < CAST(0.495 AS DOUBLE))
+       GROUP BY provider_id, case_number, island HAVING count(*) >= 2"""
+)
+
+COUNTY_RATING_ROLLUP_SQL = _with(
+    f"""SELECT CASE GROUPING(billing_month, county, qris_rating) WHEN 0 THEN 'county_rating' WHEN 1 THEN 'county'
+                    WHEN 3 THEN 'month' ELSE 'all' END AS level,
+       billing_month, county, qris_rating, CAST(count(DISTINCT provider_id) AS BIGINT) AS providers,
+       CAST(count(*) FILTER (WHERE attendance_category <> 'Case expired') AS BIGINT) AS children,
+       CAST(COALESCE(sum(min_revenue), 0) AS {_OUT}) AS min_revenue_total,
+       CAST(COALESCE(sum(potential_revenue), 0) AS {_OUT}) AS potential_revenue_total,
+       CAST(COALESCE(sum(max_revenue), 0) AS {_OUT}) AS max_revenue_total
+       FROM forecast f LEFT JOIN (SELECT provider_id, county, qris_rating FROM care_providers) p USING (provider_id)
+       GROUP BY ROLLUP (billing_month, county, qris_rating)"""
+)
+
+PROVIDER_MONTH_SUMMARY_SQL = _with(
+    f"""SELECT f.provider_id, f.billing_month, any_value(p.biz_name) AS biz_name, any_value(p.county) AS county,
+       any_value(p.qris_rating) AS qris_rating,
+       CAST(count(*) FILTER (WHERE attendance_category <> 'Case expired') AS BIGINT) AS eligible_rows,
+       CAST(count(*) FILTER (WHERE attendance_category = 'Case expired') AS BIGINT) AS expired_rows,
+       CAST(count(DISTINCT case_number) FILTER (WHERE attendance_category <> 'Case expired') AS BIGINT) AS families,
+       CAST(count(*) FILTER (WHERE attendance_category = 'Not enough info') AS BIGINT) AS n_not_enough_info,
+       CAST(count(*) FILTER (WHERE attendance_category = 'Sure bet') AS BIGINT) AS n_sure_bet,
+       CAST(count(*) FILTER (WHERE attendance_category = 'On track') AS BIGINT) AS n_on_track,
+       CAST(count(*) FILTER (WHERE attendance_category = 'At risk') AS BIGINT) AS n_at_risk,
+       CAST(count(*) FILTER (WHERE attendance_category = 'Not met') AS BIGINT) AS n_not_met,
+       CAST(COALESCE(sum(min_revenue), 0) AS {_OUT}) AS min_revenue_total,
+       CAST(COALESCE(sum(potential_revenue), 0) AS {_OUT}) AS potential_revenue_total,
+       CAST(COALESCE(sum(max_revenue), 0) AS {_OUT}) AS max_revenue_total,
+       CAST(COALESCE(sum(e_learning_revenue_potential), 0) AS {_OUT}) AS e_learning_revenue_total,
+       any_value(x.latest_date) AS as_of_date
+       FROM forecast f LEFT JOIN care_providers p ON f.provider_id = p.provider_id
+       LEFT JOIN ctx2 x ON f.provider_id = x.provider_id AND f.billing_month = x.billing_month
+       GROUP BY f.provider_id, f.billing_month"""
+)
+
+OVERLAPPING_VISITS_SQL = _with(
+    """SELECT provider_id, billing_month, child_id, CAST(count(*) AS BIGINT) AS pairs,
+       CAST(list_unique(flatten(list([ka, kb]))) AS BIGINT) AS lines_involved
+       FROM (
+         WITH v AS MATERIALIZED (
+           SELECT provider_id, billing_month, child_id, check_in, check_out, row_number() OVER () AS k FROM units
+           WHERE child_id IS NOT NULL AND check_in IS NOT NULL AND check_out IS NOT NULL AND check_out >= check_in)
+         SELECT a.provider_id, a.billing_month, a.child_id, a.k AS ka, b.k AS kb FROM v a JOIN v b
+           ON a.provider_id = b.provider_id AND a.billing_month = b.billing_month AND a.child_id = b.child_id
+          AND a.k < b.k AND a.check_in < b.check_out AND b.check_in < a.check_out)
+       GROUP BY ALL"""
+)
