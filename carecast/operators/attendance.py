@@ -55,6 +55,10 @@ def visit_billing_units(
     )
 
 
+# Stands for a missing child key; real keys hold only letters, so it matches none.
+NO_KEY = "#"
+
+
 def visit_rollup(units: DataFrame) -> DataFrame:
     """Per scope and child key (null keys included): units, lines and latest check-out.
 
@@ -65,7 +69,11 @@ def visit_rollup(units: DataFrame) -> DataFrame:
     table is scanned and shuffled once; partial aggregation happens before the shuffle.
     """
     extra = [F.min("visit_name").alias("sample_name")] if "visit_name" in units.columns else []
-    return units.groupBy(*SCOPE, "child_id").agg(
+    # Lines without a key group under NO_KEY. The grouping key is then never null, so
+    # the not-null test a join on it implies folds away instead of being pushed, with
+    # the whole key expression, below the aggregation into the per-line work.
+    key = F.coalesce(F.col("child_id"), F.lit(NO_KEY)).alias("child_id")
+    return units.groupBy(*SCOPE, key).agg(
         F.coalesce(F.sum("full_units"), F.lit(0)).cast("bigint").alias("full_days_attended"),
         F.coalesce(F.sum("part_units"), F.lit(0)).cast("bigint").alias("part_days_attended"),
         F.count(F.lit(1)).alias("visit_lines"),

@@ -305,7 +305,7 @@ def unmatched_visits(rollup: DataFrame, clean_auth: DataFrame) -> DataFrame:
     """Children with visits but no authorization line of the same key in the scope."""
     keys = clean_auth.where(F.col("child_id").isNotNull()).select(*SCOPE, "child_id").distinct()
     return (
-        rollup.where(F.col("child_id").isNotNull())
+        rollup.where(F.col("keyed"))
         .join(keys, [*SCOPE, "child_id"], "left_anti")
         .select(*SCOPE, "child_id", "sample_name", "visit_lines", "full_days_attended", "part_days_attended")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carecast.config import DEFAULT_POLICY, MONEY_OUT, SCOPE, SURE_BET, Policy
 from carecast.functions.dates import month_start
+from carecast.operators.attendance import NO_KEY
 from carecast.operators.forecast import FAMILY_COLUMNS, Forecast
 from carecast.operators.revenue import with_payable_days, with_scenario_revenue
 from carecast.operators.risk import capped_attendance, family_days, join_family, risk_category
@@ -61,10 +62,11 @@ def capped_as_of(forecast: Forecast, days=None) -> DataFrame:
     """
     units = forecast.visit_billing_units
     start = month_start("billing_month")
-    in_month = units.where(
-        F.col("child_id").isNotNull() & (F.date_trunc("month", F.col("check_out_date")).cast("date") == start)
-    )
-    daily = in_month.groupBy(*SCOPE, "child_id", F.dayofmonth("check_out_date").alias("as_of_day")).agg(
+    in_month = units.where(F.date_trunc("month", F.col("check_out_date")).cast("date") == start)
+    # Grouped under a never-null key, as in the visit roll-up, so no key test is pushed
+    # into the per-line work; lines without a key match no authorization line.
+    key = F.coalesce(F.col("child_id"), F.lit(NO_KEY)).alias("child_id")
+    daily = in_month.groupBy(*SCOPE, key, F.dayofmonth("check_out_date").alias("as_of_day")).agg(
         F.coalesce(F.sum("full_units"), F.lit(0)).alias("_full"),
         F.coalesce(F.sum("part_units"), F.lit(0)).alias("_part"),
     )

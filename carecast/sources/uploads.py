@@ -56,11 +56,15 @@ def spread(lines: DataFrame) -> DataFrame:
 
     A landed table written as one large row group is read by one task, and every
     per-line expression after it would run on one core. Large inputs arrive in many
-    splits and pass through untouched, so this never adds a shuffle at scale.
+    splits and pass through untouched, so this never adds a shuffle or a cache at scale.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
     # Hashing every column spreads lines evenly and deterministically, without the
-    # sort a round-robin split needs to be repeatable when a task is retried.
-    return lines.repartition(cores, F.xxhash64(*lines.columns))
+    # sort a round-robin split needs to be repeatable when a task is retried. Such an
+    # input is at most a few row groups, so the spread copy is cached: the optimizer
+    # then keeps filters on parsed columns above it, where they run on all cores, and
+    # later queries over the same table start from it. A lost cached block is rebuilt
+    # from the scan.
+    return lines.repartition(cores, F.xxhash64(*lines.columns)).cache()
