@@ -334,7 +334,7 @@ def child_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_sorted_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from carecast.operators.summaries import report_sorted_by
 
-    return report_sorted_by(forecast_for(spark, tables_dir).child_forecast, "max_revenue", descending=True)
+    return report_sorted_by(forecast_for(spark, tables_dir).child_forecast)
 
 
 def e_learning_candidates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
