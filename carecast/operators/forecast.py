@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecast.config import CASE_EXPIRED, DEFAULT_POLICY, MONEY_OUT, SCENARIOS, SCOPE, Policy
+from carecast.config import CASE_EXPIRED, DEFAULT_POLICY, MONEY_OUT, SCENARIOS, SCOPE, Policy, shared_dir
 from carecast.operators.attendance import attended_days, period_context, visit_billing_units, visit_rollup
 from carecast.operators.cleaning import clean_attendance, clean_authorizations
 from carecast.functions.text import display_name
@@ -55,10 +55,25 @@ FAMILY_COLUMNS = [
 
 @dataclass
 class Forecast:
-    """Lazily built tables of one forecast run over ``inputs``."""
+    """Tables of one forecast run over ``inputs``, built on first use.
+
+    Three tables feed more than one later step: the visit roll-up (attended days and the
+    as-of date), authorization lines with attended days (the eligible and expired
+    branches), and eligible lines with their risk category (family revenue and the
+    join back to each line). With ``checkpoints`` on, each is written once to the
+    shared checkpoint folder when first used, so the lines are parsed once per run and
+    a lost executor recomputes from there rather than from the landed files.
+    """
 
     inputs: Inputs
     policy: Policy = DEFAULT_POLICY
+    checkpoints: bool = True
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        if not self.checkpoints:
+            return df
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # Uploads and typed lines.
     @cached_property
@@ -95,7 +110,7 @@ class Forecast:
 
     @cached_property
     def visit_rollup(self) -> DataFrame:
-        return visit_rollup(self.visit_units)
+        return self._cut(visit_rollup(self.visit_units))
 
     @cached_property
     def attended_days(self) -> DataFrame:
@@ -112,7 +127,7 @@ class Forecast:
 
     @cached_property
     def authorizations_with_attendance(self) -> DataFrame:
-        return authorizations_with_attendance(self.clean_authorizations, self.attended_days)
+        return self._cut(authorizations_with_attendance(self.clean_authorizations, self.attended_days))
 
     @cached_property
     def capped_attendance(self) -> DataFrame:
@@ -127,7 +142,7 @@ class Forecast:
         """Eligible lines with family totals, period values and the risk category."""
         children = join_family(self.capped_attendance, self.family_days, FAMILY_COLUMNS)
         children = with_period(children, self.period_context)
-        return children.withColumn("attendance_category", risk_category(self.policy))
+        return self._cut(children.withColumn("attendance_category", risk_category(self.policy)))
 
     @cached_property
     def scenario_revenue(self) -> DataFrame:
@@ -142,7 +157,7 @@ class Forecast:
 
     @cached_property
     def expired_cases(self) -> DataFrame:
-        return expired_rows(self.clean_authorizations)
+        return expired_rows(self.authorizations_with_attendance)
 
     @cached_property
     def child_forecast(self) -> DataFrame:
