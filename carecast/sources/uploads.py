@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carecast.config import shared_dir
+
 # A provider re-sends a corrected file under the same name, month and kind.
 FILE_KEY = ("provider_id", "kind", "billing_month", "file_name")
 
@@ -62,5 +64,9 @@ def spread(lines: DataFrame) -> DataFrame:
     if lines.rdd.getNumPartitions() >= cores:
         return lines
     # Hashing every column spreads lines evenly and deterministically, without the
-    # sort a round-robin split needs to be repeatable when a task is retried.
-    return lines.repartition(cores, F.xxhash64(*lines.columns))
+    # sort a round-robin split needs to be repeatable when a task is retried. The
+    # spread copy is checkpointed to the shared folder: such an input is a few row
+    # groups at most, and the checkpoint keeps the optimizer from pushing filters on
+    # parsed columns back below the spread, into the single task that reads the file.
+    shared_dir(lines.sparkSession)
+    return lines.repartition(cores, F.xxhash64(*lines.columns)).checkpoint(eager=True)
