@@ -182,3 +182,26 @@ def test_one_provider_does_not_change_another(spark, sf001):
     a = Forecast(inp).child_forecast.where(F.col("provider_id") != first)
     b = Forecast(without).child_forecast
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_backtest_on_the_as_of_day_matches_the_forecast(spark):
+    """With every visit checked out in the month, replaying the last day equals the forecast."""
+    from test_golden import CHILDREN, VISITS
+
+    from carecast.operators.whatif import risk_backtest_by_day
+
+    uploads = [upload(1, 1, "authorizations", "2020-09"), upload(2, 1, "attendance", "2020-09")]
+    auths = [
+        auth_line(1, 1, first_name=n, last_name="North", school_age=sa, case_number=f"case-{n}",
+                  full_days_approved=fa, part_days_approved=pa, family_copay="29", copay_per_child="29",
+                  full_day_rate=fr, full_day_quality_add_on=fq, part_day_rate=pr, part_day_quality_add_on=pq)
+        for n, sa, fa, pa, fr, fq, pr, pq in CHILDREN
+    ]
+    visits = [visit_line(2, 1, n, "North", d, m) for n, vs in VISITS.items() for d, m in vs]
+    f = Forecast(inputs(spark, uploads, auths, visits))
+    day = f.period_context.collect()[0].latest_date.day
+    replay = {r.attendance_category: r.rows for r in risk_backtest_by_day(f).where(f"as_of_day = {day}").collect()}
+    now = Counter(r.attendance_category for r in f.child_forecast.collect())
+    assert replay == dict(now)
+    early = {r.attendance_category: r.rows for r in risk_backtest_by_day(f).where("as_of_day = 3").collect()}
+    assert early == {"Not enough info": 4}
