@@ -104,12 +104,10 @@ def duration_violations(typed_visits: DataFrame, policy: Policy = DEFAULT_POLICY
 
 # Line faults -------------------------------------------------------------------------
 
-TIME_ONLY = "h:mm a"
-
-
-def _time_fails(col: str) -> Column:
-    c = F.col(col)
-    return ~is_blank(c) & F.try_to_timestamp(c, F.lit(TIME_ONLY)).isNull()
+def _time_fails(time: str, date: str) -> Column:
+    """A non-blank time that does not parse as a clock time together with its date,
+    so the visit gets no timestamp and, without typed hours, no length."""
+    return ~is_blank(time) & parse_clock(time, date).isNull()
 
 
 def _date_fails(col: str) -> Column:
@@ -123,9 +121,9 @@ def attendance_line_reasons(lines: DataFrame) -> Column:
         (bad_number("hours_in_care"), "non-numeric number", "hours_in_care"),
         (bad_number("mins_in_care"), "non-numeric number", "mins_in_care"),
         (is_blank("first_name") | is_blank("last_name"), "missing name", None),
-        (_time_fails("check_in_time"), "unparseable time", "check_in_time"),
+        (_time_fails("check_in_time", "check_in_date"), "unparseable time", "check_in_time"),
         (_date_fails("check_in_date"), "unparseable time", "check_in_date"),
-        (_time_fails("check_out_time"), "unparseable time", "check_out_time"),
+        (_time_fails("check_out_time", "check_out_date"), "unparseable time", "check_out_time"),
         (_date_fails("check_out_date"), "unparseable time", "check_out_date"),
     ]
     return _reasons(items)

@@ -205,3 +205,42 @@ def test_backtest_on_the_as_of_day_matches_the_forecast(spark):
     assert replay == dict(now)
     early = {r.attendance_category: r.rows for r in risk_backtest_by_day(f).where("as_of_day = 3").collect()}
     assert early == {"Not enough info": 4}
+
+
+def test_input_violations_count_each_fault(spark):
+    # Made-up lines, one fault kind each.
+    visits = [
+        _visit(2, "Ada", 1, "8:00 AM", "12:00 PM"),
+        visit_line(2, 1, "Ada", "North", hours_in_care="abc", mins_in_care="5", check_in_date="09/02/2020"),
+        visit_line(2, 1, "Ada", "North", hours_in_care="abc", mins_in_care="5", check_in_date="09/02/2020"),
+        visit_line(2, 1, " \t", "North", hours_in_care="3", mins_in_care="0", check_in_date="09/03/2020"),
+        _visit(2, "Ada", 4, "TBD", "12:00 PM"),
+        visit_line(2, 1, "Ada", "North", check_in_time="8:00 AM", check_in_date="09/05/2020",
+                   check_out_time="9:00 AM", check_out_date="2020-09-05"),
+        visit_line(3, 2, "Bo", "South", hours_in_care="4", mins_in_care="0", check_in_date="09/01/2020"),
+    ]
+    auths = [
+        auth_line(1, 1, first_name="Ada", last_name="North", case_number="A", full_days_approved="5", family_copay="29"),
+        auth_line(1, 1, first_name="Cy", last_name="North", case_number="B", full_days_approved="5", family_copay="$29"),
+        auth_line(1, 1, first_name="Di", last_name="North", case_number="C", full_days_approved="5", biz_name=" "),
+        auth_line(1, 1, first_name="Ed", last_name="North", case_number=None, full_days_approved="5"),
+        auth_line(1, 1, first_name="Flo", last_name="North", case_number="Z", full_days_approved="0"),
+    ]
+    uploads = [
+        upload(1, 1, "authorizations", "2020-09"),
+        upload(2, 1, "attendance", "2020-09"),
+        upload(3, 2, "attendance", "2020-09"),
+    ]
+    inp = inputs(spark, uploads, auths, visits)
+    got = {(r.provider_id, r.upload_id, r.source, r.reason, r.detail): r.n for r in quality.input_violations(inp, Forecast(inp)).collect()}
+    assert got == {
+        (1, 2, "attendance", "non-numeric number", "hours_in_care"): 2,
+        (1, 2, "attendance", "missing name", None): 1,
+        (1, 2, "attendance", "unparseable time", "check_in_time"): 1,
+        (1, 2, "attendance", "unparseable time", "check_out_time"): 1,
+        (1, 1, "authorizations", "non-numeric number", "family_copay"): 1,
+        (1, 1, "authorizations", "missing business", None): 1,
+        (1, 1, "authorizations", "missing case number", None): 1,
+        (1, None, "authorizations", "family without approved days", "Z"): 1,
+        (2, None, "attendance", "no check-out date", None): 1,
+    }
