@@ -617,3 +617,30 @@ OVERLAPPING_VISITS_SQL = _with(
           AND a.k < b.k AND a.check_in < b.check_out AND b.check_in < a.check_out)
        GROUP BY ALL"""
 )
+
+_ATT_HEADERS = (
+    "['First name', 'Last name', 'Check in time', 'Check in date', 'Check out time', 'Check out date', "
+    "'Hours in care', 'Minutes in care']"
+)
+_AUTH_HEADERS = (
+    "['Business Name', 'First name', 'Last name', 'School age', 'Case number', 'Full days approved', "
+    "'Part days (or school days) approved', 'Co-pay (monthly)', 'Eligibility', 'Full day rate', "
+    "'Full day rate quality add-on', 'Part day rate', 'Part day rate quality add-on', 'Co-pay per child']"
+)
+_UNREAD_HEADERS = (
+    "['Business County', 'Business QRIS rating', 'Date of birth', 'Effective on', 'Expires on', "
+    "'Billing month', 'Age (Months)']"
+)
+
+HEADER_MAPPING_SQL = f"""
+SELECT upload_id, provider_id, kind, billing_month,
+       list_filter(expected, lambda h: NOT list_contains(cells, h)) AS missing,
+       list_filter(cells, lambda c: NOT list_contains(expected, c) AND NOT list_contains({_UNREAD_HEADERS}, c)) AS extra,
+       list_transform(list_filter(expected, lambda h: list_contains(cells, h)), lambda h: list_position(cells, h))
+         <> list_sort(list_transform(list_filter(expected, lambda h: list_contains(cells, h)), lambda h: list_position(cells, h)))
+         AS reordered,
+       len(list_filter(expected, lambda h: NOT list_contains(cells, h))) = 0 AS usable
+FROM (SELECT *, CASE WHEN kind = 'authorizations' THEN {_AUTH_HEADERS} ELSE {_ATT_HEADERS} END AS expected,
+             list_transform(COALESCE(header, []), lambda c: {_trim('c')}) AS cells
+      FROM file_uploads)
+"""
