@@ -81,7 +81,7 @@ def type_authorizations(lines: DataFrame) -> DataFrame:
         *[typed[n].alias(n) for n, _ in AUTHORIZATION_NUMBERS[3:]],
         F.col("line_billing_month"),
         bad.alias("bad_fields"),
-        # Carried for key-collision checks; not part of the typed contract columns.
+        # Carried for key-collision checks; scan_authorizations leaves it out.
         "date_of_birth",
     )
 
