@@ -70,6 +70,7 @@ class Forecast:
     checkpoints: bool = True
 
     def _cut(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and read it from there."""
         if not self.checkpoints:
             return df
         shared_dir(df.sparkSession)

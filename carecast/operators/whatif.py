@@ -77,13 +77,15 @@ def capped_as_of(forecast: Forecast, days=None) -> DataFrame:
         picked = F.sequence(F.lit(1), F.col("days_in_month"))
     else:
         picked = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d <= F.col("days_in_month"))
-    lines = lines.withColumn("as_of_day", F.explode(picked))
-    keys = lines.select(*SCOPE, "child_id", "as_of_day").where(F.col("child_id").isNotNull()).distinct()
-    all_days = lines.select(*SCOPE, "child_id", "days_in_month").where(F.col("child_id").isNotNull()).distinct()
+    keyed = lines.where(F.col("child_id").isNotNull())
+    # Days are expanded before each de-duplication, so the shuffle (and the number of
+    # tasks after it) is sized for the expanded rows rather than for one row per child.
     # Running sums need every day of the month, not only the picked ones.
-    calendar = all_days.withColumn("as_of_day", F.explode(F.sequence(F.lit(1), F.col("days_in_month")))).drop(
-        "days_in_month"
-    )
+    calendar = keyed.select(
+        *SCOPE, "child_id", F.explode(F.sequence(F.lit(1), F.col("days_in_month"))).alias("as_of_day")
+    ).distinct()
+    keys = keyed.select(*SCOPE, "child_id", F.explode(picked).alias("as_of_day")).distinct()
+    lines = lines.withColumn("as_of_day", F.explode(picked))
     running = Window.partitionBy(*SCOPE, "child_id").orderBy("as_of_day").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = (
         calendar.join(daily, [*SCOPE, "child_id", "as_of_day"], "left")
@@ -111,7 +113,8 @@ def risk_backtest_by_day(forecast: Forecast) -> DataFrame:
     For day d only visits checked out in the billing month on or before d count, and
     the as-of date is d, so M is the month's length and L = M - d.
     """
-    capped = capped_as_of(forecast)
+    # Feeds both the family sums and the join back to each line, so it is built once.
+    capped = forecast._cut(capped_as_of(forecast))
     fam = family_days(capped, extra_keys=("as_of_day",))
     children = join_family(capped, fam, FAMILY_COLUMNS, ("as_of_day",)).withColumn(
         "days_left", F.col("days_in_month") - F.col("as_of_day")
