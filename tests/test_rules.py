@@ -134,3 +134,24 @@ def test_e_learning(spark, school_age, ap, dp, expected):
         F.lit(Decimal("2")).cast("decimal(12,4)").alias("part_day_quality_add_on"),
     )
     assert df.select(e_learning_upside().alias("x")).collect()[0].x == Decimal(expected)
+
+
+@pytest.mark.parametrize(
+    "total,label",
+    [("831.002", "$831"), ("2037.0875", "$2037"), ("116.955", "$117"), ("2.5", "$2"), ("3.5", "$4"),
+     ("-12.4", "$-12"), ("-0.4", "$0"), ("0", "$0")],
+)
+def test_dollar_labels_round_half_to_even(spark, total, label):
+    from carecast.operators.summaries import dollar_label
+
+    df = spark.createDataFrame([(Decimal(total),)], "t decimal(18,6)")
+    assert df.select(dollar_label(F.col("t")).alias("l")).collect()[0].l == label
+
+
+def test_report_text(spark):
+    from carecast.operators.summaries import money_text, percent_text
+
+    rows = [(13 / 15, Decimal("545.885")), (None, Decimal("-40.005")), (0.495, None), (1.0, Decimal("1234567.1"))]
+    df = spark.createDataFrame(rows, "r double, m decimal(18,6)")
+    got = [(x.p, x.t) for x in df.select(percent_text(F.col("r")).alias("p"), money_text(F.col("m")).alias("t")).collect()]
+    assert got == [("87%", "$545.89"), ("-%", "-$40.01"), ("50%", None), ("100%", "$1,234,567.10")]
