@@ -244,3 +244,27 @@ def test_input_violations_count_each_fault(spark):
         (1, None, "authorizations", "family without approved days", "Z"): 1,
         (2, None, "attendance", "no check-out date", None): 1,
     }
+
+
+def test_forecast_ignores_row_order_and_partitioning(spark, sf001):
+    inp = Inputs.load(spark, sf001)
+    shuffled = Inputs(
+        file_uploads=inp.file_uploads.repartition(3),
+        authorizations=inp.authorizations.orderBy(F.rand(1)).repartition(5),
+        attendance=inp.attendance.orderBy(F.rand(2)).repartition(11),
+    )
+    a, b = Forecast(inp).child_forecast, Forecast(shuffled).child_forecast
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_caps_and_adjustment_laws_on_data(spark, odd_dir):
+    capped = Forecast(Inputs.load(spark, odd_dir)).capped_attendance
+    broken = capped.where(
+        (F.col("capped_full_attended") > F.col("adj_full_days_approved"))
+        | (F.col("capped_part_attended") > F.col("adj_part_days_approved"))
+        | (
+            F.col("adj_full_days_approved") + F.col("adj_part_days_approved")
+            != F.col("full_days_approved") + F.col("part_days_approved")
+        )
+    )
+    assert capped.count() > 0 and broken.count() == 0
