@@ -46,11 +46,6 @@ def clock_minutes(minutes: Column) -> Column:
     return (F.pmod(minutes, F.lit(MINUTES_PER_DAY)) % 60).cast("double")
 
 
-def month_of(date: Column) -> Column:
-    """'YYYY-MM' of a date."""
-    return F.date_format(date, "yyyy-MM")
-
-
 def month_start(billing_month: Column | str) -> Column:
     """First day of a 'YYYY-MM' billing month."""
     return F.try_to_date(F.concat(_col(billing_month), F.lit("-01")), ISO_DATE)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecast.config import DEFAULT_POLICY, SCOPE, Policy
-from carecast.functions.dates import month_start
 
 
 def length_in_care(hours: Column | str = "hours_in_care", mins: Column | str = "mins_in_care") -> Column:
@@ -117,7 +116,3 @@ def context_from_dates(dated: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
         left.alias("days_left"),
         F.ceil(m / 2).cast("int").alias("days_req_for_warnings"),
     ).withColumn("is_data_insufficient", F.coalesce(elapsed < policy.min_elapsed, F.lit(True)))
-
-
-def scope_month_start(col: str = "billing_month") -> Column:
-    return month_start(col)
