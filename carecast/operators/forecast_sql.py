@@ -644,3 +644,56 @@ FROM (SELECT *, CASE WHEN kind = 'authorizations' THEN {_AUTH_HEADERS} ELSE {_AT
              list_transform(COALESCE(header, []), lambda c: {_trim('c')}) AS cells
       FROM file_uploads)
 """
+
+
+def _blank(x: str) -> str:
+    return f"({x} IS NULL OR {_trim(x)} = '')"
+
+
+def _fault(cond: str, reason: str, detail: str | None) -> str:
+    d = f"'{detail}'" if detail else "CAST(NULL AS VARCHAR)"
+    return f"CASE WHEN {cond} THEN {{'reason': '{reason}', 'detail': {d}}} END"
+
+
+_ATT_FAULTS = ", ".join(
+    [
+        _fault(_bad("hours_in_care", "DOUBLE"), "non-numeric number", "hours_in_care"),
+        _fault(_bad("mins_in_care", "DOUBLE"), "non-numeric number", "mins_in_care"),
+        _fault(f"{_blank('first_name')} OR {_blank('last_name')}", "missing name", None),
+        _fault(f"NOT {_blank('check_in_time')} AND ({_clock('check_in_time', 'check_in_date')}) IS NULL",
+               "unparseable time", "check_in_time"),
+        _fault(f"NOT {_blank('check_in_date')} AND ({_date('check_in_date')}) IS NULL", "unparseable time", "check_in_date"),
+        _fault(f"NOT {_blank('check_out_time')} AND ({_clock('check_out_time', 'check_out_date')}) IS NULL",
+               "unparseable time", "check_out_time"),
+        _fault(f"NOT {_blank('check_out_date')} AND ({_date('check_out_date')}) IS NULL",
+               "unparseable time", "check_out_date"),
+    ]
+)
+
+_AUTH_FAULTS = ", ".join(
+    [_fault(_bad(c, t), "non-numeric number", c) for c, t in (
+        ("full_days_approved", _DAYS), ("part_days_approved", _DAYS), ("family_copay", _MONEY),
+        ("full_day_rate", _MONEY), ("full_day_quality_add_on", _MONEY), ("part_day_rate", _MONEY),
+        ("part_day_quality_add_on", _MONEY), ("copay_per_child", _MONEY))]
+    + [
+        _fault(f"{_blank('first_name')} OR {_blank('last_name')}", "missing name", None),
+        _fault(_blank("biz_name"), "missing business", None),
+        _fault(_blank("case_number"), "missing case number", None),
+    ]
+)
+
+INPUT_VIOLATIONS_SQL = _with(
+    f"""SELECT provider_id, billing_month, upload_id, source, reason, detail, CAST(count(*) AS BIGINT) AS n FROM (
+         SELECT provider_id, billing_month, upload_id, 'attendance' AS source, f.reason, f.detail
+         FROM (SELECT *, unnest(list_filter([{_ATT_FAULTS}], lambda x: x IS NOT NULL)) AS f FROM att_raw)
+         UNION ALL
+         SELECT provider_id, billing_month, upload_id, 'authorizations', f.reason, f.detail
+         FROM (SELECT *, unnest(list_filter([{_AUTH_FAULTS}], lambda x: x IS NOT NULL)) AS f FROM auth_raw)
+         UNION ALL
+         SELECT provider_id, billing_month, CAST(NULL AS BIGINT), 'authorizations', 'family without approved days',
+                case_number FROM fam2 WHERE fa = 0
+         UNION ALL
+         SELECT provider_id, billing_month, CAST(NULL AS BIGINT), 'attendance', 'no check-out date',
+                CAST(NULL AS VARCHAR) FROM latest WHERE latest_date IS NULL)
+       GROUP BY ALL"""
+)
