@@ -697,3 +697,53 @@ INPUT_VIOLATIONS_SQL = _with(
                 CAST(NULL AS VARCHAR) FROM latest WHERE latest_date IS NULL)
        GROUP BY ALL"""
 )
+
+_COMPARED = (
+    "copay_per_child", "eligibility", "family_copay", "full_day_quality_add_on", "full_day_rate",
+    "full_days_approved", "part_day_quality_add_on", "part_day_rate", "part_days_approved", "school_age",
+)
+
+RESEND_CHANGES_SQL = f"""
+WITH pairs AS (
+  SELECT * FROM (
+    SELECT upload_id, provider_id, billing_month,
+           lag(upload_id) OVER (PARTITION BY provider_id, kind, billing_month, file_name
+                                ORDER BY uploaded_at, upload_id) AS replaced_upload_id
+    FROM file_uploads WHERE kind = 'authorizations')
+  WHERE replaced_upload_id IS NOT NULL
+),
+typed AS (
+  SELECT upload_id, {_trim('case_number')} AS case_number,
+         {_key(_trim('first_name'), _trim('last_name'))} AS child_id, school_age, eligibility,
+         COALESCE({_num('full_days_approved', _DAYS)}, 0) AS full_days_approved,
+         COALESCE({_num('part_days_approved', _DAYS)}, 0) AS part_days_approved,
+         {_num('family_copay', _MONEY)} AS family_copay, {_num('full_day_rate', _MONEY)} AS full_day_rate,
+         {_num('full_day_quality_add_on', _MONEY)} AS full_day_quality_add_on,
+         {_num('part_day_rate', _MONEY)} AS part_day_rate,
+         {_num('part_day_quality_add_on', _MONEY)} AS part_day_quality_add_on,
+         {_num('copay_per_child', _MONEY)} AS copay_per_child
+  FROM authorizations
+),
+sides AS (
+  SELECT upload_id, case_number, child_id,
+         {", ".join(f"list_sort(list(DISTINCT COALESCE(CAST({c} AS VARCHAR), chr(0)))) AS {c}" for c in _COMPARED)}
+  FROM typed GROUP BY upload_id, case_number, child_id
+),
+new_side AS (SELECT s.*, p.replaced_upload_id FROM sides s JOIN pairs p USING (upload_id)),
+old_side AS (SELECT s.*, p.upload_id AS new_id FROM sides s JOIN pairs p ON s.upload_id = p.replaced_upload_id),
+joined AS (
+  SELECT COALESCE(n.upload_id, o.new_id) AS upload_id,
+         COALESCE(n.case_number, o.case_number) AS case_number, COALESCE(n.child_id, o.child_id) AS child_id,
+         CASE WHEN o.upload_id IS NULL THEN 'added' WHEN n.upload_id IS NULL THEN 'removed' END AS side_change,
+         list_filter([{", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _COMPARED)}],
+                     lambda x: x IS NOT NULL) AS diffs
+  FROM new_side n FULL OUTER JOIN old_side o
+    ON n.upload_id = o.new_id AND n.case_number IS NOT DISTINCT FROM o.case_number
+   AND n.child_id IS NOT DISTINCT FROM o.child_id
+)
+SELECT j.upload_id, p.replaced_upload_id, p.provider_id, p.billing_month, j.case_number, j.child_id,
+       COALESCE(j.side_change, 'changed') AS change,
+       CASE WHEN j.side_change IS NULL THEN j.diffs ELSE CAST([] AS VARCHAR[]) END AS changed_fields
+FROM joined j JOIN pairs p USING (upload_id)
+WHERE j.side_change IS NOT NULL OR len(j.diffs) > 0
+"""
