@@ -747,3 +747,22 @@ SELECT j.upload_id, p.replaced_upload_id, p.provider_id, p.billing_month, j.case
 FROM joined j JOIN pairs p USING (upload_id)
 WHERE j.side_change IS NOT NULL OR len(j.diffs) > 0
 """
+
+
+def _counts_as_of(instant: str) -> str:
+    """Category counts per scope of the forecast built from uploads that arrived by ``instant`` (UTC)."""
+    ctes = BASE_CTES.replace(
+        "FROM file_uploads) WHERE rn = 1",
+        f"FROM file_uploads WHERE uploaded_at <= TIMESTAMPTZ '{instant}+00') WHERE rn = 1",
+    )
+    return f"(WITH {ctes.strip()} SELECT provider_id, billing_month, attendance_category, count(*) AS n FROM forecast GROUP BY ALL)"
+
+
+FORECAST_AS_OF_DIFF_SQL = f"""
+SELECT COALESCE(a.provider_id, b.provider_id) AS provider_id, COALESCE(a.billing_month, b.billing_month) AS billing_month,
+       COALESCE(a.attendance_category, b.attendance_category) AS attendance_category,
+       CAST(COALESCE(a.n, 0) AS BIGINT) AS n_t1, CAST(COALESCE(b.n, 0) AS BIGINT) AS n_t2
+FROM {_counts_as_of('2025-07-01 00:00:00')} a
+FULL OUTER JOIN {_counts_as_of('2100-01-01 00:00:00')} b
+  ON a.provider_id = b.provider_id AND a.billing_month = b.billing_month AND a.attendance_category = b.attendance_category
+"""

@@ -433,7 +433,7 @@ def risk_backtest_by_day_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def forecast_as_of_diff_query(
-    spark: SparkSession, tables_dir: str, t1: str = "2025-07-01 00:00:00", t2: str = "2100-01-01 00:00:00"
+    spark: SparkSession, tables_dir: str, t1: str = "2025-07-01 00:00:00+00:00", t2: str = "2100-01-01 00:00:00+00:00"
 ) -> DataFrame:
     from carecast.operators.whatif import forecast_as_of_diff
 
