@@ -766,3 +766,19 @@ FROM {_counts_as_of('2025-07-01 00:00:00')} a
 FULL OUTER JOIN {_counts_as_of('2100-01-01 00:00:00')} b
   ON a.provider_id = b.provider_id AND a.billing_month = b.billing_month AND a.attendance_category = b.attendance_category
 """
+
+
+def _sensitivity_at(threshold: float) -> str:
+    """Sure bets and guaranteed revenue per month with ``threshold`` in place of 0.495."""
+    head = BASE_CTES.split("fam AS (")[0]
+    tail = "fam AS (" + BASE_CTES.split("fam AS (", 1)[1].replace("CAST(0.495 AS DOUBLE)", f"CAST({threshold} AS DOUBLE)")
+    return (
+        f"(WITH {(head + tail).strip()} SELECT CAST({threshold} AS DOUBLE) AS threshold, billing_month, "
+        f"CAST(count(*) FILTER (WHERE attendance_category = 'Sure bet') AS BIGINT) AS sure_bet, "
+        f"CAST(COALESCE(sum(min_revenue), 0) AS {_OUT}) AS min_revenue_total FROM forecast GROUP BY ALL)"
+    )
+
+
+THRESHOLD_SENSITIVITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM {_sensitivity_at(t)}" for t in (0.40, 0.45, 0.495, 0.50, 0.55, 0.60)
+)
