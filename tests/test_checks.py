@@ -268,3 +268,16 @@ def test_caps_and_adjustment_laws_on_data(spark, odd_dir):
         )
     )
     assert capped.count() > 0 and broken.count() == 0
+
+
+def test_spread_only_touches_under_split_inputs(spark, sf001):
+    from carecast.sources.uploads import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    lines = spark.read.parquet(f"{sf001}/attendance.parquet")
+    assert lines.rdd.getNumPartitions() < cores
+    spread_lines = spread(lines)
+    assert spread_lines.rdd.getNumPartitions() == cores
+    assert spread_lines.exceptAll(lines).count() == 0 and lines.exceptAll(spread_lines).count() == 0
+    many = lines.repartition(cores * 2)
+    assert spread(many) is many
