@@ -281,3 +281,9 @@ def test_spread_only_touches_under_split_inputs(spark, sf001):
     assert spread_lines.exceptAll(lines).count() == 0 and lines.exceptAll(spread_lines).count() == 0
     many = lines.repartition(cores * 2)
     assert spread(many) is many
+
+
+def test_forecast_plan_starts_from_its_checkpoints(spark, sf001):
+    plan = q.child_forecast_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 4
