@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecast.llm.common import in_fold, read
+from carecast.llm.decontamination import find_items
 from carecast.llm.quality import fit_quality, score_quality
 from carecast.llm.simhash import near_duplicates
+from carecast.llm.topk import integer_vectors, search
 from carecast.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -32,3 +34,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read(spark, tables_dir, "documents"), words=4, max_bits=4)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches of every 50th vector among all others, by integer inner product."""
+    vectors = integer_vectors(read(spark, tables_dir, "embeddings"))
+    return search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, item_ids): every document that holds a benchmark item, up to a few edits."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_items(documents, read(spark, tables_dir, "benchmark"))
+    return found.where(F.size("item_ids") > 0).select("doc_id", "item_ids")
