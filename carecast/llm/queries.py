@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carecast.config import shared_dir
 from carecast.llm.common import in_fold, read
 from carecast.llm.decontamination import find_items
+from carecast.llm.main_text import extract_main_text
 from carecast.llm.quality import fit_quality, score_quality
 from carecast.llm.simhash import near_duplicates
 from carecast.llm.topk import integer_vectors, search
 from carecast.llm.toxicity import fit_toxicity, score_toxicity
+from carecast.llm.web_archive import read_archive, write_archive
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +52,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_items(documents, read(spark, tables_dir, "benchmark"))
     return found.where(F.size("item_ids") > 0).select("doc_id", "item_ids")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to packaged web archives and read back, equal payloads stored once."""
+    packages = write_archive(read(spark, tables_dir, "pages"), f"{shared_dir(spark)}/archives/{uuid4().hex}")
+    ids = {c: F.regexp_extract(c, "(-?[0-9]+)$", 1).try_cast("long") for c in ("record_id", "refers_to")}
+    records = read_archive(packages).withColumns(ids).withColumnRenamed("record_id", "page_id")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
