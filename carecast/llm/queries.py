@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carecast.config import shared_dir
 from carecast.llm.common import in_fold, read
 from carecast.llm.decontamination import find_items
+from carecast.llm.language_model import fit_language_model, score_texts
 from carecast.llm.main_text import extract_main_text
 from carecast.llm.quality import fit_quality, score_quality
 from carecast.llm.simhash import near_duplicates
@@ -66,3 +67,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = {c: F.regexp_extract(c, "(-?[0-9]+)$", 1).try_cast("long") for c in ("record_id", "refers_to")}
     records = read_archive(packages).withColumns(ids).withColumnRenamed("record_id", "page_id")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the ids is held out from training."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = in_fold("doc_id", 5, 1)
+    scored = score_texts(documents, fit_language_model(documents.where(~held_out)))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
