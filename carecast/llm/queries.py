@@ -11,7 +11,9 @@ from carecast.config import shared_dir
 from carecast.llm.common import in_fold, read
 from carecast.llm.decontamination import find_items
 from carecast.llm.language_model import fit_language_model, score_texts
+from carecast.llm.licences import find_licences
 from carecast.llm.main_text import extract_main_text
+from carecast.llm.mixing import fit_domains, mix_to_targets
 from carecast.llm.quality import fit_quality, score_quality
 from carecast.llm.simhash import near_duplicates
 from carecast.llm.topk import integer_vectors, search
@@ -76,3 +78,22 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_texts(documents, fit_language_model(documents.where(~held_out)))
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
+def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to use each document so that every language gives as many tokens."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    mixed = mix_to_targets(documents, fit_domains(labelled_languages(documents, read(spark, tables_dir, "labels"))))
+    return mixed.select("doc_id", "n_tokens", "domain", "rate", "copies")
+
+
+def labelled_languages(documents: DataFrame, labels: DataFrame, most_rows: int = 4000) -> DataFrame:
+    """(text, domain): at most ``most_rows`` documents of the labelled table with their language."""
+    ids = labels.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    return documents.join(F.broadcast(ids.distinct()), "doc_id").select("text", F.col("lang").alias("domain"))
+
+
+def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, licences, licence_sentences): every document with a known licence sentence."""
+    found = find_licences(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.where(F.size("licence_sentences") > 0).select("doc_id", "licences", "licence_sentences")
