@@ -6,8 +6,8 @@
 On a cluster, ship the package with ``--py-files`` (a zip of ``carecast/``) and submit
 this file with the same arguments.
 
-``run`` writes parquet, partitioned by provider and billing month when the result has
-both columns, replacing only the scopes it writes. Writing jobs (for example
+``run`` writes parquet to a new folder, partitioned by provider and billing month when the
+result has both columns (typed scans: by billing month), and fails if the folder exists. Writing jobs (for example
 ``dashboard_refresh``) keep their own outputs under ``spark.checkpoint.dir`` and the
 written result is their manifest.
 """
@@ -49,9 +49,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown query {args.name!r}; see 'list'")
     spark = SparkSession.builder.appName(f"carecast-{args.name}").getOrCreate()
     result = found[args.name](spark, args.tables_dir)
-    writer = result.write.mode("overwrite")
-    if all(c in result.columns for c in SCOPE):
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*SCOPE)
+    writer = result.write.mode("error")
+    if args.name in ("scan_attendance", "scan_authorizations"):
+        writer = writer.partitionBy("billing_month")
+    elif all(c in result.columns for c in SCOPE):
+        writer = writer.partitionBy(*SCOPE)
     writer.parquet(args.out_dir)
     return 0
 

@@ -17,12 +17,13 @@ def approx_distinct_children(clean_visits: DataFrame, lg_entries: int = LG_ENTRI
     """Estimated distinct child keys per scope from a mergeable theta sketch.
 
     Each task builds one small sketch per scope and only sketches are shuffled, so the
-    cost does not grow with repeated visits. Small counts are exact.
+    cost does not grow with repeated visits. Small counts are exact. Sketches ignore
+    empty strings, and a name without letters has an empty key, so keys are prefixed.
     """
     return (
         clean_visits.where(F.col("child_id").isNotNull())
         .groupBy(*SCOPE)
-        .agg(F.theta_sketch_agg("child_id", lg_entries).alias("_sketch"))
+        .agg(F.theta_sketch_agg(F.concat(F.lit("="), "child_id"), lg_entries).alias("_sketch"))
         .select(*SCOPE, F.theta_sketch_estimate("_sketch").cast("double").alias("children_estimate"))
     )
 
@@ -60,12 +61,13 @@ def sampled_visit_audit(units: DataFrame, k: int = 20, seed: int = 0) -> DataFra
     """A reproducible uniform sample of k visit lines per scope (all lines if fewer).
 
     Each line gets a pseudo-random key from a seeded hash of its own values, so the
-    sample does not depend on partitioning or order; copies of a line share a key and
-    can only be drawn as often as they occur. The rank filter lets Spark keep k rows
+    sample does not depend on partitioning or order. Copies of a line are numbered and
+    the number is hashed too, so every line has the same chance. The rank filter lets Spark keep k rows
     per scope in each task before the shuffle.
     """
-    lines = units.select(*AUDIT_COLUMNS)
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in AUDIT_COLUMNS])
+    copies = Window.partitionBy(*AUDIT_COLUMNS).orderBy(F.lit(0))
+    lines = units.select(*AUDIT_COLUMNS).withColumn("_copy", F.row_number().over(copies))
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in (*AUDIT_COLUMNS, "_copy")])
     w = Window.partitionBy(*SCOPE).orderBy("_key", *AUDIT_COLUMNS[2:])
     return (
         lines.withColumn("_key", key)

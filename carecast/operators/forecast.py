@@ -158,11 +158,12 @@ class Forecast:
 
     @cached_property
     def expired_cases(self) -> DataFrame:
-        return expired_rows(self.authorizations_with_attendance)
+        """The expired rows alone, from authorizations only."""
+        return expired_rows(self.clean_authorizations)
 
     @cached_property
     def child_forecast(self) -> DataFrame:
-        return self.eligible_rows.unionByName(self.expired_cases)
+        return self.eligible_rows.unionByName(expired_rows(self.authorizations_with_attendance))
 
 
 def expired_rows(clean_auth: DataFrame) -> DataFrame:

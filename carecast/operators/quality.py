@@ -24,9 +24,9 @@ class ValidationError(ValueError):
     """A strict run found input faults."""
 
 
-def raise_if_any(violations: DataFrame, what: str, describe=None, sample: int = SAMPLE_SIZE) -> None:
-    """Fail when ``violations`` has rows, naming at most ``sample`` of them."""
-    rows = violations.limit(sample).collect()
+def raise_if_any(violations: DataFrame, what: str, describe=None, sample: int | None = SAMPLE_SIZE) -> None:
+    """Fail when ``violations`` has rows, naming at most ``sample`` of them (None: all)."""
+    rows = (violations if sample is None else violations.limit(sample)).collect()
     if rows:
         shown = [describe(r) if describe else str(r.asDict()) for r in rows]
         raise ValidationError(f"{what}: " + "; ".join(shown) + (" ..." if len(rows) == sample else ""))
@@ -57,13 +57,16 @@ def copay_conflicts(authorizations: DataFrame, file_uploads: DataFrame) -> DataF
 
 def raise_on_copay_conflicts(conflicts: DataFrame) -> None:
     """Strict mode: fail naming each scope's conflicting case numbers, sorted, ', '-joined."""
-    per_scope = conflicts.groupBy(*SCOPE).agg(
-        F.array_join(F.array_sort(F.collect_list("case_number")), ", ").alias("cases")
+    per_scope = (
+        conflicts.groupBy(*SCOPE)
+        .agg(F.array_join(F.array_sort(F.collect_list("case_number")), ", ").alias("cases"))
+        .orderBy(*SCOPE)
     )
     raise_if_any(
         per_scope,
         "The following case numbers have different copay amounts",
         lambda r: f"{r.provider_id} {r.billing_month}: {r.cases}",
+        sample=None,
     )
 
 

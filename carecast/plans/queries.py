@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecast.config import SCOPE
-from carecast.operators.forecast import Forecast, long_by_scenario
+from carecast.operators.cleaning import clean_authorizations
+from carecast.operators.forecast import Forecast, expired_rows, long_by_scenario
 from carecast.operators.risk import FAMILY_KEY
-from carecast.sources.tables import Inputs
+from carecast.sources.scans import scan_authorizations
+from carecast.sources.tables import Inputs, read_table
 
 
 def forecast_for(spark: SparkSession, tables_dir: str, with_registry: bool = False) -> Forecast:
@@ -139,7 +141,9 @@ def child_forecast_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expired_cases_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast_for(spark, tables_dir).expired_cases
+    """Reads uploads and authorizations only; there need be no attendance table."""
+    uploads, lines = (read_table(spark, tables_dir, t) for t in ("file_uploads", "authorizations"))
+    return expired_rows(clean_authorizations(scan_authorizations(lines, uploads)))
 
 
 # Checks on the forecast's inputs -------------------------------------------------------

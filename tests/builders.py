@@ -18,7 +18,7 @@ def upload(upload_id, provider_id, kind, month, file_name=None, at=None):
         kind,
         month,
         file_name or f"{kind}-{month}.csv",
-        at or dt.datetime(2020, 10, 1, 8, 0) + dt.timedelta(minutes=upload_id),
+        at or dt.datetime(2025, 5, 1, 8, 0) + dt.timedelta(minutes=upload_id),
         None,
         [],
     )
@@ -32,13 +32,13 @@ def auth_line(upload_id, provider_id, **cells):
 
 
 def visit_line(upload_id, provider_id, first, last, day=None, minutes=None, start="8:00 AM", **cells):
-    """A same-day visit on September ``day`` 2020 lasting ``minutes``, or raw cells."""
+    """A same-day visit on April ``day`` 2025 lasting ``minutes``, or raw cells."""
     row = {f: None for f in ATT_FIELDS}
     row.update(upload_id=upload_id, provider_id=provider_id, first_name=first, last_name=last)
     if day is not None and minutes is not None:
         h, m = 8 + minutes // 60, minutes % 60
         end = f"{(h - 1) % 12 + 1}:{m:02d} {'AM' if h < 12 else 'PM'}"
-        date = f"09/{day:02d}/2020"
+        date = f"04/{day:02d}/2025"
         row.update(check_in_time=start, check_in_date=date, check_out_time=end, check_out_date=date)
     row.update(cells)
     return tuple(row[f] for f in ATT_FIELDS)

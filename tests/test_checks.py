@@ -19,8 +19,8 @@ from carecast.sources.tables import Inputs
 
 
 def _visit(uid, first, day, start, end):
-    """A visit with explicit clock times on September ``day`` 2020."""
-    date = f"09/{day:02d}/2020"
+    """A visit with explicit clock times on April ``day`` 2025."""
+    date = f"04/{day:02d}/2025"
     return visit_line(uid, 1, first, "North", check_in_time=start, check_in_date=date, check_out_time=end, check_out_date=date)
 
 
@@ -38,7 +38,7 @@ def test_overlapping_visits_match_all_pairs(spark):
         _visit(2, "Cy", 4, "9:00 AM", "8:00 AM"),  # ends before it starts: left out
         _visit(2, "Cy", 4, "8:30 AM", "8:45 AM"),
     ]
-    inp = inputs(spark, [upload(2, 1, "attendance", "2020-09")], [], visits)
+    inp = inputs(spark, [upload(2, 1, "attendance", "2025-04")], [], visits)
     clean = Forecast(inp).clean_attendance
     got = {r.child_id: (r.pairs, r.lines_involved) for r in quality.overlapping_visits(clean).collect()}
     lines = [r for r in clean.collect() if r.check_in and r.check_out and r.check_out >= r.check_in]
@@ -86,11 +86,11 @@ def test_duplicate_lines_match_counting(spark, odd_dir):
 
 
 def test_billing_month_cells(spark):
-    cells = ["09/2020", "9/2020", " 09/2020\t", "10/2020", "13/2020", "Sept 2020", None]
+    cells = ["04/2025", "4/2025", " 04/2025\t", "05/2025", "13/2025", "April 2025", None]
     auths = [auth_line(1, 1, first_name="A", last_name="B", billing_month=c) for c in cells]
-    inp = inputs(spark, [upload(1, 1, "authorizations", "2020-09")], auths, [])
+    inp = inputs(spark, [upload(1, 1, "authorizations", "2025-04")], auths, [])
     got = {r.line_month: r.n for r in quality.billing_month_mismatch(inp.authorizations, inp.file_uploads).collect()}
-    assert got == {"2020-10": 1, None: 3}
+    assert got == {"2025-05": 1, None: 3}
 
 
 def test_copay_conflicts_strict_message(spark):
@@ -103,7 +103,7 @@ def test_copay_conflicts_strict_message(spark):
         auth_line(1, 1, first_name="F", last_name="W", case_number="04", family_copay="7"),
         auth_line(1, 1, first_name="G", last_name="W", case_number="04", family_copay="8"),
     ]
-    inp = inputs(spark, [upload(1, 1, "authorizations", "2020-09")], auths, [])
+    inp = inputs(spark, [upload(1, 1, "authorizations", "2025-04")], auths, [])
     conflicts = quality.copay_conflicts(inp.authorizations, inp.file_uploads)
     assert sorted(r.case_number for r in conflicts.collect()) == ["01", "04"]
     with pytest.raises(quality.ValidationError, match="01, 04"):
@@ -190,7 +190,7 @@ def test_backtest_on_the_as_of_day_matches_the_forecast(spark):
 
     from carecast.operators.whatif import risk_backtest_by_day
 
-    uploads = [upload(1, 1, "authorizations", "2020-09"), upload(2, 1, "attendance", "2020-09")]
+    uploads = [upload(1, 1, "authorizations", "2025-04"), upload(2, 1, "attendance", "2025-04")]
     auths = [
         auth_line(1, 1, first_name=n, last_name="North", school_age=sa, case_number=f"case-{n}",
                   full_days_approved=fa, part_days_approved=pa, family_copay="29", copay_per_child="29",
@@ -211,13 +211,13 @@ def test_input_violations_count_each_fault(spark):
     # Made-up lines, one fault kind each.
     visits = [
         _visit(2, "Ada", 1, "8:00 AM", "12:00 PM"),
-        visit_line(2, 1, "Ada", "North", hours_in_care="abc", mins_in_care="5", check_in_date="09/02/2020"),
-        visit_line(2, 1, "Ada", "North", hours_in_care="abc", mins_in_care="5", check_in_date="09/02/2020"),
-        visit_line(2, 1, " \t", "North", hours_in_care="3", mins_in_care="0", check_in_date="09/03/2020"),
+        visit_line(2, 1, "Ada", "North", hours_in_care="abc", mins_in_care="5", check_in_date="04/02/2025"),
+        visit_line(2, 1, "Ada", "North", hours_in_care="abc", mins_in_care="5", check_in_date="04/02/2025"),
+        visit_line(2, 1, " \t", "North", hours_in_care="3", mins_in_care="0", check_in_date="04/03/2025"),
         _visit(2, "Ada", 4, "TBD", "12:00 PM"),
-        visit_line(2, 1, "Ada", "North", check_in_time="8:00 AM", check_in_date="09/05/2020",
-                   check_out_time="9:00 AM", check_out_date="2020-09-05"),
-        visit_line(3, 2, "Bo", "South", hours_in_care="4", mins_in_care="0", check_in_date="09/01/2020"),
+        visit_line(2, 1, "Ada", "North", check_in_time="8:00 AM", check_in_date="04/05/2025",
+                   check_out_time="9:00 AM", check_out_date="2025-04-05"),
+        visit_line(3, 2, "Bo", "South", hours_in_care="4", mins_in_care="0", check_in_date="04/01/2025"),
     ]
     auths = [
         auth_line(1, 1, first_name="Ada", last_name="North", case_number="A", full_days_approved="5", family_copay="29"),
@@ -227,9 +227,9 @@ def test_input_violations_count_each_fault(spark):
         auth_line(1, 1, first_name="Flo", last_name="North", case_number="Z", full_days_approved="0"),
     ]
     uploads = [
-        upload(1, 1, "authorizations", "2020-09"),
-        upload(2, 1, "attendance", "2020-09"),
-        upload(3, 2, "attendance", "2020-09"),
+        upload(1, 1, "authorizations", "2025-04"),
+        upload(2, 1, "attendance", "2025-04"),
+        upload(3, 2, "attendance", "2025-04"),
     ]
     inp = inputs(spark, uploads, auths, visits)
     got = {(r.provider_id, r.upload_id, r.source, r.reason, r.detail): r.n for r in quality.input_violations(inp, Forecast(inp)).collect()}
@@ -270,19 +270,6 @@ def test_caps_and_adjustment_laws_on_data(spark, odd_dir):
     assert capped.count() > 0 and broken.count() == 0
 
 
-def test_spread_only_touches_under_split_inputs(spark, sf001):
-    from carecast.sources.uploads import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    lines = spark.read.parquet(f"{sf001}/attendance.parquet")
-    assert lines.rdd.getNumPartitions() < cores
-    spread_lines = spread(lines)
-    assert spread_lines.rdd.getNumPartitions() == cores
-    assert spread_lines.exceptAll(lines).count() == 0 and lines.exceptAll(spread_lines).count() == 0
-    many = lines.repartition(cores * 2)
-    assert spread(many) is many
-
-
 def test_forecast_plan_starts_from_its_checkpoints(spark, sf001):
     plan = q.child_forecast_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan

@@ -11,9 +11,10 @@ from carecast.operators.risk import capped_attendance, risk_category
 
 
 def test_billing_unit_boundaries(spark):
-    rows = [(11, 44, 1, 0), (6, 35, 1, 0), (3, 34, 0, 1), (10, 26, 1, 0), (5, 0, 1, 0), (12, 0, 1, 0),
-            (13, 45, 1, 1), (17, 0, 2, 0), (20, 54, 2, 0), (24, 0, 2, 0), (0, 0, 0, 1), (-1, 0, 0, 1),
-            (24, 1, None, 0), (None, 30, None, 0)]
+    # (hours, minutes, full days, part days): both sides of every limit.
+    rows = [(0, 0, 0, 1), (4, 59, 0, 1), (5, 0, 1, 0), (7, 15, 1, 0), (12, 0, 1, 0), (12, 1, 1, 1),
+            (16, 59, 1, 1), (17, 0, 2, 0), (19, 30, 2, 0), (24, 0, 2, 0), (24, 1, None, 0), (-1, 0, 0, 1),
+            (None, 30, None, 0)]
     rows = [(None if h is None else float(h), float(m), f, p) for h, m, f, p in rows]
     df = spark.createDataFrame(rows, "h double, m double, full int, part int")
     full, part = billing_units(F.col("h") + F.col("m") / 60)
@@ -23,13 +24,13 @@ def test_billing_unit_boundaries(spark):
 
 def test_school_age_adjustment_and_caps(spark):
     rows = [
-        ("Yes", 5, 3, 3, 5, 5, 3, 3, 3),
-        ("Yes", 5, 3, 6, 2, 6, 2, 6, 2),
-        ("Yes", 5, 3, 5, 3, 5, 3, 5, 3),
-        ("No", 5, 3, 3, 5, 5, 3, 3, 3),
-        ("No", 5, 3, 6, 2, 5, 3, 5, 2),
-        ("No", 5, 4, 3, 6, 5, 4, 3, 4),
-        ("Yes", 2, 1, 6, 0, 6, -3, 6, -3),  # part days go negative and stay so
+        # approved, attended, then adjusted approval and capped attendance, each (full, part)
+        ("Yes", 4, 6, 2, 6, 4, 6, 2, 6),
+        ("Yes", 4, 6, 7, 1, 7, 3, 7, 1),  # 3 full days too many move from part to full
+        ("Yes", 4, 6, 7, 5, 7, 3, 7, 3),
+        ("Yes", 3, 0, 5, 2, 5, -2, 5, -2),  # part days go negative and stay so
+        ("No", 4, 6, 9, 9, 4, 6, 4, 6),
+        ("No", 0, 7, 2, 3, 0, 7, 0, 3),
     ]
     df = spark.createDataFrame(rows, "school_age string, af0 int, ap0 int, df0 long, dp0 long, af int, ap int, df int, dp int")
     df = df.select(
@@ -48,20 +49,14 @@ def test_school_age_adjustment_and_caps(spark):
 
 RISK = [
     # M, L, AF, AP, DF, DP, FA, FD, N, expected
-    (30, 16, 1, 1, 1, 1, 2, 2, 1, "Not enough info"),
-    (30, 10, 1, 0, 1, 0, 1, 1, 1, "Sure bet"),
-    (30, 10, 0, 1, 0, 1, 1, 1, 1, "Sure bet"),
-    (30, 10, 1, 1, 1, 1, 2, 2, 1, "Sure bet"),
-    (30, 5, 15, 0, 1, 0, 30, 2, 2, "Not met"),
-    (30, 10, 15, 0, 7, 0, 30, 8, 2, "At risk"),
-    (30, 10, 15, 0, 1, 0, 30, 8, 2, "At risk"),
-    (30, 10, 2, 8, 0, 8, 10, 8, 1, "On track"),
-    (30, 10, 8, 2, 8, 0, 10, 8, 1, "On track"),
-    (30, 10, 10, 10, 10, 10, 10, 20, 2, "Sure bet"),
-    (30, 10, 10, 10, 0, 10, 10, 20, 2, "On track"),
-    (30, 15, 10, 0, 5, 0, 10, 5, 1, "Sure bet"),  # day 15 of 30 is enough time
-    (31, 16, 10, 0, 5, 0, 10, 5, 1, "Not enough info"),
-    (30, 10, 0, 0, 3, 0, 0, 3, 1, "On track"),  # no approved days: no rate
+    (31, 16, 4, 2, 4, 2, 6, 6, 1, "Not enough info"),  # day 15 of 31 is under half the month
+    (28, 14, 6, 0, 4, 0, 6, 4, 1, "Sure bet"),  # half the month is enough
+    (31, 9, 0, 3, 0, 2, 3, 2, 1, "Sure bet"),
+    (31, 9, 6, 4, 6, 0, 10, 6, 1, "On track"),  # over the threshold, but no part day used yet
+    (31, 9, 12, 8, 5, 4, 20, 9, 1, "On track"),  # under the threshold and ahead of its pace
+    (31, 9, 25, 15, 2, 1, 40, 3, 1, "Not met"),  # 17 more days needed, 9 left
+    (31, 9, 12, 8, 2, 1, 40, 3, 2, "At risk"),  # two children have 18 days left between them
+    (31, 9, 0, 0, 4, 0, 0, 4, 1, "On track"),  # no approved days: no rate
     (30, 5, 20, 20, 10, 7, 80, 33, 2, "At risk"),  # exactly 0.495 in decimals, below it in doubles
     (None, None, 10, 0, 0, 0, 10, 0, 1, "Not enough info"),  # no check-out date at all
 ]
@@ -90,13 +85,13 @@ def test_risk_categories(spark):
 def test_payable_days(spark):
     rows = [
         # category, L, AF, AP, DF, DP, rate, min (f, p), potential (f, p)
-        ("Sure bet", 5, 10, 5, 9, 4, 13 / 15, (10, 5), (10, 5)),
-        ("Sure bet", 5, 14, 1, 13, 0, 13 / 15, (14, 0), (14, 1)),
-        ("Not met", 5, 10, 5, 1, 1, 0.1, (1, 1), (6, 1)),
-        ("Not met", 5, 2, 20, 1, 1, 0.1, (1, 1), (2, 5)),
-        ("Not met", 5, 20, 0, 1, 0, 0.1, (1, 0), (6, 0)),
-        ("Not met", 5, 0, 20, 0, 1, 0.1, (0, 1), (0, 6)),
-        ("At risk", 5, 5, 5, 2, 1, None, (2, 1), (5, 5)),
+        ("Sure bet", 9, 7, 3, 5, 1, 0.6, (7, 3), (7, 3)),
+        ("Sure bet", 9, 11, 2, 8, 0, 8 / 13, (11, 0), (11, 2)),  # a type never used is not paid yet
+        ("Not met", 4, 12, 6, 2, 1, 3 / 18, (2, 1), (6, 1)),  # days left go to full days first
+        ("Not met", 8, 5, 15, 2, 0, 0.1, (2, 0), (5, 5)),  # and what remains to part days
+        ("Not met", 7, 0, 18, 0, 1, 1 / 18, (0, 1), (0, 8)),
+        ("On track", 6, 9, 4, 3, 2, 5 / 13, (3, 2), (9, 4)),
+        ("At risk", 6, 9, 4, 3, 2, None, (3, 2), (9, 4)),
     ]
     d = "decimal(9,2)"
     df = spark.createDataFrame(
@@ -121,24 +116,24 @@ def test_payable_days(spark):
 
 @pytest.mark.parametrize(
     "school_age,ap,dp,expected",
-    [("Yes", 5, 3, "26"), ("Yes", 5, 5, "0"), ("No", 5, 3, "0"), ("No", 5, 5, "0")],
+    [("Yes", 9, 2, "105"), ("Yes", 4, 4, "0"), ("Yes", -2, -2, "0"), ("No", 9, 2, "0")],
 )
 def test_e_learning(spark, school_age, ap, dp, expected):
     df = spark.createDataFrame([(school_age, ap, dp)], "school_age string, ap int, dp int").select(
         "school_age",
         F.col("ap").cast("decimal(9,2)").alias("adj_part_days_approved"),
         F.col("dp").cast("decimal(9,2)").alias("capped_part_attended"),
-        F.lit(Decimal("20")).cast("decimal(12,4)").alias("full_day_rate"),
-        F.lit(Decimal("5")).cast("decimal(12,4)").alias("full_day_quality_add_on"),
-        F.lit(Decimal("10")).cast("decimal(12,4)").alias("part_day_rate"),
-        F.lit(Decimal("2")).cast("decimal(12,4)").alias("part_day_quality_add_on"),
+        F.lit(Decimal("31")).cast("decimal(12,4)").alias("full_day_rate"),
+        F.lit(Decimal("4")).cast("decimal(12,4)").alias("full_day_quality_add_on"),
+        F.lit(Decimal("17")).cast("decimal(12,4)").alias("part_day_rate"),
+        F.lit(Decimal("3")).cast("decimal(12,4)").alias("part_day_quality_add_on"),
     )
     assert df.select(e_learning_upside().alias("x")).collect()[0].x == Decimal(expected)
 
 
 @pytest.mark.parametrize(
     "total,label",
-    [("831.002", "$831"), ("2037.0875", "$2037"), ("116.955", "$117"), ("2.5", "$2"), ("3.5", "$4"),
+    [("728.25", "$728"), ("2016.5", "$2016"), ("141.75", "$142"), ("2.5", "$2"), ("3.5", "$4"),
      ("-12.4", "$-12"), ("-0.4", "$0"), ("0", "$0")],
 )
 def test_dollar_labels_round_half_to_even(spark, total, label):
@@ -151,7 +146,7 @@ def test_dollar_labels_round_half_to_even(spark, total, label):
 def test_report_text(spark):
     from carecast.operators.summaries import money_text, percent_text
 
-    rows = [(13 / 15, Decimal("545.885")), (None, Decimal("-40.005")), (0.495, None), (1.0, Decimal("1234567.1"))]
+    rows = [(7 / 12, Decimal("61.725")), (None, Decimal("-40.005")), (0.495, None), (1.0, Decimal("1234567.1"))]
     df = spark.createDataFrame(rows, "r double, m decimal(18,6)")
     got = [(x.p, x.t) for x in df.select(percent_text(F.col("r")).alias("p"), money_text(F.col("m")).alias("t")).collect()]
-    assert got == [("87%", "$545.89"), ("-%", "-$40.01"), ("50%", None), ("100%", "$1,234,567.10")]
+    assert got == [("58%", "$61.73"), ("-%", "-$40.01"), ("50%", None), ("100%", "$1,234,567.10")]
