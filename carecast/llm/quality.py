@@ -89,12 +89,13 @@ def descend(x: np.ndarray, slopes, hidden: int = 12, steps: int = 600, rate: flo
     """Adam from a fixed start; ``slopes`` gives the risk's slope in each row's output."""
     rng = np.random.default_rng(7)
     layers = [rng.normal(0, 0.3, (x.shape[1], hidden)), np.zeros(hidden), rng.normal(0, 0.3, hidden), np.zeros(1)]
+    ridge = 5 / len(x)  # fewer rows, smoother model
     first, second = [np.zeros_like(p) for p in layers], [np.zeros_like(p) for p in layers]
     for step in range(1, steps + 1):
         h, out = forward(x, layers)
         d = slopes(out)
         back = np.outer(d, layers[2]) * (1 - h * h)
-        gradient = [x.T @ back + 1e-4 * layers[0], back.sum(0), h.T @ d + 1e-4 * layers[2], np.array([d.sum()])]
+        gradient = [x.T @ back + ridge * layers[0], back.sum(0), h.T @ d + ridge * layers[2], np.array([d.sum()])]
         for p, g, m, v in zip(layers, gradient, first, second):
             m += 0.1 * (g - m)
             v += 0.001 * (g * g - v)
@@ -106,15 +107,12 @@ def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """Estimated share of good documents among unlabelled ones, from scores of both.
 
     Above any threshold, unlabelled text holds at least that share of what good text
-    holds there. The smallest ratio over thresholds that leave half of the good texts,
-    less the error of counting, bounds the share from above and is close to it when the
-    scores separate the classes.
+    holds there, so the smallest ratio over thresholds that leave half of the good texts
+    is the estimate. Where counting errs, it errs low: too high a share would excuse bad
+    text, while too low a one only makes good text a little less certain.
     """
     cuts = np.quantile(good, np.linspace(0.02, 0.5, 25))
-    above_good = np.array([(good >= c).mean() for c in cuts])
-    above_all = np.array([(unlabelled >= c).mean() for c in cuts])
-    error = np.sqrt(above_all * (1 - above_all) / len(unlabelled) + above_good * (1 - above_good) / len(good))
-    return float(np.clip(((above_all + error) / above_good).min(), 0.01, 0.99))
+    return float(np.clip(min((unlabelled >= c).mean() / (good >= c).mean() for c in cuts), 0.01, 0.99))
 
 
 def train(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
