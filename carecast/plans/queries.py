@@ -335,10 +335,11 @@ def child_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return child_report(forecast_for(spark, tables_dir).child_forecast)
 
 
-def report_sorted_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_sorted_by_query(spark: SparkSession, tables_dir: str, **order) -> DataFrame:
+    """``order`` picks the column and direction, as in ``report_sorted_by``."""
     from carecast.operators.summaries import report_sorted_by
 
-    return report_sorted_by(forecast_for(spark, tables_dir).child_forecast)
+    return report_sorted_by(forecast_for(spark, tables_dir).child_forecast, **order)
 
 
 def e_learning_candidates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
