@@ -93,41 +93,55 @@ def compressor(content: bytes) -> zstd.ZstdCompressor:
     return zstd.ZstdCompressor(dict_data=words, compression_params=settings)
 
 
-def contexts(texts: list[str]) -> Counter:
+def contexts(texts: list[str | None]) -> Counter:
     """In how many different two-word contexts each word stands; copied passages count once."""
-    pairs: set[tuple[bytes, bytes]] = set()
+    ids: dict[bytes, int] = {b"": 0}
+    pairs = [np.zeros(0, np.int64)]
     for text in texts:
-        words = words_of(text)
-        pairs.update(zip([b"", *words], words))
-    return Counter(w for _, w in pairs)
+        own = np.array([0, *(ids.setdefault(w, len(ids)) for w in words_of(text))], np.int64)
+        pairs.append(np.unique(own[:-1] << 32 | own[1:]))
+    counts = np.bincount(np.unique(np.concatenate(pairs)) & 0xFFFFFFFF, minlength=len(ids))
+    return Counter({w: int(counts[i]) for w, i in ids.items() if i})
 
 
-def segments(counts: Counter) -> Counter:
-    """Counts of the byte segments of words, white space at both ends included."""
-    found: Counter = Counter()
-    for word, n in counts.items():
-        framed = b" " + word + b" "
-        for piece in {framed[i : i + k] for k in SEGMENT for i in range(max(1, len(framed) - k + 1))}:
-            found[piece] += n
-    return found
+def segments(counts: Counter, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """(hash, count, position, letters) of every segment of ``length`` bytes within words.
+
+    Words are framed by white space, so that a segment can mark where one begins or ends.
+    """
+    letters = b"".join(b" " + w + b" " for w in counts)
+    sizes = np.array([len(w) + 2 for w in counts], np.int64)
+    if len(letters) < length:
+        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, np.int64), letters
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
+    at = np.flatnonzero(left >= length)
+    values, hashes = np.frombuffer(letters, np.uint8).astype(np.uint64), np.zeros(len(at), np.uint64)
+    for i in range(length):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + values[at + i] + np.uint64(1)
+    return hashes, np.repeat(np.array(list(counts.values()), float), sizes)[at], at, letters
 
 
 def toxic_segments(toxic: Counter, ordinary: Counter) -> bytes:
     """Segments that toxic text holds far more often than chance allows, the best last."""
-    share = sum(toxic.values()) / max(1, sum(toxic.values()) + sum(ordinary.values()))
-    in_toxic, in_ordinary, ranked = segments(toxic), segments(ordinary), []
-    for piece, a in in_toxic.items():
-        n = a + in_ordinary[piece]
-        if a >= 4 and a >= 0.9 * n and share < 0.45:
-            rest = (n - a) * log(max(1 - a / n, 1e-9) / (1 - share)) if a < n else 0.0
-            evidence = a * log(a / n / share) + rest
-            if evidence >= EVIDENCE:
-                ranked.append((evidence * (len(piece) - 3), piece))
+    share, ranked = sum(toxic.values()) / max(1, sum(toxic.values()) + sum(ordinary.values())), []
+    for length in SEGMENT if 0 < share < 0.45 else ():
+        hashes, n, at, letters = segments(toxic, length)
+        known, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        if not len(known):
+            continue
+        a = np.bincount(place, weights=n)
+        others, n, _, _ = segments(ordinary, length)
+        place = np.minimum(np.searchsorted(known, others), len(known) - 1)
+        same = known[place] == others
+        b = np.bincount(place[same], weights=n[same], minlength=len(known))
+        evidence = a * np.log(a / (a + b) / share) + b * np.log(np.maximum(b, 1e-9) / (a + b) / (1 - share))
+        for i in np.flatnonzero((a >= 4) & (a >= 9 * b) & (evidence >= EVIDENCE)):
+            ranked.append((evidence[i] * (length - 3), letters[at[first[i]] : at[first[i]] + length]))
     chosen = b""
     for _, piece in sorted(ranked, reverse=True):
         if len(chosen) >= DICTIONARY_BYTES:
             break
-        if not any(piece[i : i + 5] in chosen for i in range(max(1, len(piece) - 4))):
+        if not any(piece[i : i + 5] in chosen for i in range(len(piece) - 4)):
             chosen = piece + chosen
     return chosen
 
@@ -164,6 +178,7 @@ def train(texts: list[str | None], toxic: list[int], toxic_share: float) -> Toxi
     y = np.repeat([0.0, 1.0], [len(own) for own in unseen])
     importance = np.where(y == 1, toxic_share / y.mean(), (1 - toxic_share) / (1 - y.mean()))
     model.weights, model.bias = logistic(x, y, importance)
+    model._gain = {}
     return model
 
 
