@@ -30,14 +30,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def labelled_ids(labels: DataFrame, label: str, per_class: int, row_id: str = "doc_id") -> DataFrame:
-    """(row_id, label): at most ``per_class`` labelled rows of each class 0 and 1.
+def labelled_ids(labels: DataFrame, label: str, most: tuple[int, int], row_id: str = "doc_id") -> DataFrame:
+    """(row_id, label): at most ``most[k]`` labelled rows of each class k, 0 and 1.
 
     Rows are taken in the order of a hash of their id, so the choice is random in
     effect, the same on every run, and needs no text.
     """
     known = labels.where(F.col(row_id).isNotNull()).select(row_id, F.col(label).cast("int").alias("label"))
-    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64(row_id), row_id).limit(per_class) for k in (0, 1)]
+    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64(row_id), row_id).limit(most[k]) for k in (0, 1)]
     return reduce(DataFrame.unionByName, parts)
 
 

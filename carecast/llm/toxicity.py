@@ -204,13 +204,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000)
     the training texts, which the Spark driver reads whole, to some tens of megabytes.
     """
     shares = {r[0]: r[1] for r in labels.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
-    ids = labelled_ids(labels, "toxic", 2 * per_class)
+    ids = labelled_ids(labels, "toxic", (2 * per_class, per_class))
     picked = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = picked.select("text", "label").collect()
-    toxic = [r for r in rows if r.label == 1][:per_class]
-    used = toxic + [r for r in rows if r.label == 0]
     share = shares.get(1, 0) / max(1, sum(shares.values()))
-    return train([r.text for r in used], [r.label for r in used], share)
+    texts, toxic = [r.text for r in rows], [r.label for r in rows]
+    del rows
+    return train(texts, toxic, share)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
