@@ -109,12 +109,11 @@ class Matcher:
         return False
 
 
-def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, most_items: int = 1_000_000) -> DataFrame:
-    """``documents`` with item_ids, the benchmark items each whole text holds (often none).
+def item_column(benchmark: DataFrame, error_rate: float = 0.05, most_items: int = 1_000_000):
+    """Ids of the benchmark items in each whole text of a column; null and empty texts hold none.
 
     ``benchmark`` (item_id, text) is the stated set of queries and is sent to every task;
-    a set of more than ``most_items`` is refused, as it should be run in parts. Null and
-    empty texts hold nothing. An input column named item_ids is replaced.
+    a set of more than ``most_items`` is refused, as it should be run in parts.
     """
     items = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").distinct().limit(most_items + 1).collect()]
     if len(items) > most_items:
@@ -126,9 +125,17 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
         for texts in batches:
             yield pa.array([matcher.matches(t.as_py()) for t in texts], pa.list_(pa.int64()))
 
-    return documents.withColumn("item_ids", held(F.col("text")))
+    return held
+
+
+def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
+    """``documents`` with item_ids, the benchmark items each text holds (often none).
+
+    An input column of that name is replaced.
+    """
+    return documents.withColumn("item_ids", item_column(benchmark, error_rate)(F.col("text")))
 
 
 def without_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """``documents`` that hold no benchmark item, with their own columns."""
-    return find_items(documents, benchmark, error_rate).where(F.size("item_ids") == 0).select(documents.columns)
+    return documents.where(F.size(item_column(benchmark, error_rate)(F.col("text"))) == 0)

@@ -41,7 +41,7 @@ SENTENCES = {
     "mpl-named": r"subject to the terms of the mozilla public license v ?\.? ?(?P<v>\d\.\d)",
     "cc-named": r"(licensed|released|distributed|available) under (a |the )?(cc|creative commons) (?P<v>(by|zero|0)( (nc|nd|sa))*( \d\.\d)?)",
     "public-domain": r"(dedicated to|released into|placed in) the public domain",
-}
+}
 
 # Ordered sentence identifiers and the licence they amount to; {} takes the version found.
 RULES = [

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecast.llm.common import cut, with_outputs
@@ -84,7 +84,10 @@ def rate_after(steps: list[list[float]], parts: str = "parts"):
     if not steps:
         return F.lit(1.0)
     moves = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps])
-    dot = lambda step: F.aggregate(F.zip_with(parts, step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
+
+    def dot(step: Column) -> Column:
+        return F.aggregate(F.zip_with(parts, step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
+
     return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - dot(step)))
 
 

@@ -173,13 +173,8 @@ def feature_column():
     return describe
 
 
-def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """``documents`` with score (0 to 1) and predicted (1 from ``threshold`` on).
-
-    Whole texts are scored. A null or empty text has all-zero features and gets the score
-    of those; other columns pass through, and input columns named score or predicted are
-    replaced.
-    """
+def quality_column(model: QualityModel):
+    """Scores of a text column; a null or empty text gets the score of all-zero features."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -187,6 +182,16 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
             x = np.array([features(t.as_py()) for t in texts]).reshape(len(texts), -1)
             yield pa.array(model.scores(x), pa.float64())
 
-    scored = F.struct(score(F.col("text")).alias("score"))
+    return score
+
+
+def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """``documents`` with score (0 to 1) and predicted (1 from ``threshold`` on).
+
+    Whole texts are scored. A null or empty text has all-zero features and gets the score
+    of those; other columns pass through, and input columns named score or predicted are
+    replaced.
+    """
+    scored = F.struct(quality_column(model)(F.col("text")).alias("score"))
     out = with_outputs(documents, scored, ["score"]).drop("predicted")
     return out.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

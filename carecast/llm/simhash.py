@@ -162,17 +162,30 @@ def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) ->
     doc_id never names a group unless all its members' ids are null.
     """
     marked = cut(documents.select("doc_id", fingerprint_column(F.col("text"), words).alias("fp")))
+    digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
+    return with_groups(marked, max_bits).select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def with_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``marked`` (doc_id, fp, ...) with component, a fingerprint that stands for the group, and component_id."""
     distinct = cut(marked.groupBy("fp").agg(F.min("doc_id").alias("first")))
     groups = connected_components(bucket_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     named = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_fingerprint = named.join(smallest, "component").select("fp", "component_id")
-    digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
-    return marked.join(by_fingerprint, "fp").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return marked.join(named.join(smallest, "component").select("fp", "component", "component_id"), "fp")
 
 
 def keep_one_per_group(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``documents`` without near duplicates: of each group, the row with the smallest doc_id."""
-    groups = near_duplicates(documents, words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """``documents`` without near duplicates: one row of each group, with its own columns.
+
+    That is the row with the smallest doc_id, a null one only if the group has no other. Of
+    rows that repeat both that id and its text, one stays; of different texts under one id,
+    each is judged by its own group.
+    """
+    version = F.xxhash64("text")
+    marked = cut(documents.select("doc_id", version.alias("version"), fingerprint_column(F.col("text"), words).alias("fp")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("first")
+    kept = with_groups(marked, max_bits).groupBy("component").agg(first)
+    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.version").alias("_kept_version"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (version == F.col("_kept_version"))
+    return documents.join(kept, same).dropDuplicates(["_kept_id", "_kept_version"]).select(documents.columns)

@@ -88,7 +88,7 @@ def build_index(vectors: DataFrame, length2: float, pivots: np.ndarray) -> DataF
                 row = {
                     "block": (task << 32) + n, "pivot": int(own[i]), "near": apart[i], "far": apart[j - 1],
                     "ids": part["vec_id"].to_numpy().tobytes(), "v": matrix(part["v"]).astype(np.float64).tobytes(),
-                }
+                }
                 yield pa.RecordBatch.from_pylist([row], INDEX)
 
     return cut(ranged.mapInArrow(slice_up, "block long, pivot int, near double, far double, ids binary, v binary"))
@@ -114,7 +114,8 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, pivots: int = 64,
 
     Both inputs hold vec_id and v, an array of whole numbers in double, all of one length;
     scores are then exact below 2**53. Ties go to the smaller vec_id, a query is no match
-    for itself, and a query with fewer than k others gets all of them. Pivots are chosen
+    for itself, and a query with fewer than k others gets all of them. A vec_id that stands
+    in several query rows is asked once, with the smallest of its vectors. Pivots are chosen
     from the ``seed_rows`` vectors with the smallest id hash; every vector is indexed.
     """
     spark = vectors.sparkSession
@@ -127,6 +128,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, pivots: int = 64,
     seeds = level(np.array([r.v for r in sample]), length2)
     chosen = seeds[np.random.default_rng(11).permutation(len(seeds))[:pivots]]
 
+    queries = cut(queries.groupBy("vec_id").agg(F.min("v").alias("v")))
     index = build_index(vectors, length2, chosen)
     layout = index.select("block", "pivot", "near", "far").toPandas().sort_values(["pivot", "near", "block"])
     blocks, own, near, far = (layout[c].to_numpy() for c in ("block", "pivot", "near", "far"))
@@ -179,10 +181,10 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, pivots: int = 64,
         dealt = plan.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int"))
         return dealt.groupBy("block", "share").cogroup(stored.groupBy("block", "share")).applyInArrow(score, hits)
 
-    first = cut(visit(queries.select("vec_id", "v").mapInArrow(to_home, visits)))
+    first = cut(visit(queries.mapInArrow(to_home, visits)))
     kth = first.groupBy("query_id", "block").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
     known = kth.select(F.col("query_id").alias("vec_id"), F.col("block").alias("home"), F.when(F.col("n") >= k, F.col("floor")).cast("double").alias("floor"))
-    asked = queries.select("vec_id", "v").join(known, "vec_id", "left").fillna({"home": -1, "floor": float("-inf")})
+    asked = queries.join(known, "vec_id", "left").fillna({"home": -1, "floor": float("-inf")})
     rest = visit(asked.mapInArrow(to_others, visits))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = first.unionByName(rest).withColumn("rank", F.row_number().over(order))

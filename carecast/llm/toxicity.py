@@ -87,7 +87,7 @@ def compressor(content: bytes) -> zstd.ZstdCompressor:
         window_log=16, hash_log=14, chain_log=14, search_log=3, min_match=5, target_length=32,
         strategy=zstd.STRATEGY_GREEDY, write_content_size=0, write_checksum=0, write_dict_id=0,
         format=zstd.FORMAT_ZSTD1_MAGICLESS,
-    )
+    )
     words = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
     words.precompute_compress(compression_params=settings)
     return zstd.ZstdCompressor(dict_data=words, compression_params=settings)
@@ -213,6 +213,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000)
     return train(texts, toxic, share)
 
 
+def toxicity_column(model: ToxicityModel):
+    """Scores of a text column; a null or empty text has no windows and gets the score of that."""
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([model.score(t.as_py()) for t in texts], pa.float64())
+
+    return score
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """``documents`` with score (0 to 1) and predicted (1 from ``threshold`` on).
 
@@ -220,12 +231,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     that; other columns pass through, and input columns named score or predicted are
     replaced.
     """
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([model.score(t.as_py()) for t in texts], pa.float64())
-
-    scored = F.struct(score(F.col("text")).alias("score"))
+    scored = F.struct(toxicity_column(model)(F.col("text")).alias("score"))
     out = with_outputs(documents, scored, ["score"]).drop("predicted")
     return out.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -10,27 +10,28 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecast.config import shared_dir
 from carecast.llm.common import read
 from carecast.llm.decontamination import without_items
 from carecast.llm.mixing import fit_domains, mix_to_targets
-from carecast.llm.quality import fit_quality, score_quality
+from carecast.llm.quality import fit_quality, quality_column
 from carecast.llm.queries import labelled_languages
 from carecast.llm.simhash import keep_one_per_group
-from carecast.llm.toxicity import fit_toxicity, score_toxicity
+from carecast.llm.toxicity import fit_toxicity, toxicity_column
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, read(spark, tables_dir, "labels"))
-    return score_quality(docs, model, threshold=0.3).where("predicted = 1").select(docs.columns)
+    return docs.where(quality_column(model)(F.col("text")) >= 0.3)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not toxic."""
     model = fit_toxicity(docs, read(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model, threshold=0.7).where("predicted = 0").select(docs.columns)
+    return docs.where(toxicity_column(model)(F.col("text")) < 0.7)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ def test_search_against_brute_force(spark):
         want += [(q, n, i, -s) for n, (s, i) in enumerate(ranked, 1)]
     found = search(ready.where("vec_id % 25 = 0"), ready, k=5, pivots=7)
     assert sorted(map(tuple, found.collect())) == want
+    twice = ready.where("vec_id % 25 = 0").unionByName(ready.where("vec_id = 50"))
+    assert sorted(map(tuple, search(twice, ready, k=5, pivots=7).collect())) == want
     few = ready.where("vec_id < 3")
     assert search(few, few, k=5).count() == 6
     assert search(few.limit(0), few.limit(0)).count() == 0
