@@ -32,10 +32,11 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 LEAST_REVISIT = 1000  # bytes from which an equal payload is stored once
 PACKAGE_BYTES = 1 << 30
 SPAN_BYTES = 4 << 20  # of records that are read at once
+TASK_SPANS = 16  # such ranges that one task reads
 RECORDS = pa.schema(
     [("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
      ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
-)
+)
 
 
 def opened(uri: str):
@@ -180,8 +181,8 @@ def write_archive(pages: DataFrame, folder: str, written: datetime | None = None
     """Write a record per row of ``pages`` (page_id, url, html) below ``folder``; returns (package).
 
     Of rows with equal payloads of ``LEAST_REVISIT`` bytes or more, the one with the
-    largest page_id is written whole and the others refer to it. A null html is an empty
-    payload. The returned list is fixed once written: packages that a failed task left
+    largest page_id is written whole and the others refer to it; rows that repeat that id
+    are all written whole. A null html is an empty payload. The returned list is fixed once written: packages that a failed task left
     are not on it, so each record is read once however often tasks are tried.
     """
     stamp = (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -228,6 +229,8 @@ def read_archive(packages: DataFrame) -> DataFrame:
                     rows = [parse_record(raw) for raw in records_in(source.read(span["length"]))]
                 yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
-    located = packages.mapInArrow(locate, "package string, start long, length long")
+    # A range's row is tiny but its records are not, so the number of tasks follows the ranges.
+    located = cut(packages.mapInArrow(locate, "package string, start long, length long"))
+    tasks = 1 + located.count() // TASK_SPANS
     schema = "record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
-    return located.repartition("package", "start").mapInArrow(fetch, schema)
+    return located.repartition(tasks).mapInArrow(fetch, schema)
