@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("tables_dir", help="folder of landed parquet tables")
     run.add_argument("out_dir", help="where to write the result")
+    run.add_argument("--strict", action="store_true", help="dashboard_refresh only: fail on input faults, before writing")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -47,8 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     found = registry()
     if args.name not in found:
         parser.error(f"unknown query {args.name!r}; see 'list'")
+    if args.strict and args.name != "dashboard_refresh":
+        parser.error("--strict applies to dashboard_refresh only")
+    options = {"strict": True} if args.strict else {}
     spark = SparkSession.builder.appName(f"carecast-{args.name}").getOrCreate()
-    result = found[args.name](spark, args.tables_dir)
+    result = found[args.name](spark, args.tables_dir, **options)
     writer = result.write.mode("error")
     if args.name in ("scan_attendance", "scan_authorizations"):
         writer = writer.partitionBy("billing_month")
