@@ -123,8 +123,9 @@ def segments(counts: Counter, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 def toxic_segments(toxic: Counter, ordinary: Counter) -> bytes:
     """Segments that toxic text holds far more often than chance allows, the best last."""
-    share, ranked = sum(toxic.values()) / max(1, sum(toxic.values()) + sum(ordinary.values())), []
-    for length in SEGMENT if 0 < share < 0.45 else ():
+    total, others_total = max(1, sum(toxic.values())), max(1, sum(ordinary.values()))
+    share, ranked = total / (total + others_total), []
+    for length in SEGMENT:
         hashes, n, at, letters = segments(toxic, length)
         known, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         if not len(known):
@@ -135,7 +136,7 @@ def toxic_segments(toxic: Counter, ordinary: Counter) -> bytes:
         same = known[place] == others
         b = np.bincount(place[same], weights=n[same], minlength=len(known))
         evidence = a * np.log(a / (a + b) / share) + b * np.log(np.maximum(b, 1e-9) / (a + b) / (1 - share))
-        for i in np.flatnonzero((a >= 4) & (a >= 9 * b) & (evidence >= EVIDENCE)):
+        for i in np.flatnonzero((a >= 4) & (a / total >= 9 * b / others_total) & (evidence >= EVIDENCE)):
             ranked.append((evidence[i] * (length - 3), letters[at[first[i]] : at[first[i]] + length]))
     chosen = b""
     for _, piece in sorted(ranked, reverse=True):
