@@ -30,7 +30,6 @@ REPEATS = 3
 GAINS = range(1, 10)  # length differences, in bytes, that get a calibrated weight
 SEGMENT = range(5, 13)  # byte lengths of dictionary segments
 SHARED_WORDS = 1500  # ordinary words that both dictionaries hold
-DICTIONARY_BYTES = 512  # what differs between the two
 EVIDENCE = 18.0  # log-likelihood a segment needs to count as toxic, not chance
 CACHE = 1_000_000  # window lengths kept per worker
 
@@ -83,8 +82,9 @@ class ToxicityModel:
 
 
 def compressor(content: bytes) -> zstd.ZstdCompressor:
+    reach = max(16, (len(content) + (1 << 10)).bit_length())  # the window spans the whole dictionary
     settings = zstd.ZstdCompressionParameters(
-        window_log=16, hash_log=14, chain_log=14, search_log=3, min_match=5, target_length=32,
+        window_log=reach, hash_log=reach + 1, chain_log=reach + 1, search_log=4, min_match=5, target_length=32,
         strategy=zstd.STRATEGY_GREEDY, write_content_size=0, write_checksum=0, write_dict_id=0,
         format=zstd.FORMAT_ZSTD1_MAGICLESS,
     )
@@ -121,10 +121,25 @@ def segments(counts: Counter, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes, np.repeat(np.array(list(counts.values()), float), sizes)[at], at, letters
 
 
+def evidence(a: np.ndarray, b: np.ndarray, total: int, others_total: int) -> np.ndarray:
+    """Log-likelihood that ``a`` toxic and ``b`` ordinary contexts are no chance, 0 if the rates are too close.
+
+    Where toxic contexts outnumber ordinary ones, both classes weigh the same.
+    """
+    b = b * max(1.0, total / others_total)
+    others_total = max(total, others_total)
+    share = total / (total + others_total)
+    found = a * np.log(np.maximum(a, 1e-9) / (a + b + 1e-9) / share) + b * np.log(np.maximum(b, 1e-9) / (a + b + 1e-9) / (1 - share))
+    return np.where((a >= 4) & (a / total >= 9 * b / others_total), found, 0.0)
+
+
 def toxic_segments(toxic: Counter, ordinary: Counter) -> bytes:
-    """Segments that toxic text holds far more often than chance allows, the best last."""
-    total, others_total = max(1, sum(toxic.values())), max(1, sum(ordinary.values()))
-    share, ranked = total / (total + others_total), []
+    """All segments that toxic text holds far more often than chance allows, the best last.
+
+    A segment counts by the words that no better segment stands in, so that the many
+    endings of one toxic stem do not enter as segments of their own.
+    """
+    totals, ranked = (max(1, sum(toxic.values())), max(1, sum(ordinary.values()))), []
     for length in SEGMENT:
         hashes, n, at, letters = segments(toxic, length)
         known, first, place = np.unique(hashes, return_index=True, return_inverse=True)
@@ -135,16 +150,21 @@ def toxic_segments(toxic: Counter, ordinary: Counter) -> bytes:
         place = np.minimum(np.searchsorted(known, others), len(known) - 1)
         same = known[place] == others
         b = np.bincount(place[same], weights=n[same], minlength=len(known))
-        evidence = a * np.log(a / (a + b) / share) + b * np.log(np.maximum(b, 1e-9) / (a + b) / (1 - share))
-        for i in np.flatnonzero((a >= 4) & (a / total >= 9 * b / others_total) & (evidence >= EVIDENCE)):
-            ranked.append((evidence[i] * (length - 3), letters[at[first[i]] : at[first[i]] + length]))
-    chosen = b""
-    for _, piece in sorted(ranked, reverse=True):
-        if len(chosen) >= DICTIONARY_BYTES:
-            break
-        if not any(piece[i : i + 5] in chosen for i in range(len(piece) - 4)):
-            chosen = piece + chosen
-    return chosen
+        found = evidence(a, b, *totals)
+        for i in np.flatnonzero(found >= EVIDENCE):
+            ranked.append((found[i] * (length - 3), letters[at[first[i]] : at[first[i]] + length], b[i]))
+    holders: dict[bytes, list[bytes]] = {piece: [] for _, piece, _ in ranked}
+    for word in toxic:
+        framed = b" " + word + b" "
+        for piece in {framed[i : i + n] for n in SEGMENT for i in range(len(framed) - n + 1)} & holders.keys():
+            holders[piece].append(word)
+    chosen, explained = [], set()
+    for _, piece, b in sorted(ranked, reverse=True):
+        left = [w for w in holders[piece] if w not in explained]
+        if evidence(sum(toxic[w] for w in left), b, *totals) >= EVIDENCE:
+            chosen.append(piece)
+            explained.update(left)
+    return b"".join(reversed(chosen))
 
 
 def train(texts: list[str | None], toxic: list[int], toxic_share: float) -> ToxicityModel:
@@ -162,7 +182,7 @@ def train(texts: list[str | None], toxic: list[int], toxic_share: float) -> Toxi
     unseen = [[t for i, t in enumerate(own) if i % 3 == 0 or len(own) < 6] for own in by_class]
 
     ordinary, special = contexts(seen[0]), toxic_segments(contexts(seen[1]), contexts(seen[0]))
-    common = [w for w, _ in ordinary.most_common(SHARED_WORDS + 600)]
+    common = [w for w, _ in ordinary.most_common(SHARED_WORDS + 600 + len(special) // 2)]
     filler = (b" " + b" ".join(common[SHARED_WORDS:]) + b" " * len(special))[: len(special)]
     shared, hard = common[:SHARED_WORDS][::-1], []
     spread = Counter(w for t in seen[0] for w in set(words_of(t)))
