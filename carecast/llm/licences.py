@@ -72,9 +72,15 @@ RULES = [
 PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 ORDERED = sorted(RULES, key=lambda rule: -len(rule[0]))
 # Every known sentence holds one of these, so other sentences need no pattern.
-SIGNS = ("licen", "permi", "software", "liable", "redistribut", "endorse", "warrant", "public domain")
+SIGNS = (
+    "licen", "permi", "software", "liable", "redistribut", "endorse", "warrant",
+    r"public[\W_]+domain", r"creative[\W_]+commons", r"under[\W_]+(?:(?:a|the)[\W_]+)?cc[\W_]",
+)
 SIGNED = re.compile("|".join(SIGNS), re.IGNORECASE)
-SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+# A version belongs to the licence named before it, as in "v. 2.0" and "; either version 2".
+SENTENCE_END = re.compile(
+    r"(?<=[.!?])(?<!\bv\.)\s++|(?<=[;:])\s++(?!\W{0,20}(?:either\W{1,20})?version\b)|\n\s*\n", re.IGNORECASE
+)
 
 
 def normalised(sentence: str) -> str:
