@@ -130,8 +130,9 @@ def main_text(page: str | None) -> str:
     for block in blocks:
         if block.content is None:
             block.content = False if marked and not block.article else decide(block)
-    labels = inherit([b.content for b in blocks if b.article or not marked])
-    kept = [b for b in blocks if b.article or not marked]
+    # What was removed inside the article says nothing about the text next to it.
+    kept = [b for b in blocks if (b.article and b.text) or not marked]
+    labels = inherit([b.content for b in kept])
     return " ".join(b.text for b, content in zip(kept, labels) if content and b.text)
 
 
