@@ -30,7 +30,7 @@ LEAST_LENGTH = 70  # letters below which a block is too short to decide on its o
 MOST_LINKS = 0.5  # share of letters in links above which a block is a list of links
 
 DROPPED = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|object|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|object|select|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^'">])*+)>""")
@@ -70,6 +70,29 @@ def surrounds(name: str, attributes: str) -> bool:
     return not SURROUNDING_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+def around_article(tags: list[re.Match]) -> set[int]:
+    """Indexes of the tags whose elements hold the page's first article or main element.
+
+    Later articles may be teasers or comments, so they do not protect what is around them.
+    """
+    first: dict[str, int] = {}
+    for i, tag in enumerate(tags):
+        name = tag[2].lower()
+        if name in ARTICLE and not tag[1] and name not in first and not surrounds(name, tag[3]):
+            first[name] = i
+    around: set[int] = set()
+    for at in first.values():
+        opened: dict[str, list[int]] = {}
+        for i, tag in enumerate(tags[:at]):
+            name = tag[2].lower()
+            if not tag[1]:
+                opened.setdefault(name, []).append(i)
+            elif opened.get(name):
+                opened[name].pop()
+        around.update(i for own in opened.values() for i in own)
+    return around
+
+
 def blocks_of(page: str) -> list[Block]:
     """Blocks in page order; what stands in menus, forms and the like is one decided block each."""
     source = DROPPED.sub("", page)
@@ -82,7 +105,9 @@ def blocks_of(page: str) -> list[Block]:
             blocks.append(current)
         return following
 
-    for tag in TAG.finditer(source):
+    tags = list(TAG.finditer(source))
+    around = around_article(tags)
+    for i, tag in enumerate(tags):
         closing, name, attributes = tag[1] == "/", tag[2].lower(), tag[3]
         if not skipped:
             piece = source[at : tag.start()]
@@ -96,7 +121,7 @@ def blocks_of(page: str) -> list[Block]:
                 skipped = ""
                 in_article += name in ARTICLE and not closing
                 current = Block(in_article > 0)
-        elif not closing and name not in VOID and surrounds(name, attributes):
+        elif not closing and name not in VOID and i not in around and surrounds(name, attributes):
             current = end(Block(in_article > 0, content=False))
             current = end(Block(in_article > 0))
             skipped, depth, in_link = name, 1, 0
