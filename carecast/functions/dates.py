@@ -9,7 +9,9 @@ from carecast.functions.text import trim_ws
 
 # 12-hour clock then US date, e.g. '8:05 AM 09/01/2025'; the hour may be zero-padded.
 CLOCK_PATTERN = "h:mm a M/d/yyyy"
+CLOCK_TEXT = "^(0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]$"
 US_DATE = "M/d/yyyy"
+US_DATE_TEXT = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_DATE = "yyyy-MM-dd"
 MINUTES_PER_DAY = 1440
 

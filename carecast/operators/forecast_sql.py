@@ -155,7 +155,7 @@ fam AS (
   SELECT provider_id, billing_month, case_number, count(*) AS n_children,
          CAST(sum(af) AS DECIMAL(18,2)) AS ffa, CAST(sum(ap) AS DECIMAL(18,2)) AS fpa,
          CAST(sum(df) AS DECIMAL(18,2)) AS ffd, CAST(sum(dp) AS DECIMAL(18,2)) AS fpd
-  FROM capped GROUP BY ALL
+  FROM capped WHERE case_number IS NOT NULL GROUP BY ALL
 ),
 fam2 AS (
   SELECT *, ffa + fpa AS fa, ffd + fpd AS fd,
@@ -166,7 +166,7 @@ kids AS (
   SELECT c.*, f.n_children, f.fa, f.fd, f.rate, x.days_in_month AS m, x.days_left AS l
   FROM capped c
   LEFT JOIN fam2 f ON c.provider_id = f.provider_id AND c.billing_month = f.billing_month
-                   AND c.case_number IS NOT DISTINCT FROM f.case_number
+                   AND c.case_number = f.case_number
   LEFT JOIN ctx2 x ON c.provider_id = x.provider_id AND c.billing_month = x.billing_month
 ),
 kids2 AS (
@@ -208,19 +208,20 @@ fam_rev AS (
          CAST(COALESCE(sum(min_base), 0) AS {_OUT}) AS min_fam,
          CAST(COALESCE(sum(potential_base), 0) AS {_OUT}) AS potential_fam,
          CAST(COALESCE(sum(max_base), 0) AS {_OUT}) AS max_fam
-  FROM priced GROUP BY ALL
+  FROM priced WHERE case_number IS NOT NULL GROUP BY ALL
 ),
 netted AS (
-  SELECT p.*, r.min_fam, r.potential_fam, r.max_fam,
-    CAST(CASE WHEN p.family_copay > r.min_fam THEN p.min_add ELSE p.min_base + p.min_add - p.copay_per_child END AS {_OUT}) AS min_revenue,
-    CAST(CASE WHEN p.family_copay > r.potential_fam THEN p.potential_add
+  SELECT p.*, COALESCE(r.min_fam, 0) AS min_fam, COALESCE(r.potential_fam, 0) AS potential_fam,
+    COALESCE(r.max_fam, 0) AS max_fam,
+    CAST(CASE WHEN p.family_copay > COALESCE(r.min_fam, 0) THEN p.min_add ELSE p.min_base + p.min_add - p.copay_per_child END AS {_OUT}) AS min_revenue,
+    CAST(CASE WHEN p.family_copay > COALESCE(r.potential_fam, 0) THEN p.potential_add
               ELSE p.potential_base + p.potential_add - p.copay_per_child END AS {_OUT}) AS potential_revenue,
-    CAST(CASE WHEN p.family_copay > r.max_fam THEN p.max_add ELSE p.max_base + p.max_add - p.copay_per_child END AS {_OUT}) AS max_revenue,
+    CAST(CASE WHEN p.family_copay > COALESCE(r.max_fam, 0) THEN p.max_add ELSE p.max_base + p.max_add - p.copay_per_child END AS {_OUT}) AS max_revenue,
     CAST(CASE WHEN p.school_age = 'Yes' AND p.ap > p.dp
               THEN (p.ap - p.dp) * (p.full_day_rate + p.full_day_quality_add_on - p.part_day_rate - p.part_day_quality_add_on)
               ELSE 0 END AS {_OUT}) AS e_learning_revenue_potential
-  FROM priced p JOIN fam_rev r ON p.provider_id = r.provider_id AND p.billing_month = r.billing_month
-                              AND p.case_number IS NOT DISTINCT FROM r.case_number
+  FROM priced p LEFT JOIN fam_rev r ON p.provider_id = r.provider_id AND p.billing_month = r.billing_month
+                                   AND p.case_number = r.case_number
 ),
 forecast AS (
   SELECT provider_id, billing_month, name, case_number, biz_name, attendance_category, rate AS attendance_rate,
@@ -259,7 +260,7 @@ FAMILY_ATTENDANCE_RATE_SQL = _with(
        ffa AS family_full_days_approved, fpa AS family_part_days_approved,
        ffd AS family_full_days_attended, fpd AS family_part_days_attended,
        fa AS family_total_days_approved, fd AS family_total_days_attended, rate AS attendance_rate
-       FROM fam2 WHERE case_number IS NOT NULL"""
+       FROM fam2"""
 )
 
 ATTENDANCE_RISK_SQL = _with(
@@ -542,7 +543,7 @@ FAMILY_RATE_HISTOGRAM_SQL = _with(
              WHEN rate IS NULL THEN 'null' WHEN rate < 0 THEN '<0' WHEN rate > 1 THEN '>1.0'
              ELSE printf('%.1f-%.1f', least(floor(rate * 10), 9) / 10, (least(floor(rate * 10), 9) + 1) / 10)
              END AS band
-           FROM fam2 WHERE case_number IS NOT NULL)
+           FROM fam2)
          GROUP BY ALL)"""
 )
 
@@ -568,7 +569,7 @@ CONSECUTIVE_MONTHS_BELOW_THRESHOLD_SQL = _with(
          SELECT provider_id, case_number, billing_month,
                 CAST(split_part(billing_month, '-', 1) AS INTEGER) * 12 + CAST(split_part(billing_month, '-', 2) AS INTEGER)
                 - row_number() OVER (PARTITION BY provider_id, case_number ORDER BY billing_month) AS island
-         FROM fam2 WHERE case_number IS NOT NULL AND rate IS NOT NULL AND rate < CAST(0.495 AS DOUBLE))
+         FROM fam2 WHERE rate IS NOT NULL AND rate < CAST(0.495 AS DOUBLE))
        GROUP BY provider_id, case_number, island HAVING count(*) >= 2"""
 )
 
@@ -650,6 +651,11 @@ def _blank(x: str) -> str:
     return f"({x} IS NULL OR {_trim(x)} = '')"
 
 
+def _any_date(date: str) -> str:
+    """The date beside a time; a blank one gives way to any valid date, so the time is judged alone."""
+    return f"(CASE WHEN {_blank(date)} THEN '1/1/2000' ELSE {date} END)"
+
+
 def _fault(cond: str, reason: str, detail: str | None) -> str:
     d = f"'{detail}'" if detail else "CAST(NULL AS VARCHAR)"
     return f"CASE WHEN {cond} THEN {{'reason': '{reason}', 'detail': {d}}} END"
@@ -659,11 +665,12 @@ _ATT_FAULTS = ", ".join(
     [
         _fault(_bad("hours_in_care", "DOUBLE"), "non-numeric number", "hours_in_care"),
         _fault(_bad("mins_in_care", "DOUBLE"), "non-numeric number", "mins_in_care"),
-        _fault(f"{_blank('first_name')} OR {_blank('last_name')}", "missing name", None),
-        _fault(f"NOT {_blank('check_in_time')} AND ({_clock('check_in_time', 'check_in_date')}) IS NULL",
+        _fault(_blank("first_name"), "missing name", "first_name"),
+        _fault(_blank("last_name"), "missing name", "last_name"),
+        _fault(f"NOT {_blank('check_in_time')} AND ({_clock('check_in_time', _any_date('check_in_date'))}) IS NULL",
                "unparseable time", "check_in_time"),
         _fault(f"NOT {_blank('check_in_date')} AND ({_date('check_in_date')}) IS NULL", "unparseable time", "check_in_date"),
-        _fault(f"NOT {_blank('check_out_time')} AND ({_clock('check_out_time', 'check_out_date')}) IS NULL",
+        _fault(f"NOT {_blank('check_out_time')} AND ({_clock('check_out_time', _any_date('check_out_date'))}) IS NULL",
                "unparseable time", "check_out_time"),
         _fault(f"NOT {_blank('check_out_date')} AND ({_date('check_out_date')}) IS NULL",
                "unparseable time", "check_out_date"),
@@ -676,9 +683,10 @@ _AUTH_FAULTS = ", ".join(
         ("full_day_rate", _MONEY), ("full_day_quality_add_on", _MONEY), ("part_day_rate", _MONEY),
         ("part_day_quality_add_on", _MONEY), ("copay_per_child", _MONEY))]
     + [
-        _fault(f"{_blank('first_name')} OR {_blank('last_name')}", "missing name", None),
-        _fault(_blank("biz_name"), "missing business", None),
-        _fault(_blank("case_number"), "missing case number", None),
+        _fault(_blank("first_name"), "missing name", "first_name"),
+        _fault(_blank("last_name"), "missing name", "last_name"),
+        _fault(_blank("biz_name"), "missing business", "biz_name"),
+        _fault(_blank("case_number"), "missing case number", "case_number"),
     ]
 )
 

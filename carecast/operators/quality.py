@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecast.config import DEFAULT_POLICY, MONEY_IN, SCOPE, Policy
-from carecast.functions.dates import clock_hours, clock_minutes, month_start, parse_clock, parse_date, wall_minutes
+from carecast.config import DAYS, DEFAULT_POLICY, MONEY_IN, SCOPE, Policy, shared_dir
+from carecast.functions.dates import (
+    CLOCK_TEXT,
+    US_DATE_TEXT,
+    clock_hours,
+    clock_minutes,
+    month_start,
+    parse_clock,
+    parse_date,
+    wall_minutes,
+)
 from carecast.functions.numbers import bad_number, parse_number
 from carecast.functions.text import is_blank, trim_ws
 from carecast.operators.attendance import length_in_care
-from carecast.operators.cleaning import filled_lengths
 from carecast.sources.uploads import FILE_KEY, current_lines
 
 SAMPLE_SIZE = 20
@@ -84,53 +92,47 @@ DURATION_COLUMNS = (
     "check_out_date",
     "hours_in_care",
     "mins_in_care",
-    "reason",
 )
 
 
 def duration_reason(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Why a visit of ``hours_in_care`` and ``mins_in_care`` earns no units; null if it earns some."""
     h = length_in_care()
     return F.when(h.isNull(), "unknown length").when(h > policy.max_hours, "over 24 hours")
 
 
+def with_filled_lengths(typed_visits: DataFrame) -> DataFrame:
+    """Typed visit lines whose missing hours and minutes are taken from the clock."""
+    minutes = wall_minutes(
+        parse_clock("check_in_time", "check_in_date"), parse_clock("check_out_time", "check_out_date")
+    )
+    # The clock's minutes feed two columns, so they are worked out in a step of their own.
+    return (
+        typed_visits.withColumn("_clock", minutes)
+        .withColumns(
+            {
+                "hours_in_care": F.coalesce("hours_in_care", clock_hours(F.col("_clock"))),
+                "mins_in_care": F.coalesce("mins_in_care", clock_minutes(F.col("_clock"))),
+            }
+        )
+        .drop("_clock")
+    )
+
+
 def duration_violations(typed_visits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Visit lines whose length is unknown or over 24 hours; they earn no units.
 
     Text cells are shown as written; hours and minutes are the filled values.
     """
-    hours, mins = filled_lengths()
-    filled = typed_visits.withColumns({"hours_in_care": hours, "mins_in_care": mins})
-    return filled.withColumn("reason", duration_reason(policy)).where(F.col("reason").isNotNull()).select(
-        *DURATION_COLUMNS
-    )
+    # Exploding a list of no or one reason drops the sound lines. A filter would be pushed
+    # below the parsing and repeat it.
+    found = F.explode(F.array_compact(F.array(duration_reason(policy))))
+    return with_filled_lengths(typed_visits).select(*DURATION_COLUMNS, found.alias("reason"))
 
 
 # Line faults -------------------------------------------------------------------------
 
-def _time_fails(time: str, date: str) -> Column:
-    """A non-blank time that does not parse as a clock time together with its date,
-    so the visit gets no timestamp and, without typed hours, no length."""
-    return ~is_blank(time) & parse_clock(time, date).isNull()
-
-
-def _date_fails(col: str) -> Column:
-    c = F.col(col)
-    return ~is_blank(c) & parse_date(c).isNull()
-
-
-def attendance_line_reasons(lines: DataFrame) -> Column:
-    """Array of (reason, detail) structs for one raw attendance line."""
-    items = [
-        (bad_number("hours_in_care"), "non-numeric number", "hours_in_care"),
-        (bad_number("mins_in_care"), "non-numeric number", "mins_in_care"),
-        (is_blank("first_name") | is_blank("last_name"), "missing name", None),
-        (_time_fails("check_in_time", "check_in_date"), "unparseable time", "check_in_time"),
-        (_date_fails("check_in_date"), "unparseable time", "check_in_date"),
-        (_time_fails("check_out_time", "check_out_date"), "unparseable time", "check_out_time"),
-        (_date_fails("check_out_date"), "unparseable time", "check_out_date"),
-    ]
-    return _reasons(items)
-
+NUMBER_FAULT, TIME_FAULT = "non-numeric number", "unparseable time"
 
 AUTH_NUMBER_FIELDS = (
     "full_days_approved",
@@ -144,44 +146,65 @@ AUTH_NUMBER_FIELDS = (
 )
 
 
-def authorization_line_reasons() -> Column:
-    """Array of (reason, detail) structs for one raw authorization line."""
-    items = [(bad_number(c), "non-numeric number", c) for c in AUTH_NUMBER_FIELDS]
-    items += [
-        (is_blank("first_name") | is_blank("last_name"), "missing name", None),
-        (is_blank("biz_name"), "missing business", None),
-        (is_blank("case_number"), "missing case number", None),
+def _date_reads(date: str) -> Column:
+    return parse_date(date).isNotNull()
+
+
+def _time_fails(time: str, date: str) -> Column:
+    """Non-blank text that is no clock time, or one beside a date that gives it no timestamp.
+
+    A time beside a blank date is judged by itself.
+    """
+    usable = is_blank(date) | (F.col(date).rlike(US_DATE_TEXT) & _date_reads(date))
+    return ~is_blank(time) & ~(F.col(time).rlike(CLOCK_TEXT) & usable)
+
+
+def attendance_faults() -> list[tuple[Column, str, str]]:
+    """(condition, reason, faulty column) of every fault of a raw attendance line."""
+    return [
+        (bad_number("hours_in_care"), NUMBER_FAULT, "hours_in_care"),
+        (bad_number("mins_in_care"), NUMBER_FAULT, "mins_in_care"),
+        (is_blank("first_name"), "missing name", "first_name"),
+        (is_blank("last_name"), "missing name", "last_name"),
+        (_time_fails("check_in_time", "check_in_date"), TIME_FAULT, "check_in_time"),
+        (~is_blank("check_in_date") & ~_date_reads("check_in_date"), TIME_FAULT, "check_in_date"),
+        (_time_fails("check_out_time", "check_out_date"), TIME_FAULT, "check_out_time"),
+        (~is_blank("check_out_date") & ~_date_reads("check_out_date"), TIME_FAULT, "check_out_date"),
     ]
-    return _reasons(items)
 
 
-def _reasons(items) -> Column:
-    structs = [
-        F.when(cond, F.struct(F.lit(reason).alias("reason"), F.lit(detail).cast("string").alias("detail")))
-        for cond, reason, detail in items
+def authorization_faults() -> list[tuple[Column, str, str]]:
+    """(condition, reason, faulty column) of every fault of a raw authorization line."""
+    return [(bad_number(c), NUMBER_FAULT, c) for c in AUTH_NUMBER_FIELDS] + [
+        (is_blank("first_name"), "missing name", "first_name"),
+        (is_blank("last_name"), "missing name", "last_name"),
+        (is_blank("biz_name"), "missing business", "biz_name"),
+        (is_blank("case_number"), "missing case number", "case_number"),
     ]
-    return F.filter(F.array(*structs), lambda x: x.isNotNull())
+
+
+def _reason(reason: Column, detail: Column) -> Column:
+    return F.struct(reason.alias("reason"), detail.cast("string").alias("detail"))
+
+
+def _reasons(faults: list[tuple[Column, str, str]], *more: Column) -> Column:
+    found = [F.when(condition, _reason(F.lit(reason), F.lit(column))) for condition, reason, column in faults]
+    return F.array_compact(F.array(*found, *more))
 
 
 def with_attendance_reasons(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Raw attendance lines with ``reasons``: line faults plus the duration fault."""
-    typed = lines.withColumns({"_hours": parse_number("hours_in_care"), "_mins": parse_number("mins_in_care")})
-    minutes = wall_minutes(
-        parse_clock("check_in_time", "check_in_date"), parse_clock("check_out_time", "check_out_date")
-    )
-    length = length_in_care(
-        F.coalesce(F.col("_hours"), clock_hours(minutes)), F.coalesce(F.col("_mins"), clock_minutes(minutes))
-    )
-    dur = F.when(length.isNull(), "unknown length").when(length > policy.max_hours, "over 24 hours")
-    dur_struct = F.when(dur.isNotNull(), F.struct(dur.alias("reason"), F.lit(None).cast("string").alias("detail")))
-    return typed.withColumn(
-        "reasons", F.filter(F.concat(attendance_line_reasons(lines), F.array(dur_struct)), lambda x: x.isNotNull())
-    ).drop("_hours", "_mins")
+    typed = {c: parse_number(c) for c in ("hours_in_care", "mins_in_care")}
+    cells = F.struct("*").alias("_line")
+    timed = with_filled_lengths(lines.select("*", cells).withColumns(typed))
+    length = duration_reason(policy)
+    judged = timed.select("_line.*", F.when(length.isNotNull(), _reason(length, F.lit(None))).alias("_length"))
+    return judged.withColumn("reasons", _reasons(attendance_faults(), F.col("_length"))).drop("_length")
 
 
 def with_authorization_reasons(lines: DataFrame) -> DataFrame:
     """Raw authorization lines with ``reasons``."""
-    return lines.withColumn("reasons", authorization_line_reasons())
+    return lines.withColumn("reasons", _reasons(authorization_faults()))
 
 
 def line_faults(inputs, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
@@ -191,47 +214,60 @@ def line_faults(inputs, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, Dat
     return with_attendance_reasons(att, policy), with_authorization_reasons(auth)
 
 
-def input_violations(inputs, forecast) -> DataFrame:
+def _fault_counts(lines: DataFrame, source: str, faults: list[tuple[Column, str, str]], *more: Column) -> DataFrame:
+    """One row per upload: ``found``, an array of its faults with their line counts, and ``more``."""
+    counted = lines.groupBy(*SCOPE, "upload_id").agg(
+        *[F.count_if(condition).alias(f"_fault{i}") for i, (condition, _, _) in enumerate(faults)], *more
+    )
+    rows = [
+        F.struct(F.lit(source).alias("source"), F.lit(reason).alias("reason"), F.lit(column).alias("detail"), F.col(f"_fault{i}").alias("n"))
+        for i, (_, reason, column) in enumerate(faults)
+    ]
+    return counted.withColumn("found", F.filter(F.array(*rows), lambda x: x["n"] > 0))
+
+
+def input_violations(inputs) -> DataFrame:
     """Counts of every input fault by scope, upload, source, reason and detail.
 
-    Line-level faults count lines (repeats included). Two faults are not tied to a
-    line: an eligible family with no approved days (detail is the case number), and a
-    scope whose visit lines carry no usable check-out date.
+    Line-level faults count lines (repeats included) and their detail names the faulty
+    column. Two faults are not tied to a line: an eligible family with no approved days
+    (detail is the case number), and a scope whose visit lines carry no usable check-out
+    date. Faults are counted per upload in one pass over the lines.
     """
-    att_lines = current_lines(inputs.attendance, inputs.file_uploads, "attendance")
-    auth_lines = current_lines(inputs.authorizations, inputs.file_uploads, "authorizations")
-    line_rows = (
-        att_lines.select(*SCOPE, "upload_id", F.lit("attendance").alias("source"), attendance_line_reasons(att_lines).alias("r"))
-        .unionByName(
-            auth_lines.select(
-                *SCOPE, "upload_id", F.lit("authorizations").alias("source"), authorization_line_reasons().alias("r")
-            )
+    visits = current_lines(inputs.attendance, inputs.file_uploads, "attendance")
+    children = current_lines(inputs.authorizations, inputs.file_uploads, "authorizations")
+    latest = F.max(parse_date("check_out_date")).alias("latest")
+    # One row per upload, read once for the line faults and once for the scope's dates.
+    shared_dir(visits.sparkSession)
+    per_upload = _fault_counts(visits, "attendance", attendance_faults(), latest).checkpoint(eager=True)
+    found = per_upload.select(*SCOPE, "upload_id", "found").unionByName(
+        _fault_counts(children, "authorizations", authorization_faults()).select(*SCOPE, "upload_id", "found")
+    )
+    undated = per_upload.groupBy(*SCOPE).agg(F.max("latest").alias("latest")).where("latest IS NULL")
+    # Moving days from part to full for school-age children leaves their sum as approved.
+    approved = sum(F.coalesce(parse_number(c, DAYS), F.lit(0)) for c in ("full_days_approved", "part_days_approved"))
+    families = (
+        children.where((F.col("eligibility") == "Eligible") & F.col("case_number").isNotNull())
+        .groupBy(*SCOPE, trim_ws("case_number").alias("case_number"))
+        .agg(F.sum(approved).alias("approved"))
+        .where("approved = 0")
+    )
+
+    def whole(rows: DataFrame, source: str, reason: str, detail: Column) -> DataFrame:
+        return rows.select(
+            *SCOPE,
+            F.lit(None).cast("bigint").alias("upload_id"),
+            F.lit(source).alias("source"),
+            F.lit(reason).alias("reason"),
+            detail.cast("string").alias("detail"),
+            F.lit(1).cast("bigint").alias("n"),
         )
-        .select(*SCOPE, "upload_id", "source", F.explode("r").alias("x"))
-        .select(*SCOPE, "upload_id", "source", "x.reason", "x.detail")
-    )
-    line_counts = line_rows.groupBy(*SCOPE, "upload_id", "source", "reason", "detail").agg(
-        F.count(F.lit(1)).alias("n")
+
+    return (
+        found.select(*SCOPE, "upload_id", F.inline("found"))
+        .unionByName(whole(families, "authorizations", "family without approved days", F.col("case_number")))
+        .unionByName(whole(undated, "attendance", "no check-out date", F.lit(None)))
     )
-    fam = forecast.family_days.where(F.col("family_total_days_approved") == 0).select(
-        *SCOPE,
-        F.lit(None).cast("bigint").alias("upload_id"),
-        F.lit("authorizations").alias("source"),
-        F.lit("family without approved days").alias("reason"),
-        F.col("case_number").alias("detail"),
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    rollup = forecast.visit_rollup.groupBy(*SCOPE).agg(F.max("latest_check_out").alias("_latest"))
-    no_checkout = rollup.where(F.col("_latest").isNull()).select(
-        *SCOPE,
-        F.lit(None).cast("bigint").alias("upload_id"),
-        F.lit("attendance").alias("source"),
-        F.lit("no check-out date").alias("reason"),
-        F.lit(None).cast("string").alias("detail"),
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    fam_counts = fam.groupBy(*SCOPE, "upload_id", "source", "reason", "detail").agg(F.sum("n").alias("n"))
-    return line_counts.unionByName(fam_counts).unionByName(no_checkout)
 
 
 # Duplicates, months and keys ---------------------------------------------------------

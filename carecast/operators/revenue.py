@@ -74,7 +74,8 @@ def with_scenario_revenue(children: DataFrame, extra_keys: tuple[str, ...] = ())
 
     The family's co-pay is charged against the family's base revenue: when it exceeds
     it, only the add-on is paid; otherwise the child's share of the co-pay is taken
-    off base plus add-on, which can leave a negative amount. ``extra_keys`` split
+    off base plus add-on, which can leave a negative amount. A line without a case
+    number has no family, so its family base revenue is 0. ``extra_keys`` split
     families further, e.g. by a what-if threshold.
     """
     cols = {}
@@ -83,13 +84,13 @@ def with_scenario_revenue(children: DataFrame, extra_keys: tuple[str, ...] = ())
         cols[f"{s}_base_revenue"] = priced(full, part, "full_day_rate", "part_day_rate")
         cols[f"{s}_quality_add_on"] = priced(full, part, "full_day_quality_add_on", "part_day_quality_add_on")
     based = children.withColumns(cols)
-    fam = based.groupBy(*FAMILY_KEY, *extra_keys).agg(
-        *[
-            F.coalesce(F.sum(f"{s}_base_revenue"), F.lit(0)).cast(MONEY_OUT).alias(f"{s}_family_base_revenue")
-            for s in SCENARIOS
-        ]
+    totals = [f"{s}_family_base_revenue" for s in SCENARIOS]
+    fam = based.where(F.col("case_number").isNotNull()).groupBy(*FAMILY_KEY, *extra_keys).agg(
+        *[F.sum(f"{s}_base_revenue").cast(MONEY_OUT).alias(total) for s, total in zip(SCENARIOS, totals)]
+    )
+    joined = join_family(based, fam, totals, extra_keys).withColumns(
+        {total: F.coalesce(total, F.lit(0).cast(MONEY_OUT)) for total in totals}
     )
-    joined = join_family(based, fam, [f"{s}_family_base_revenue" for s in SCENARIOS], extra_keys)
     nets = {}
     for s in SCENARIOS:
         base, add_on = F.col(f"{s}_base_revenue"), F.col(f"{s}_quality_add_on")

@@ -84,11 +84,11 @@ def capped_attendance(with_attendance: DataFrame) -> DataFrame:
 def family_days(capped: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per family (scope and trimmed case number): lines, approved and attended sums, rate.
 
-    Lines without a case number form one family per scope, as a group by does. The
-    rate compares doubles and is null when the family has no approved days.
-    ``extra_keys`` split families further, e.g. by an as-of day.
+    Lines without a case number belong to no family and are left out. The rate compares
+    doubles and is null when the family has no approved days. ``extra_keys`` split
+    families further, e.g. by an as-of day.
     """
-    fam = capped.groupBy(*FAMILY_KEY, *extra_keys).agg(
+    fam = capped.where(F.col("case_number").isNotNull()).groupBy(*FAMILY_KEY, *extra_keys).agg(
         F.count(F.lit(1)).alias("n_children"),
         F.sum("adj_full_days_approved").cast(FAMILY_DAYS).alias("family_full_days_approved"),
         F.sum("adj_part_days_approved").cast(FAMILY_DAYS).alias("family_part_days_approved"),
@@ -108,16 +108,14 @@ def family_days(capped: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
 def join_family(
     children: DataFrame, families: DataFrame, columns: list[str], extra_keys: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Attach family columns to each line; a null case number matches the null family.
+    """Attach family columns to each line; they are null for a line without a case number.
 
     Families are pre-aggregated to one row per key, so a hot family key is a single
     small row on one side and the adaptive planner may split the other side.
     """
     c = children.alias("c")
     f = families.select(*FAMILY_KEY, *extra_keys, *columns).alias("f")
-    cond = [F.col(f"c.{k}") == F.col(f"f.{k}") for k in (*SCOPE, *extra_keys)] + [
-        F.col("c.case_number").eqNullSafe(F.col("f.case_number"))
-    ]
+    cond = [F.col(f"c.{k}") == F.col(f"f.{k}") for k in (*FAMILY_KEY, *extra_keys)]
     return c.join(f, cond, "left").select("c.*", *[F.col(f"f.{k}") for k in columns])
 
 

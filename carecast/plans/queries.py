@@ -254,8 +254,7 @@ def duration_violations_query(spark: SparkSession, tables_dir: str) -> DataFrame
 def input_violations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from carecast.operators.quality import input_violations
 
-    f = forecast_for(spark, tables_dir)
-    return input_violations(f.inputs, f)
+    return input_violations(Inputs.load(spark, tables_dir))
 
 
 def header_mapping_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -217,13 +217,17 @@ def test_input_violations_count_each_fault(spark):
         _visit(2, "Ada", 4, "TBD", "12:00 PM"),
         visit_line(2, 1, "Ada", "North", check_in_time="8:00 AM", check_in_date="04/05/2025",
                    check_out_time="9:00 AM", check_out_date="2025-04-05"),
+        visit_line(2, 1, "Ada", "North", hours_in_care="4", mins_in_care="0", check_in_date="04/06/2025",
+                   check_in_time="8:00 AM", check_out_time="12:00 PM"),  # no date beside a valid time: no fault
+        visit_line(2, 1, "Ada", "North", hours_in_care="4", mins_in_care="0", check_in_date="04/07/2025",
+                   check_out_time="noon", check_out_date=" "),
         visit_line(3, 2, "Bo", "South", hours_in_care="4", mins_in_care="0", check_in_date="04/01/2025"),
     ]
     auths = [
         auth_line(1, 1, first_name="Ada", last_name="North", case_number="A", full_days_approved="5", family_copay="29"),
         auth_line(1, 1, first_name="Cy", last_name="North", case_number="B", full_days_approved="5", family_copay="$29"),
         auth_line(1, 1, first_name="Di", last_name="North", case_number="C", full_days_approved="5", biz_name=" "),
-        auth_line(1, 1, first_name="Ed", last_name="North", case_number=None, full_days_approved="5"),
+        auth_line(1, 1, first_name="Ed", last_name="North", case_number=None, full_days_approved="0"),
         auth_line(1, 1, first_name="Flo", last_name="North", case_number="Z", full_days_approved="0"),
     ]
     uploads = [
@@ -232,15 +236,15 @@ def test_input_violations_count_each_fault(spark):
         upload(3, 2, "attendance", "2025-04"),
     ]
     inp = inputs(spark, uploads, auths, visits)
-    got = {(r.provider_id, r.upload_id, r.source, r.reason, r.detail): r.n for r in quality.input_violations(inp, Forecast(inp)).collect()}
+    got = {(r.provider_id, r.upload_id, r.source, r.reason, r.detail): r.n for r in quality.input_violations(inp).collect()}
     assert got == {
         (1, 2, "attendance", "non-numeric number", "hours_in_care"): 2,
-        (1, 2, "attendance", "missing name", None): 1,
+        (1, 2, "attendance", "missing name", "first_name"): 1,
         (1, 2, "attendance", "unparseable time", "check_in_time"): 1,
-        (1, 2, "attendance", "unparseable time", "check_out_time"): 1,
+        (1, 2, "attendance", "unparseable time", "check_out_time"): 2,
         (1, 1, "authorizations", "non-numeric number", "family_copay"): 1,
-        (1, 1, "authorizations", "missing business", None): 1,
-        (1, 1, "authorizations", "missing case number", None): 1,
+        (1, 1, "authorizations", "missing business", "biz_name"): 1,
+        (1, 1, "authorizations", "missing case number", "case_number"): 1,
         (1, None, "authorizations", "family without approved days", "Z"): 1,
         (2, None, "attendance", "no check-out date", None): 1,
     }
