@@ -633,6 +633,26 @@ _UNREAD_HEADERS = (
     "'Billing month', 'Age (Months)']"
 )
 
+# A peak is reached as somebody arrives or at midnight, so only those moments are counted.
+PEAK_OCCUPANCY_SQL = _with(
+    """, stays AS (
+  SELECT provider_id, child_id, check_in, check_out,
+         unnest(range(CAST(CAST(check_in AS DATE) AS TIMESTAMP), check_out, INTERVAL 1 DAY)) AS day
+  FROM units WHERE child_id IS NOT NULL AND check_out > check_in AND check_out <= check_in + INTERVAL 24 HOUR
+),
+moments AS (SELECT DISTINCT provider_id, day, greatest(check_in, day) AS t FROM stays),
+present AS (
+  SELECT m.provider_id, m.day, m.t, count(DISTINCT s.child_id) AS n
+  FROM moments m JOIN stays s ON m.provider_id = s.provider_id AND m.day = s.day AND s.check_in <= m.t AND m.t < s.check_out
+  GROUP BY ALL
+),
+peaks AS (SELECT provider_id, day, max(n) AS peak_children FROM present GROUP BY ALL),
+seen AS (SELECT provider_id, day, count(DISTINCT child_id) AS children FROM stays GROUP BY ALL)
+SELECT provider_id, CAST(day AS DATE) AS day, children, peak_children, p.licensed_capacity,
+       peak_children > p.licensed_capacity AS over_capacity
+FROM peaks JOIN seen USING (provider_id, day) LEFT JOIN care_providers p USING (provider_id)"""
+)
+
 HEADER_MAPPING_SQL = f"""
 SELECT upload_id, provider_id, kind, billing_month,
        list_filter(expected, lambda h: NOT list_contains(cells, h)) AS missing,

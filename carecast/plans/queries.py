@@ -295,6 +295,13 @@ def overlapping_visits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlapping_visits(forecast_for(spark, tables_dir).clean_attendance)
 
 
+def peak_occupancy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.occupancy import peak_occupancy
+
+    f = forecast_for(spark, tables_dir, with_registry=True)
+    return peak_occupancy(f.clean_attendance, f.inputs.registry())
+
+
 def resend_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from carecast.operators.cleaning import clean_authorizations
     from carecast.operators.quality import resend_changes
