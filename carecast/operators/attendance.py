@@ -61,6 +61,8 @@ NO_KEY = "#"
 def visit_rollup(units: DataFrame) -> DataFrame:
     """Per scope and child key (null keys included): units, lines and latest check-out.
 
+    ``unbilled_lines`` counts visits of unknown length or over the longest allowed.
+
     With a ``visit_name`` column it also keeps the smallest display name as
     ``sample_name``, so unmatched children can be shown by name.
 
@@ -76,6 +78,7 @@ def visit_rollup(units: DataFrame) -> DataFrame:
         F.coalesce(F.sum("full_units"), F.lit(0)).cast("bigint").alias("full_days_attended"),
         F.coalesce(F.sum("part_units"), F.lit(0)).cast("bigint").alias("part_days_attended"),
         F.count(F.lit(1)).alias("visit_lines"),
+        F.count_if(F.col("full_units").isNull()).alias("unbilled_lines"),
         F.max("check_out_date").alias("latest_check_out"),
         # Filtering on this aggregate, not on the key, keeps the null-key test from
         # being pushed below the aggregation into the per-line work.

@@ -726,6 +726,23 @@ INPUT_VIOLATIONS_SQL = _with(
        GROUP BY ALL"""
 )
 
+FORECAST_RELEASE_GATE_SQL = _with(
+    f""", failed AS (
+  SELECT provider_id, billing_month, 'copay_conflicts' AS reason FROM ({COPAY_CONFLICTS_SQL})
+  UNION SELECT provider_id, billing_month, 'duration_violations' FROM ({DURATION_VIOLATIONS_SQL})
+  UNION SELECT provider_id, billing_month, 'input_violations' FROM ({INPUT_VIOLATIONS_SQL})
+),
+judged AS (
+  SELECT s.provider_id, s.billing_month,
+         COALESCE(list(f.reason ORDER BY f.reason) FILTER (WHERE f.reason IS NOT NULL), []) AS reasons
+  FROM scopes s LEFT JOIN failed f USING (provider_id, billing_month) GROUP BY ALL
+)
+SELECT j.provider_id, j.billing_month, len(j.reasons) = 0 AS released, j.reasons,
+       CASE WHEN len(j.reasons) = 0 THEN count(f.attendance_category) ELSE 0 END AS forecast_rows
+FROM judged j LEFT JOIN forecast f USING (provider_id, billing_month)
+GROUP BY j.provider_id, j.billing_month, j.reasons"""
+)
+
 _COMPARED = (
     "copay_per_child", "eligibility", "family_copay", "full_day_quality_add_on", "full_day_rate",
     "full_days_approved", "part_day_quality_add_on", "part_day_rate", "part_days_approved", "school_age",
