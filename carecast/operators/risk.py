@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from carecast.config import (
 )
 
 FAMILY_KEY = (*SCOPE, "case_number")
+CAPPED_COLUMNS = ("adj_full_days_approved", "adj_part_days_approved", "capped_full_attended", "capped_part_attended")
 
 
 def authorizations_with_attendance(clean_auth: DataFrame, attended: DataFrame) -> DataFrame:
@@ -52,33 +55,25 @@ def neither_eligible_nor_ineligible(lines: DataFrame) -> DataFrame:
     return lines.where(e.isNull() | ~e.isin("Eligible", "Ineligible"))
 
 
-def capped_attendance(with_attendance: DataFrame) -> DataFrame:
-    """Adjust a school-age child's approvals, then cap attended days at them.
+def capped_days(full_approved: Column, part_approved: Column, full: Column, part: Column) -> dict[str, Column]:
+    """Adjusted approvals and capped attendance of a line, from its approved and attended days.
 
     Full days attended beyond approval move approval from part to full days for a
     school-age child ('Yes' exactly). Adjusted part days may go negative, and capped
     part days with them; nothing is clamped.
     """
-    af0 = F.col("full_days_approved")
-    ap0 = F.col("part_days_approved")
-    df0 = F.col("full_days_attended").cast(DAYS)
-    dp0 = F.col("part_days_attended").cast(DAYS)
-    extra = F.when((F.col("school_age") == "Yes") & (df0 > af0), df0 - af0).otherwise(F.lit(0))
-    return (
-        eligible(with_attendance)
-        .withColumns(
-            {
-                "adj_full_days_approved": (af0 + extra).cast(DAYS),
-                "adj_part_days_approved": (ap0 - extra).cast(DAYS),
-            }
-        )
-        .withColumns(
-            {
-                "capped_full_attended": F.least(df0, F.col("adj_full_days_approved")).cast(DAYS),
-                "capped_part_attended": F.least(dp0, F.col("adj_part_days_approved")).cast(DAYS),
-            }
-        )
-    )
+    excess = full.cast(DAYS) - full_approved
+    extra = F.when((F.col("school_age") == "Yes") & (excess > 0), excess).otherwise(F.lit(0))
+    adjusted_full, adjusted_part = (full_approved + extra).cast(DAYS), (part_approved - extra).cast(DAYS)
+    capped_full = F.least(full.cast(DAYS), adjusted_full).cast(DAYS)
+    capped_part = F.least(part.cast(DAYS), adjusted_part).cast(DAYS)
+    return dict(zip(CAPPED_COLUMNS, (adjusted_full, adjusted_part, capped_full, capped_part)))
+
+
+def capped_attendance(with_attendance: DataFrame) -> DataFrame:
+    """Eligible lines with adjusted approvals and attended days capped at them."""
+    days = [F.col(f"{kind}_days_{state}") for state in ("approved", "attended") for kind in ("full", "part")]
+    return eligible(with_attendance).withColumns(capped_days(*days))
 
 
 def family_days(capped: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -119,24 +114,27 @@ def join_family(
     return c.join(f, cond, "left").select("c.*", *[F.col(f"f.{k}") for k in columns])
 
 
-def risk_category(policy: Policy = DEFAULT_POLICY, threshold: Column | None = None) -> Column:
+def risk_category(
+    policy: Policy = DEFAULT_POLICY, threshold: Column | None = None, value: Callable[[str], Column] = F.col
+) -> Column:
     """The first risk category that holds for a line, tested in a fixed order.
 
     Expects the adjusted and capped days, the family totals, ``n_children``,
     ``attendance_rate``, ``days_in_month`` and ``days_left``. All tests use doubles in
     the rule's order of operations; a test with a null operand does not hold.
-    ``threshold`` replaces the policy's threshold with a column, for what-if runs.
+    ``threshold`` replaces the policy's threshold with a column, for what-if runs, and
+    ``value`` says where each expected value is found, if not in the column of its name.
     """
     t = F.lit(policy.threshold) if threshold is None else threshold
-    af = F.col("adj_full_days_approved")
-    ap = F.col("adj_part_days_approved")
-    df = F.col("capped_full_attended")
-    dp = F.col("capped_part_attended")
-    fa = F.col("family_total_days_approved").cast("double")
-    fd = F.col("family_total_days_attended").cast("double")
-    n = F.col("n_children")
-    m = F.col("days_in_month")
-    left = F.col("days_left")
+    af = value("adj_full_days_approved")
+    ap = value("adj_part_days_approved")
+    df = value("capped_full_attended")
+    dp = value("capped_part_attended")
+    fa = value("family_total_days_approved").cast("double")
+    fd = value("family_total_days_attended").cast("double")
+    n = value("n_children")
+    m = value("days_in_month")
+    left = value("days_left")
     elapsed = F.coalesce((m - left) / m, F.lit(0.0))
     each_type_used = ((af > 0) & (df > 0) & ((ap == 0) | ((ap > 0) & (dp > 0)))) | (
         (af == 0) & (ap > 0) & (dp > 0)
@@ -145,7 +143,7 @@ def risk_category(policy: Policy = DEFAULT_POLICY, threshold: Column | None = No
     behind_pace = F.try_divide(fd, elapsed * fa) < t
     return (
         F.when(elapsed < policy.min_elapsed, NOT_ENOUGH_INFO)
-        .when((F.col("attendance_rate") >= t) & each_type_used, SURE_BET)
+        .when((value("attendance_rate") >= t) & each_type_used, SURE_BET)
         .when(unreachable, NOT_MET)
         .when(behind_pace, AT_RISK)
         .otherwise(ON_TRACK)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecast.config import DEFAULT_POLICY, MONEY_OUT, SCOPE, SURE_BET, Policy
+from carecast.config import DEFAULT_POLICY, FAMILY_DAYS, MONEY_OUT, SCOPE, SURE_BET, Policy
 from carecast.functions.dates import month_start
 from carecast.operators.attendance import NO_KEY
-from carecast.operators.forecast import FAMILY_COLUMNS, Forecast
+from carecast.operators.forecast import Forecast
 from carecast.operators.revenue import with_payable_days, with_scenario_revenue
-from carecast.operators.risk import capped_attendance, family_days, join_family, risk_category
+from carecast.operators.risk import (
+    CAPPED_COLUMNS,
+    FAMILY_KEY,
+    capped_attendance,
+    capped_days,
+    eligible,
+    join_family,
+    risk_category,
+)
 from carecast.sources.uploads import uploads_as_of
 
 # Thresholds compared by the sensitivity report, as shares of approved days.
@@ -52,75 +60,94 @@ def threshold_sensitivity(
     )
 
 
-def capped_as_of(forecast: Forecast, days=None) -> DataFrame:
-    """Eligible lines with approvals and attendance as they stood at the end of days of
-    their billing month (all days if ``days`` is None), keyed by ``as_of_day``.
+# Stands for the day of visits not checked out within their billing month.
+LATER = 99
 
-    Only visits checked out in the billing month on or before the day count. Each child's
-    units are summed per check-out day, and a running sum over days gives attended days
-    as of every day without re-reading visits per day.
+
+def attendance_by_day(forecast: Forecast) -> DataFrame:
+    """(scope, child_id, days): each child's units per check-out day of its billing month.
+
+    ``days`` has one entry (day, full, part) for each day with a visit, and one for ``LATER``
+    with all visits checked out in another month or without a date: at most 32 in all.
     """
-    units = forecast.visit_billing_units
-    start = month_start("billing_month")
-    in_month = units.where(F.date_trunc("month", F.col("check_out_date")).cast("date") == start)
+    in_month = F.date_trunc("month", F.col("check_out_date")).cast("date") == month_start("billing_month")
     # Grouped under a never-null key, as in the visit roll-up, so no key test is pushed
     # into the per-line work; lines without a key match no authorization line.
     key = F.coalesce(F.col("child_id"), F.lit(NO_KEY)).alias("child_id")
-    daily = in_month.groupBy(*SCOPE, key, F.dayofmonth("check_out_date").alias("as_of_day")).agg(
-        F.coalesce(F.sum("full_units"), F.lit(0)).alias("_full"),
-        F.coalesce(F.sum("part_units"), F.lit(0)).alias("_part"),
-    )
-    lines = forecast.clean_authorizations.where(F.col("eligibility") == "Eligible").withColumn(
-        "days_in_month", F.dayofmonth(F.last_day(start))
-    )
-    if days is None:
-        picked = F.sequence(F.lit(1), F.col("days_in_month"))
-    else:
-        picked = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d <= F.col("days_in_month"))
-    keyed = lines.where(F.col("child_id").isNotNull())
-    # Days are expanded before each de-duplication, so the shuffle (and the number of
-    # tasks after it) is sized for the expanded rows rather than for one row per child.
-    # Running sums need every day of the month, not only the picked ones.
-    calendar = keyed.select(
-        *SCOPE, "child_id", F.explode(F.sequence(F.lit(1), F.col("days_in_month"))).alias("as_of_day")
-    ).distinct()
-    keys = keyed.select(*SCOPE, "child_id", F.explode(picked).alias("as_of_day")).distinct()
-    lines = lines.withColumn("as_of_day", F.explode(picked))
-    running = Window.partitionBy(*SCOPE, "child_id").orderBy("as_of_day").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = (
-        calendar.join(daily, [*SCOPE, "child_id", "as_of_day"], "left")
-        .select(
-            *SCOPE,
-            "child_id",
-            "as_of_day",
-            F.sum(F.coalesce("_full", F.lit(0))).over(running).cast("bigint").alias("full_days_attended"),
-            F.sum(F.coalesce("_part", F.lit(0))).over(running).cast("bigint").alias("part_days_attended"),
-        )
-        .join(keys, [*SCOPE, "child_id", "as_of_day"], "left_semi")
+    day = F.when(in_month, F.dayofmonth("check_out_date")).otherwise(LATER).alias("day")
+    daily = forecast.visit_billing_units.groupBy(*SCOPE, key, day).agg(
+        F.coalesce(F.sum("full_units"), F.lit(0)).alias("full"), F.coalesce(F.sum("part_units"), F.lit(0)).alias("part")
     )
-    with_att = lines.join(cumulative, [*SCOPE, "child_id", "as_of_day"], "left").withColumns(
-        {
-            "full_days_attended": F.coalesce("full_days_attended", F.lit(0).cast("bigint")),
-            "part_days_attended": F.coalesce("part_days_attended", F.lit(0).cast("bigint")),
-        }
-    )
-    return capped_attendance(with_att)
+    return daily.groupBy(*SCOPE, "child_id").agg(F.collect_list(F.struct("day", "full", "part")).alias("days"))
+
+
+def attended_until(day: Column) -> tuple[Column, Column]:
+    """Full and part days attended up to and including a day, from the column ``days``."""
+    so_far = F.filter("days", lambda x: x["day"] <= day)
+    totals = [F.aggregate(so_far, F.lit(0).cast("bigint"), lambda total, x: total + x[kind]) for kind in ("full", "part")]
+    return tuple(F.coalesce(total, F.lit(0).cast("bigint")) for total in totals)
+
+
+def eligible_with_days(forecast: Forecast, attended: DataFrame) -> DataFrame:
+    """Eligible authorization lines with their child's ``days`` and the month's length."""
+    length = F.dayofmonth(F.last_day(month_start("billing_month")))
+    lines = eligible(forecast.clean_authorizations).withColumn("days_in_month", length)
+    return lines.join(attended, [*SCOPE, "child_id"], "left")
+
+
+def capped_as_of(lines: DataFrame, day: Column) -> DataFrame:
+    """Lines of ``eligible_with_days`` with approvals and attendance as they stood at the end of a day."""
+    full, part = attended_until(day)
+    return capped_attendance(lines.withColumns({"full_days_attended": full, "part_days_attended": part}))
 
 
 def risk_backtest_by_day(forecast: Forecast) -> DataFrame:
     """Risk categories as they would have stood at the end of each day of the month.
 
     For day d only visits checked out in the billing month on or before d count, and
-    the as-of date is d, so M is the month's length and L = M - d.
+    the as-of date is d, so M is the month's length and L = M - d. A line keeps its days
+    in an array, and a family sums its lines' arrays, so no line is repeated per day.
     """
+    longest = 31
+    until = F.transform(F.sequence(F.lit(1), "days_in_month"), lambda d: F.struct(d.alias("day"), *[
+        total.alias(kind) for kind, total in zip(("full", "part"), attended_until(d))
+    ]))
+    approved = (F.col("full_days_approved"), F.col("part_days_approved"))
+    capped = F.transform("until", lambda x: F.struct(
+        x["day"].alias("day"), *[c.alias(name) for name, c in capped_days(*approved, x["full"], x["part"]).items()]
+    ))
     # Feeds both the family sums and the join back to each line, so it is built once.
-    capped = forecast._cut(capped_as_of(forecast))
-    fam = family_days(capped, extra_keys=("as_of_day",))
-    children = join_family(capped, fam, FAMILY_COLUMNS, ("as_of_day",)).withColumn(
-        "days_left", F.col("days_in_month") - F.col("as_of_day")
+    lines = forecast._cut(
+        eligible_with_days(forecast, attendance_by_day(forecast))
+        .select(*FAMILY_KEY, "school_age", *approved, "days_in_month", until.alias("until"))
+        .select(*FAMILY_KEY, "days_in_month", sum(approved).alias("approved"), capped.alias("capped"))
     )
+
+    def attended_on(i: int) -> Column:
+        day = F.get("capped", F.lit(i))
+        return F.sum(day["capped_full_attended"] + day["capped_part_attended"]).cast(FAMILY_DAYS)
+
+    families = lines.where("case_number IS NOT NULL").groupBy(*FAMILY_KEY).agg(
+        F.count(F.lit(1)).alias("n_children"),
+        F.sum("approved").cast(FAMILY_DAYS).alias("family_total_days_approved"),
+        F.array(*[attended_on(i) for i in range(longest)]).alias("family_attended"),
+    )
+    children = join_family(lines, families, ["n_children", "family_total_days_approved", "family_attended"])
+
+    def category(day: Column) -> Column:
+        attended = F.get("family_attended", day["day"] - 1)
+        rate = F.try_divide(attended.cast("double"), F.col("family_total_days_approved").cast("double"))
+        known = {
+            "family_total_days_attended": attended,
+            "attendance_rate": rate,
+            "days_left": F.col("days_in_month") - day["day"],
+            **{c: day[c] for c in CAPPED_COLUMNS},
+        }
+        return risk_category(forecast.policy, value=lambda name: known.get(name, F.col(name)))
+
+    by_day = F.transform("capped", lambda x: F.struct(x["day"].alias("as_of_day"), category(x).alias("attendance_category")))
     return (
-        children.withColumn("attendance_category", risk_category(forecast.policy))
+        children.select(*SCOPE, F.inline(by_day))
         .groupBy(*SCOPE, F.col("as_of_day").cast("int").alias("as_of_day"), "attendance_category")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
