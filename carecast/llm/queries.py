@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from carecast.config import shared_dir
 from carecast.llm.common import in_fold, read
 from carecast.llm.decontamination import find_items
+from carecast.llm.infilling import fill_in_middle, original_text
 from carecast.llm.language_model import fit_language_model, score_texts
 from carecast.llm.licences import find_licences
 from carecast.llm.main_text import extract_main_text
 from carecast.llm.mixing import fit_domains, mix_to_targets
+from carecast.llm.near_vectors import near_duplicate_vectors
 from carecast.llm.quality import fit_quality, score_quality
+from carecast.llm.resampling import resampling_ranks
 from carecast.llm.simhash import near_duplicates
 from carecast.llm.topk import integer_vectors, search
 from carecast.llm.toxicity import fit_toxicity, score_toxicity
@@ -97,3 +100,21 @@ def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, licences, licence_sentences): every document with a known licence sentence."""
     found = find_licences(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.where(F.size("licence_sentences") > 0).select("doc_id", "licences", "licence_sentences")
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the output and of the text rebuilt from it."""
+    changed = fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    digests = {"output_sha256": F.col("output"), "restored_sha256": original_text(F.col("output"), F.col("form"))}
+    shown = [F.sha2(text.cast("binary"), 256).alias(name) for name, text in digests.items()]
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *shown)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return near_duplicate_vectors(read(spark, tables_dir, "embeddings"), similarity=0.93)
+
+
+def benchmark_like_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words are spread as in the benchmark."""
+    return resampling_ranks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), percent=10, least_words=20)
