@@ -135,14 +135,17 @@ def money_text(amount: Column) -> Column:
 REPORT_ORDER = ("case_number", "name")
 
 
-def report_sorted_by(forecast: DataFrame, column: str | None = None, descending: bool = False) -> DataFrame:
-    """The forecast in report order within each scope: by ``column`` (nulls last), or by
-    case number then name by default. The sort is a distributed range sort; ties fall
-    back to the remaining columns so the order is total."""
+def report_order(forecast: DataFrame, column: str | None = None, descending: bool = False) -> list[Column]:
+    """Sort keys of a report within its scope: ``column`` (nulls last), or case number then
+    name by default. Ties fall back to the remaining columns, so the order is total."""
     keys = [column] if column else list(REPORT_ORDER)
     order = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_last() for k in keys]
-    rest = [F.col(c).asc_nulls_last() for c in forecast.columns if c not in keys and c not in SCOPE]
-    return forecast.orderBy(*[F.col(k) for k in SCOPE], *order, *rest)
+    return order + [F.col(c).asc_nulls_last() for c in forecast.columns if c not in keys and c not in SCOPE]
+
+
+def report_sorted_by(forecast: DataFrame, column: str | None = None, descending: bool = False) -> DataFrame:
+    """The forecast in report order within each scope, by a distributed range sort."""
+    return forecast.orderBy(*[F.col(k) for k in SCOPE], *report_order(forecast, column, descending))
 
 
 def child_report(
