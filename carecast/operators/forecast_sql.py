@@ -743,6 +743,89 @@ FROM judged j LEFT JOIN forecast f USING (provider_id, billing_month)
 GROUP BY j.provider_id, j.billing_month, j.reasons"""
 )
 
+FAMILY_OUTREACH_LIST_SQL = _with(
+    f""", fams AS (
+  SELECT f.*, CAST(fa AS DOUBLE) AS dfa, CAST(fd AS DOUBLE) AS dfd, CAST(0.495 AS DOUBLE) AS t, n_children * x.days_left AS possible
+  FROM fam2 f JOIN ctx2 x USING (provider_id, billing_month) WHERE NOT x.is_data_insufficient AND fa > 0
+),
+revenue AS (
+  SELECT provider_id, billing_month, case_number,
+         CAST(COALESCE(sum(potential_revenue), 0) - COALESCE(sum(min_revenue), 0) AS {_OUT}) AS revenue_at_stake
+  FROM forecast GROUP BY ALL
+),
+names AS (
+  SELECT provider_id, billing_month, case_number, COALESCE(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS child_names
+  FROM capped GROUP BY ALL
+)
+SELECT provider_id, billing_month, case_number, child_names, rate AS attendance_rate,
+       list_filter(range(0, CAST(possible AS BIGINT) + 2), lambda d: (dfd + d) / dfa >= t)[1] AS days_needed,
+       possible AS days_possible, revenue_at_stake
+FROM fams JOIN revenue USING (provider_id, billing_month, case_number) JOIN names USING (provider_id, billing_month, case_number)
+WHERE rate < t AND t * dfa - dfd <= CAST(possible AS DOUBLE)"""
+)
+
+# Attendance is summed again for the first half of each month; the rest repeats the risk rule.
+WARNING_OUTCOMES_SQL = _with(
+    f""", half AS (
+  SELECT provider_id, billing_month, child_id, sum(full_units) AS hf, sum(part_units) AS hp FROM units3
+  WHERE strftime(check_out_date, '%Y-%m') = billing_month
+    AND day(check_out_date) <= ceil(day(last_day(check_out_date)) / 2.0)
+  GROUP BY ALL
+),
+seen AS (
+  SELECT a.*, COALESCE(hf, 0) AS hf, COALESCE(hp, 0) AS hp, CAST(day(last_day(CAST(billing_month || '-01' AS DATE))) AS INTEGER) AS m
+  FROM auth2 a LEFT JOIN half USING (provider_id, billing_month, child_id)
+  WHERE eligibility = 'Eligible' AND billing_month < (SELECT max(billing_month) FROM file_uploads)
+),
+adjusted AS (
+  SELECT *, CASE WHEN school_age = 'Yes' AND hf > full_days_approved THEN hf - full_days_approved ELSE 0 END AS moved FROM seen
+),
+capped_half AS (
+  SELECT *, full_days_approved + moved AS af, part_days_approved - moved AS ap, m - CAST(ceil(m / 2.0) AS INTEGER) AS l,
+         least(hf, full_days_approved + moved) AS df, least(hp, part_days_approved - moved) AS dp FROM adjusted
+),
+half_fam AS (
+  SELECT provider_id, billing_month, case_number, count(*) AS n, CAST(sum(af + ap) AS DOUBLE) AS fa, CAST(sum(df + dp) AS DOUBLE) AS fd
+  FROM capped_half WHERE case_number IS NOT NULL GROUP BY ALL
+),
+warned AS (
+  SELECT c.billing_month, f.rate AS final_rate, CASE
+    WHEN h.fd / NULLIF(h.fa, 0) >= CAST(0.495 AS DOUBLE)
+         AND ((af > 0 AND df > 0 AND (ap = 0 OR (ap > 0 AND dp > 0))) OR (af = 0 AND ap > 0 AND dp > 0)) THEN 'Sure bet'
+    WHEN CAST(0.495 AS DOUBLE) * h.fa - h.fd > CAST(h.n * l AS DOUBLE) THEN 'Not met'
+    WHEN h.fd / NULLIF((m - l) / m * h.fa, 0) < CAST(0.495 AS DOUBLE) THEN 'At risk'
+    ELSE 'On track' END AS attendance_category
+  FROM capped_half c JOIN half_fam h USING (provider_id, billing_month, case_number)
+  JOIN fam2 f USING (provider_id, billing_month, case_number) WHERE f.rate IS NOT NULL
+)
+SELECT billing_month, attendance_category, count(*) AS rows, count(*) FILTER (WHERE final_rate >= CAST(0.495 AS DOUBLE)) AS met_rows,
+       count(*) FILTER (WHERE final_rate >= CAST(0.495 AS DOUBLE)) / count(*) AS met_share
+FROM warned GROUP BY ALL"""
+)
+
+_TERMS = (
+    "eligibility, school_age, full_days_approved, part_days_approved, family_copay, full_day_rate, "
+    "full_day_quality_add_on, part_day_rate, part_day_quality_add_on, copay_per_child"
+)
+
+# A run starts in a month whose previous calendar month lacks the same terms.
+AUTHORIZATION_HISTORY_SQL = _with(
+    f""", monthly AS (
+  SELECT DISTINCT provider_id, case_number, child_id, {_TERMS}, billing_month, CAST(billing_month || '-01' AS DATE) AS month
+  FROM auth2 WHERE case_number IS NOT NULL AND child_id IS NOT NULL
+),
+marked AS (
+  SELECT *, COALESCE(lag(month) OVER terms <> month - INTERVAL 1 MONTH, true) AS starts
+  FROM monthly WINDOW terms AS (PARTITION BY provider_id, case_number, child_id, {_TERMS} ORDER BY month)
+),
+numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY provider_id, case_number, child_id, {_TERMS} ORDER BY month) AS run FROM marked
+)
+SELECT provider_id, case_number, child_id, {_TERMS}, min(billing_month) AS first_month, max(billing_month) AS last_month,
+       CAST(count(*) AS INTEGER) AS months
+FROM numbered GROUP BY provider_id, case_number, child_id, {_TERMS}, run"""
+)
+
 _COMPARED = (
     "copay_per_child", "eligibility", "family_copay", "full_day_quality_add_on", "full_day_rate",
     "full_days_approved", "part_day_quality_add_on", "part_day_rate", "part_days_approved", "school_age",

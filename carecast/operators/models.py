@@ -23,6 +23,7 @@ from carecast.functions.dates import month_start
 from carecast.operators.forecast import Forecast
 from carecast.operators.risk import CAPPED_COLUMNS, FAMILY_KEY
 from carecast.operators.whatif import LATER, attendance_by_day, capped_as_of, eligible_with_days
+from carecast.sources.uploads import newest_months
 
 THRESHOLD_MISS, MONTH_END = "threshold_miss_model", "month_end_attendance_forecast"
 
@@ -38,13 +39,6 @@ FEATURES = (
 )
 
 
-def newest_months(file_uploads: DataFrame) -> tuple[str | None, str | None]:
-    """The open month and the held-out month before it; None where there is none."""
-    rows = file_uploads.select("billing_month").distinct().orderBy(F.desc("billing_month")).limit(2).collect()
-    months = [r.billing_month for r in rows] + [None, None]
-    return months[0], months[1]
-
-
 def working_days(first: Column, last: Column) -> Column:
     return F.size(F.filter(F.sequence(first, last), lambda day: F.weekday(day) < 5))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carecast.config import DEFAULT_POLICY, FAMILY_DAYS, MONEY_OUT, SCOPE, SURE_BET, Policy
 from carecast.functions.dates import month_start
 from carecast.operators.attendance import NO_KEY
-from carecast.operators.forecast import Forecast
+from carecast.operators.forecast import FAMILY_COLUMNS, Forecast
 from carecast.operators.revenue import with_payable_days, with_scenario_revenue
 from carecast.operators.risk import (
     CAPPED_COLUMNS,
@@ -16,10 +16,11 @@ from carecast.operators.risk import (
     capped_attendance,
     capped_days,
     eligible,
+    family_days,
     join_family,
     risk_category,
 )
-from carecast.sources.uploads import uploads_as_of
+from carecast.sources.uploads import newest_months, uploads_as_of
 
 # Thresholds compared by the sensitivity report, as shares of approved days.
 SENSITIVITY_THRESHOLDS = (0.40, 0.45, 0.495, 0.50, 0.55, 0.60)
@@ -153,6 +154,33 @@ def risk_backtest_by_day(forecast: Forecast) -> DataFrame:
     )
 
 
+def warning_outcomes(forecast: Forecast) -> DataFrame:
+    """How often children of each mid-month category ended in a family that met the threshold.
+
+    Categories are those of the first day with warnings, outcomes those of the whole month.
+    The newest billing month is still open and is left out, as are lines whose family has no
+    rate.
+    """
+    open_month, _ = newest_months(forecast.inputs.file_uploads)
+    lines = eligible_with_days(forecast, attendance_by_day(forecast)).where(F.col("billing_month") != F.lit(open_month))
+    attended = F.col("capped_full_attended") + F.col("capped_part_attended")
+    whole = capped_as_of(lines, F.lit(LATER)).withColumn("attended_in_all", attended).drop(*CAPPED_COLUMNS)
+    middle = F.ceil(F.col("days_in_month") / 2).cast("int")
+    # Feeds the sums of each family and the join back to its lines, so it is built once.
+    children = forecast._cut(capped_as_of(whole, middle).withColumn("days_left", F.col("days_in_month") - middle))
+    families = family_days(children)
+    in_all = children.where("case_number IS NOT NULL").groupBy(*FAMILY_KEY).agg(F.sum("attended_in_all").alias("attended_in_all"))
+    rate = F.try_divide(F.col("attended_in_all").cast("double"), F.col("family_total_days_approved").cast("double"))
+    families = families.join(in_all, list(FAMILY_KEY)).withColumn("final_rate", rate)
+    judged = join_family(children, families, [*FAMILY_COLUMNS, "final_rate"]).where("final_rate IS NOT NULL")
+    met = F.count_if(F.col("final_rate") >= forecast.policy.threshold)
+    return (
+        judged.groupBy("billing_month", risk_category(forecast.policy).alias("attendance_category"))
+        .agg(F.count(F.lit(1)).alias("rows"), met.alias("met_rows"))
+        .withColumn("met_share", F.col("met_rows") / F.col("rows"))
+    )
+
+
 def category_counts_by_scope(forecast_rows: DataFrame) -> DataFrame:
     return forecast_rows.groupBy(*SCOPE, "attendance_category").agg(F.count(F.lit(1)).alias("n"))
 

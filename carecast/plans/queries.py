@@ -443,6 +443,26 @@ def risk_backtest_by_day_query(spark: SparkSession, tables_dir: str) -> DataFram
     return risk_backtest_by_day(forecast_for(spark, tables_dir))
 
 
+def warning_outcomes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.whatif import warning_outcomes
+
+    return warning_outcomes(forecast_for(spark, tables_dir))
+
+
+def family_outreach_list_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.families import family_outreach_list
+
+    return family_outreach_list(forecast_for(spark, tables_dir))
+
+
+def authorization_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads uploads and authorizations only; there need be no attendance table."""
+    from carecast.operators.families import authorization_history
+
+    uploads, lines = (read_table(spark, tables_dir, t) for t in ("file_uploads", "authorizations"))
+    return authorization_history(clean_authorizations(scan_authorizations(lines, uploads)))
+
+
 def forecast_as_of_diff_query(
     spark: SparkSession, tables_dir: str, t1: str = "2025-07-01 00:00:00+00:00", t2: str = "2100-01-01 00:00:00+00:00"
 ) -> DataFrame:

@@ -31,6 +31,13 @@ def current_uploads(file_uploads: DataFrame) -> DataFrame:
     )
 
 
+def newest_months(file_uploads: DataFrame) -> tuple[str | None, str | None]:
+    """The newest billing month, which is still open, and the one before; None where there is none."""
+    rows = file_uploads.select("billing_month").distinct().orderBy(F.desc("billing_month")).limit(2).collect()
+    months = [r.billing_month for r in rows] + [None, None]
+    return months[0], months[1]
+
+
 def uploads_as_of(file_uploads: DataFrame, as_of) -> DataFrame:
     """The uploads known at an instant: those with ``uploaded_at <= as_of``."""
     return file_uploads.where(F.col("uploaded_at") <= F.lit(as_of).cast("timestamp"))
