@@ -2,7 +2,9 @@
 
 An item of n letters may differ from a passage by up to ``error_rate`` * n edits. Cut into
 one piece more than that budget, at least one piece must stand in the passage unchanged.
-All pieces are searched at once with an Aho-Corasick automaton; around each hit, the whole
+Short items have so small a budget that one replaced word can exceed it. They are also
+searched by their two halves, of which a single word leaves one unchanged, and may then
+differ by as many edits as their longest word has letters. All pieces are searched at once with an Aho-Corasick automaton; around each hit, the whole
 item is compared with the text by Myers' bit-parallel edit distance.
 """
 
@@ -17,6 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carecast.llm.common import cut
+
+
+SHORTEST = 60  # letters from which one word of an item may be replaced
+
 
 def normalised(text: str | None) -> str:
     """Lower case with white space runs as one space, so that layout does not count as edits."""
@@ -25,16 +32,27 @@ def normalised(text: str | None) -> str:
 
 @dataclass(frozen=True)
 class Item:
+    """An item, the edits it may have, and where it is cut into pieces."""
+
     item_id: int | None
     text: str
     budget: int
+    cuts: tuple[int, ...]
 
+    def pieces(self) -> list[tuple[int, str]]:
+        """(offset, piece) of each part between cuts."""
+        return [(a, self.text[a:b]) for a, b in zip((0, *self.cuts), (*self.cuts, len(self.text)))]
 
-def pieces(item: Item) -> list[tuple[int, str]]:
-    """(offset, piece): the item cut into budget + 1 pieces of nearly equal length."""
-    n = item.budget + 1
-    ends = [len(item.text) * i // n for i in range(n + 1)]
-    return [(a, item.text[a:b]) for a, b in zip(ends, ends[1:])]
+
+def ways_to_find(item_id: int | None, text: str, error_rate: float) -> list[Item]:
+    """The item in budget + 1 pieces of nearly equal length, and in halves if a word may exceed that budget."""
+    budget = int(len(text) * error_rate)
+    ways = [Item(item_id, text, budget, tuple(len(text) * i // (budget + 1) for i in range(1, budget + 1)))]
+    longest = max(map(len, text.split()))
+    middle = text.find(" ", len(text) // 2)
+    if budget < longest and 0 < middle and len(text) >= SHORTEST:
+        ways.append(Item(item_id, text, longest, (middle,)))
+    return ways
 
 
 def within(pattern: str, text: str, budget: int) -> bool:
@@ -69,10 +87,10 @@ class Matcher:
 
     def __init__(self, items: list[tuple[int | None, str | None]], error_rate: float):
         texts = [(i, normalised(t)) for i, t in items]
-        self.items = [Item(i, t, int(len(t) * error_rate)) for i, t in texts if t]
+        self.items = [way for i, t in texts if t for way in ways_to_find(i, t, error_rate)]
         found: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, item in enumerate(self.items):
-            for offset, piece in pieces(item):
+            for offset, piece in item.pieces():
                 found[piece].append((n, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
@@ -109,15 +127,8 @@ class Matcher:
         return False
 
 
-def item_column(benchmark: DataFrame, error_rate: float = 0.05, most_items: int = 1_000_000):
-    """Ids of the benchmark items in each whole text of a column; null and empty texts hold none.
-
-    ``benchmark`` (item_id, text) is the stated set of queries and is sent to every task;
-    a set of more than ``most_items`` is refused, as it should be run in parts.
-    """
-    items = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").distinct().limit(most_items + 1).collect()]
-    if len(items) > most_items:
-        raise ValueError(f"more than {most_items} benchmark items; search for them in parts")
+def item_column(items: list[tuple[int | None, str | None]], error_rate: float):
+    """Ids of those of ``items`` (item_id, text) that each whole text of a column holds."""
 
     @F.arrow_udf("array<long>")
     def held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -128,14 +139,30 @@ def item_column(benchmark: DataFrame, error_rate: float = 0.05, most_items: int
     return held
 
 
-def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
-    """``documents`` with item_ids, the benchmark items each text holds (often none).
+def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, at_once: int = 200_000) -> DataFrame:
+    """``documents`` with item_ids, the benchmark items each whole text holds (often none), nulls first.
 
-    An input column of that name is replaced.
+    ``benchmark`` (item_id, text) is the stated set of queries. Every task holds up to
+    ``at_once`` of its items; a larger set is searched in parts, one pass over the documents
+    for each. Null and blank items match nothing, null and empty texts hold none, and repeated
+    items count once. An input column named item_ids is replaced.
     """
-    return documents.withColumn("item_ids", item_column(benchmark, error_rate)(F.col("text")))
+    items = benchmark.select("item_id", "text").distinct()
+    parts = max(1, -(-items.count() // at_once))
+    if parts > 1:
+        items = cut(items)
+    found = documents.withColumn("item_ids", F.array().cast("array<long>"))
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        held = item_column([(r.item_id, r.text) for r in own.collect()], error_rate)(F.col("text"))
+        together = held if parts == 1 else F.sort_array(F.array_union("item_ids", held))
+        found = found.withColumn("item_ids", together)
+        if parts > 1:  # each part's items leave the tasks before the next part's arrive
+            found = cut(found)
+    return found
 
 
 def without_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """``documents`` that hold no benchmark item, with their own columns."""
-    return documents.where(F.size(item_column(benchmark, error_rate)(F.col("text"))) == 0)
+    marked = find_items(documents.select(F.struct("*").alias("row"), "text"), benchmark, error_rate)
+    return marked.where(F.size("item_ids") == 0).select("row.*")

@@ -16,6 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How a text says that it is under a licence, up to the licence's name.
+UNDER = r"(licensed|released|distributed|available|published|provided) under (the )?(terms (and conditions )?of )?(the |a )?"
+VERSION = r"( version)? ?v?(?P<v>\d(\.\d)?)"
+
 # Known licence sentences, as patterns over normalised text. A group named v is the version.
 SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -38,6 +42,14 @@ SENTENCES = {
     "gpl-named": r"(licensed|released|distributed|available) under (the )?(terms of )?(the )?gnu general public license( version)? ?v?(?P<v>\d)?",
     "mit-named": r"(licensed|released|distributed|available) under (the )?(terms of )?(the )?mit license",
     "bsd-named": r"(licensed|released|distributed|available) under (the )?(terms of )?(the |a )?(?P<v>[23]) clause bsd license",
+    "bsd-clauses": UNDER + r"bsd (?P<v>[23]) clause",
+    "apache-version": UNDER + r"apache" + VERSION,
+    "agpl-short": UNDER + r"(gnu )?agpl" + VERSION,
+    "lgpl-short": UNDER + r"(gnu )?lgpl" + VERSION,
+    "gpl-short": UNDER + r"(gnu )?gpl" + VERSION,
+    "epl-named": UNDER + r"eclipse public license" + VERSION,
+    "mpl-under": UNDER + r"mozilla public license" + VERSION,
+    "spdx": r"spdx license identifier (?P<v>[a-z0-9.]+( (\d(\.\d)?|by|nc|nd|sa|clause|only|or later)\b)*)",
     "mpl-named": r"subject to the terms of the mozilla public license v ?\.? ?(?P<v>\d\.\d)",
     "cc-named": r"(licensed|released|distributed|available) under (a |the )?(cc|creative commons) (?P<v>(by|zero|0)( (nc|nd|sa))*( \d\.\d)?)",
     "public-domain": r"(dedicated to|released into|placed in) the public domain",
@@ -64,11 +76,22 @@ RULES = [
     (("gpl-named",), "GPL-{}"),
     (("mit-named",), "MIT"),
     (("bsd-named",), "BSD-{}-Clause"),
+    (("bsd-clauses",), "BSD-{}-Clause"),
+    (("apache-version",), "Apache-{}"),
+    (("agpl-short",), "AGPL-{}"),
+    (("lgpl-short",), "LGPL-{}"),
+    (("gpl-short",), "GPL-{}"),
+    (("epl-named",), "EPL-{}"),
+    (("mpl-under",), "MPL-{}"),
+    (("spdx",), "{}"),
     (("mpl-named",), "MPL-{}"),
     (("cc-named",), "CC-{}"),
     (("public-domain",), "Public-Domain"),
 ]
 
+# Parts of licence names that are not written in capitals.
+SPELLED = {"apache": "Apache", "clause": "Clause", "only": "only", "or": "or", "later": "later"}
+
 PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 ORDERED = sorted(RULES, key=lambda rule: -len(rule[0]))
 # Every known sentence holds one of these, so other sentences need no pattern.
@@ -77,9 +100,10 @@ SIGNS = (
     r"public[\W_]+domain", r"creative[\W_]+commons", r"under[\W_]+(?:(?:a|the)[\W_]+)?cc[\W_]",
 )
 SIGNED = re.compile("|".join(SIGNS), re.IGNORECASE)
-# A version belongs to the licence named before it, as in "v. 2.0" and "; either version 2".
+# A version belongs to the licence named before it, as in "v. 2.0" and "; either version 2", and an
+# identifier to the words that announce it.
 SENTENCE_END = re.compile(
-    r"(?<=[.!?])(?<!\bv\.)\s++|(?<=[;:])\s++(?!\W{0,20}(?:either\W{1,20})?version\b)|\n\s*\n", re.IGNORECASE
+    r"(?<=[.!?])(?<!\bv\.)\s++|(?<=[;:])(?<!identifier:)\s++(?!\W{0,20}(?:either\W{1,20})?version\b)|\n\s*\n", re.IGNORECASE
 )
 
 
@@ -111,7 +135,8 @@ def licences(sentences: list[tuple[str, str]]) -> list[str]:
             if tuple(names[span]) == rule and not any(used[span]):
                 used[span] = [True] * len(rule)
                 version = next((v for _, v in sentences[span] if v), "")
-                found.append((i, licence.format(version.upper().replace(" ", "-")).removesuffix("-")))
+                named = "-".join(SPELLED.get(part, part.upper()) for part in version.split())
+                found.append((i, licence.format(named).removesuffix("-")))
     return list(dict.fromkeys(licence for _, licence in sorted(found)))
 
 

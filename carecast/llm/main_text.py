@@ -10,8 +10,9 @@ decided neighbour, and content wins a tie.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from html import unescape
 
 import pyarrow as pa
@@ -28,12 +29,14 @@ STOP_WORDS = frozenset(
 LEAST_DENSITY = 0.1  # share of stop words from which text of some length is running text
 LEAST_LENGTH = 70  # letters below which a block is too short to decide on its own
 MOST_LINKS = 0.5  # share of letters in links above which a block is a list of links
+LINK_LIST = 3  # links from which such a block is no part of an article either
 
 DROPPED = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|object|select|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<(script|style|title|textarea|noscript|template|svg|iframe|object|select|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^'">])*+)>""")
+LINK = re.compile(r"<a(?=[\s>])[^>]*>(.*?)</a\s*>", re.DOTALL | re.IGNORECASE)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Elements, and words in class, id or role names, that mark what surrounds an article.
 SURROUNDINGS = frozenset("nav header footer aside form dialog menu".split())
@@ -42,6 +45,8 @@ SURROUNDING_NAMES = frozenset(
     "footer header menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# Of these, words that also stand in names of article parts, as in "related-work" or "share-price".
+AMBIGUOUS_NAMES = frozenset("related share sharing social".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -58,16 +63,43 @@ class Block:
     content: bool | None = None
     parts: list[str] = field(default_factory=list)
     link_letters: int = 0
+    links: int = 0
     text: str = ""
 
 
-def surrounds(name: str, attributes: str) -> bool:
+def surrounds(name: str, attributes: str, inside: Callable[[], str] = str) -> bool:
+    """Whether an element surrounds an article, by its own name or those in its attributes.
+
+    ``inside`` gives what the element holds: an ambiguous word within a longer name does not
+    make running text a surrounding.
+    """
     if name in SURROUNDINGS:
         return True
     if name in ("html", "body") or "=" not in attributes:
         return False
     names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower()
-    return not SURROUNDING_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    listed = SURROUNDING_NAMES.intersection(re.split(r"[^a-z]+", names))
+    if not listed or listed - AMBIGUOUS_NAMES or not listed.isdisjoint(names.split()):
+        return bool(listed)
+    return not running_text(inside())
+
+
+def running_text(source: str) -> bool:
+    """Whether markup holds text that the first pass would take for running text."""
+    links = sum(len(TAG.sub("", link)) for link in LINK.findall(source))
+    text = " ".join(unescape(TAG.sub(" ", source)).split())
+    return decide(Block(False, text=text, link_letters=links)) is True
+
+
+def element(source: str, tags: list[re.Match], at: int) -> str:
+    """What the element that opens with the tag number ``at`` holds."""
+    name, depth = tags[at][2].lower(), 0
+    for tag in tags[at:]:
+        if tag[2].lower() == name:
+            depth += -1 if tag[1] else 1
+            if not depth:
+                return source[tags[at].end() : tag.start()]
+    return source[tags[at].end() :]
 
 
 def around_article(tags: list[re.Match]) -> set[int]:
@@ -121,12 +153,13 @@ def blocks_of(page: str) -> list[Block]:
                 skipped = ""
                 in_article += name in ARTICLE and not closing
                 current = Block(in_article > 0)
-        elif not closing and name not in VOID and i not in around and surrounds(name, attributes):
+        elif not closing and name not in VOID and i not in around and surrounds(name, attributes, partial(element, source, tags, i)):
             current = end(Block(in_article > 0, content=False))
             current = end(Block(in_article > 0))
             skipped, depth, in_link = name, 1, 0
         elif name == "a":
             in_link = 0 if closing else 1
+            current.links += in_link
         elif name == "br":
             current.parts.append(" ")
         elif name not in INLINE:
@@ -139,10 +172,13 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def decide(block: Block) -> bool | None:
-    """First pass: True for running text, False for surroundings, None if it can't be told."""
+    """First pass: True for running text, False for surroundings, None if it can't be told.
+
+    One or two links on a line of their own may belong to an article, a list of links does not.
+    """
     letters = len(block.text)
     if block.link_letters > MOST_LINKS * letters:
-        return None if block.article else False
+        return None if block.article and block.links < LINK_LIST else False
     words = block.text.lower().split()
     dense = sum(map(STOP_WORDS.__contains__, words)) >= LEAST_DENSITY * len(words)
     return True if letters >= LEAST_LENGTH and dense else None

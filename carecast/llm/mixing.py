@@ -38,20 +38,21 @@ class DomainModel:
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         z = x @ self.weights + self.bias
-        e = np.exp(z - z.max(axis=1, keepdims=True))
+        e = np.exp(z - z.max(axis=1, keepdims=True, initial=-np.inf))
         return e / e.sum(axis=1, keepdims=True)
 
 
 def fit_domains(labelled: DataFrame, most_rows: int = 4000, steps: int = 300) -> DomainModel:
     """Softmax regression on at most ``most_rows`` rows of ``labelled`` (text, domain).
 
-    Rows are taken in hash order of their text. Rows without a domain teach nothing.
+    Rows are taken in hash order of their text. Rows without a domain teach nothing; without
+    any labelled row the model has no domains.
     """
     known = labelled.where("domain is not null").select("text", "domain")
     rows = known.orderBy(F.xxhash64("text", "domain")).limit(most_rows).collect()
     domains = tuple(sorted({r.domain for r in rows}))
     if not domains:
-        raise ValueError("no labelled rows to learn domains from")
+        return DomainModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     x = np.array([word_shares(r.text)[0] for r in rows])
     y = np.eye(len(domains), dtype=np.float32)[[domains.index(r.domain) for r in rows]]
     model = DomainModel(domains, np.zeros((BUCKETS, len(domains)), np.float32), np.log(y.mean(0)))
@@ -91,8 +92,13 @@ def rate_after(steps: list[list[float]], parts: str = "parts"):
     return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - dot(step)))
 
 
-def fit_rates(cells: DataFrame, targets: np.ndarray, most_steps: int = 200, tolerance: float = 1e-3) -> list[list[float]]:
-    """Gradient steps that bring each domain's expected tokens to ``targets``.
+def fit_rates(
+    cells: DataFrame, targets: np.ndarray, most_steps: int = 200, tolerance: float = 1e-3
+) -> tuple[list[list[float]], float]:
+    """Gradient steps that bring each domain's expected tokens to ``targets``, and the error left.
+
+    The error is the largest distance of a domain from its target, as a share of the largest
+    target; it stays above ``tolerance`` where the targets cannot be met.
 
     ``cells`` (parts, tokens) has the tokens of all documents with equal probabilities. A
     step sums the domains' totals over all cells on the cluster; only those sums reach the
@@ -101,40 +107,44 @@ def fit_rates(cells: DataFrame, targets: np.ndarray, most_steps: int = 200, tole
     """
     share = [F.sum(F.col("parts")[k] / STEPS_OF_ONE * F.col("tokens") * F.col("rate")) for k in range(len(targets))]
     steps: list[list[float]] = []
-    present = None
-    while len(steps) < most_steps:
+    present, left = None, 0.0
+    while len(targets):
         totals = np.array(cells.withColumn("rate", rate_after(steps)).agg(*share).first(), dtype=object)
         totals = np.array([t or 0.0 for t in totals])
         present = totals if present is None else present
         error = np.where(present > 0, (totals - targets) / np.maximum(present, 1e-9), 0.0)
-        if np.abs(np.where(present > 0, totals - targets, 0)).max() <= tolerance * max(1.0, targets.max()):
+        left = float(np.abs(np.where(present > 0, totals - targets, 0)).max() / max(1.0, targets.max()))
+        if left <= tolerance or len(steps) == most_steps:
             break
         steps.append((error / STEPS_OF_ONE).tolist())
-    return steps
+    return steps, left
 
 
 def mix_to_targets(documents: DataFrame, model: DomainModel, weights: dict[str, float] | None = None) -> DataFrame:
-    """``documents`` with n_tokens, domain, rate and copies.
+    """``documents`` with n_tokens, domain, rate, copies and target_error.
 
     ``weights`` are the domains' target shares of all tokens, equal if not given; domains
     not named get none. rate is the fitted number of uses of a document and copies a whole
     number with that mean, drawn from a hash of doc_id and text. No row is dropped: one
     that is not to be used has copies 0. A null or empty text has no tokens and does not
-    change the totals. Input columns of these names are replaced.
+    change the totals. target_error, the same in every row, says how far the fitted rates
+    leave a domain from its target, as a share of the largest target. A model without domains
+    uses every document once. Input columns of these names are replaced.
     """
     wanted = np.array([(weights or dict.fromkeys(model.domains, 1.0)).get(d, 0.0) for d in model.domains])
     placed = cut(documents.withColumn("_placed", posterior_column(model)(F.col("text"))))
     cells = cut(placed.select("_placed.*").groupBy("parts").agg(F.sum("tokens").alias("tokens")))
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    steps = fit_rates(cells, total * wanted / max(wanted.sum(), 1e-9))
+    steps, left = fit_rates(cells, total * wanted / max(wanted.sum(), 1e-9))
     likeliest = F.array_position("_placed.parts", F.array_max("_placed.parts")).cast("int")
-    names = F.array(*[F.lit(d) for d in model.domains])
+    names = F.array(*[F.lit(d) for d in model.domains]).cast("array<string>")
     rated = placed.withColumn("_rate", rate_after(steps, "_placed.parts"))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
     outputs = F.struct(
         F.col("_placed.tokens").alias("n_tokens"),
-        F.element_at(names, likeliest).alias("domain"),
+        F.get(names, likeliest - 1).alias("domain"),
         F.col("_rate").alias("rate"),
         F.floor(F.col("_rate") + chance).cast("int").alias("copies"),
+        F.lit(left).alias("target_error"),
     )
-    return with_outputs(rated, outputs, ["n_tokens", "domain", "rate", "copies"]).drop("_placed", "_rate")
+    return with_outputs(rated, outputs, ["n_tokens", "domain", "rate", "copies", "target_error"]).drop("_placed", "_rate")

@@ -87,7 +87,7 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to use each document so that every language gives as many tokens."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     mixed = mix_to_targets(documents, fit_domains(labelled_languages(documents, read(spark, tables_dir, "labels"))))
-    return mixed.select("doc_id", "n_tokens", "domain", "rate", "copies")
+    return mixed.select("doc_id", "n_tokens", "domain", "rate", "copies", "target_error")
 
 
 def labelled_languages(documents: DataFrame, labels: DataFrame, most_rows: int = 4000) -> DataFrame:
