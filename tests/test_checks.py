@@ -94,19 +94,24 @@ def test_billing_month_cells(spark):
 
 
 def test_copay_conflicts_strict_message(spark):
+    # Made-up families: (provider, case number as typed, co-pays, whether they conflict).
+    families = [
+        (1, "maple-3", ["12.50", "12.5", " 12.50 "], False),  # one amount, typed three ways
+        (1, "birch-8", ["0", "31.25", None], True),
+        (2, "birch-8", ["0", "0"], False),  # another provider's family of that number
+        (2, "cedar-1", ["18", "19", "18"], True),
+        (2, "cedar-1 ", ["20"], False),  # case numbers are compared as typed
+        (2, None, ["1", "2"], False),
+    ]
     auths = [
-        auth_line(1, 1, first_name="A", last_name="X", case_number="01", family_copay="4"),
-        auth_line(1, 1, first_name="B", last_name="X", case_number="01", family_copay="5"),
-        auth_line(1, 1, first_name="C", last_name="Y", case_number="02", family_copay="5"),
-        auth_line(1, 1, first_name="D", last_name="Z", case_number="03", family_copay="6"),
-        auth_line(1, 1, first_name="E", last_name="Z", case_number="03", family_copay="$7.00"),  # unparseable: ignored
-        auth_line(1, 1, first_name="F", last_name="W", case_number="04", family_copay="7"),
-        auth_line(1, 1, first_name="G", last_name="W", case_number="04", family_copay="8"),
+        auth_line(p, p, first_name="Kim", last_name="Oak", case_number=case, family_copay=copay)
+        for p, case, copays, _ in families
+        for copay in copays
     ]
-    inp = inputs(spark, [upload(1, 1, "authorizations", "2025-04")], auths, [])
+    inp = inputs(spark, [upload(p, p, "authorizations", "2025-04") for p in (1, 2)], auths, [])
     conflicts = quality.copay_conflicts(inp.authorizations, inp.file_uploads)
-    assert sorted(r.case_number for r in conflicts.collect()) == ["01", "04"]
-    with pytest.raises(quality.ValidationError, match="01, 04"):
+    assert {(r.provider_id, r.case_number) for r in conflicts.collect()} == {(p, case) for p, case, _, bad in families if bad}
+    with pytest.raises(quality.ValidationError, match="1 2025-04: birch-8; 2 2025-04: cedar-1$"):
         quality.raise_on_copay_conflicts(conflicts)
 
 
