@@ -533,10 +533,16 @@ def resend_pairs(file_uploads: DataFrame, kind: str = "authorizations") -> DataF
     )
 
 
+def resent_uploads(file_uploads: DataFrame) -> DataFrame:
+    """Ids of the authorization uploads that replaced another or were replaced."""
+    pairs = resend_pairs(file_uploads)
+    return pairs.select(F.explode(F.array("upload_id", "replaced_upload_id")).alias("upload_id")).distinct()
+
+
 def resend_changes(clean_all_auth: DataFrame, file_uploads: DataFrame) -> DataFrame:
     """Children added, removed or changed by a re-sent authorization file.
 
-    ``clean_all_auth`` holds typed, trimmed lines of every upload (current or not).
+    ``clean_all_auth`` holds typed, trimmed lines of at least the ``resent_uploads``.
     Each side is reduced to one row per (upload, case number, child key) holding the
     sorted distinct values of every compared column, then the two uploads are compared
     with one null-safe full outer join per pair of uploads.

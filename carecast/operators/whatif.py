@@ -20,7 +20,7 @@ from carecast.operators.risk import (
     join_family,
     risk_category,
 )
-from carecast.sources.uploads import newest_months, uploads_as_of
+from carecast.sources.uploads import current_uploads, newest_months, uploads_as_of
 
 # Thresholds compared by the sensitivity report, as shares of approved days.
 SENSITIVITY_THRESHOLDS = (0.40, 0.45, 0.495, 0.50, 0.55, 0.60)
@@ -185,24 +185,31 @@ def category_counts_by_scope(forecast_rows: DataFrame) -> DataFrame:
     return forecast_rows.groupBy(*SCOPE, "attendance_category").agg(F.count(F.lit(1)).alias("n"))
 
 
+def changed_scopes(file_uploads: DataFrame, t1, t2) -> DataFrame:
+    """Scopes whose current files differ between two instants; no other forecast can differ."""
+    then, now = (current_uploads(uploads_as_of(file_uploads, t)).select(*SCOPE, "upload_id") for t in (t1, t2))
+    seen = then.unionByName(now).groupBy(*SCOPE, "upload_id").agg(F.count(F.lit(1)).alias("times"))
+    return seen.where("times = 1").select(*SCOPE).distinct()
+
+
 def forecast_as_of_diff(inputs, t1, t2, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Category counts per scope as the forecast stood at two instants, side by side.
 
     A forecast as of t sees only uploads that had arrived by t, and picks the current
-    file per key among those.
+    file per key among those. Only scopes whose current files differ are forecast twice.
     """
-    def counts_at(t, name: str) -> DataFrame:
-        f = Forecast(inputs.with_uploads(uploads_as_of(inputs.file_uploads, t)), policy)
-        return category_counts_by_scope(f.child_forecast).withColumnRenamed("n", name)
-
-    a, b = counts_at(t1, "n_t1"), counts_at(t2, "n_t2")
-    return (
-        a.join(b, [*SCOPE, "attendance_category"], "full_outer")
-        .select(
-            *SCOPE,
-            "attendance_category",
-            F.coalesce("n_t1", F.lit(0).cast("bigint")).alias("n_t1"),
-            F.coalesce("n_t2", F.lit(0).cast("bigint")).alias("n_t2"),
-        )
-        .where((F.col("n_t1") > 0) | (F.col("n_t2") > 0))
+    changed = changed_scopes(inputs.file_uploads, t1, t2)
+
+    def counts_at(t, only: DataFrame | None = None) -> DataFrame:
+        uploads = uploads_as_of(inputs.file_uploads, t)
+        uploads = uploads if only is None else uploads.join(only, list(SCOPE), "left_semi")
+        return category_counts_by_scope(Forecast(inputs.with_uploads(uploads), policy).child_forecast)
+
+    none = F.lit(0).cast("bigint")
+    later = counts_at(t2).join(changed.withColumn("changed", F.lit(True)), list(SCOPE), "left")
+    sides = later.select(
+        *SCOPE, "attendance_category", F.when(F.col("changed"), none).otherwise(F.col("n")).alias("n_t1"), F.col("n").alias("n_t2")
+    ).unionByName(
+        counts_at(t1, changed).select(*SCOPE, "attendance_category", F.col("n").alias("n_t1"), none.alias("n_t2"))
     )
+    return sides.groupBy(*SCOPE, "attendance_category").agg(F.sum("n_t1").alias("n_t1"), F.sum("n_t2").alias("n_t2"))

@@ -304,11 +304,13 @@ def peak_occupancy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resend_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from carecast.operators.cleaning import clean_authorizations
-    from carecast.operators.quality import resend_changes
+    from carecast.operators.quality import resend_changes, resent_uploads
     from carecast.sources.scans import type_authorizations
 
     inputs = Inputs.load(spark, tables_dir)
-    months = inputs.file_uploads.select("upload_id", "billing_month")
+    # Files that were sent once have nothing to compare, so their lines are left out before any is typed.
+    resent = inputs.file_uploads.join(resent_uploads(inputs.file_uploads), "upload_id", "left_semi")
+    months = resent.select("upload_id", "billing_month")
     lines = inputs.authorizations.withColumnRenamed("billing_month", "line_billing_month").join(months, "upload_id")
     return resend_changes(clean_authorizations(type_authorizations(lines)), inputs.file_uploads)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carecast.operators import quality
 from carecast.operators.estimates import approx_distinct_children, approx_visit_length_quantiles, sampled_visit_audit
 from carecast.operators.forecast import Forecast
-from carecast.operators.whatif import forecast_as_of_diff, threshold_sensitivity
+from carecast.operators.whatif import changed_scopes, forecast_as_of_diff, threshold_sensitivity
 from carecast.plans import queries as q
 from carecast.sources.headers import header_mapping
 from carecast.sources.tables import Inputs
@@ -174,6 +174,43 @@ def test_as_of_diff_late_time_equals_forecast(spark, sf001):
     assert got == {(r.provider_id, r.billing_month, r.attendance_category): r["count"] for r in counts.collect()}
 
 
+def test_as_of_diff_equals_two_whole_forecasts(spark, sf001):
+    inp = Inputs.load(spark, sf001)
+    times = [r.uploaded_at for r in inp.file_uploads.select("uploaded_at").distinct().orderBy("uploaded_at").collect()]
+    t1, t2 = times[len(times) // 2], times[3 * len(times) // 4]
+    expected = {}
+    for i, t in enumerate((t1, t2)):
+        rows = Forecast(inp.with_uploads(inp.file_uploads.where(F.col("uploaded_at") <= F.lit(t)))).child_forecast
+        for r in rows.groupBy("provider_id", "billing_month", "attendance_category").count().collect():
+            expected.setdefault(tuple(r)[:3], [0, 0])[i] = r["count"]
+    assert {tuple(r)[:3]: [r.n_t1, r.n_t2] for r in forecast_as_of_diff(inp, t1, t2).collect()} == expected
+    scopes = {k[:2] for k in expected}
+    changed = {tuple(r) for r in changed_scopes(inp.file_uploads, t1, t2).collect()}
+    assert {k[:2] for k, (a, b) in expected.items() if a != b} <= changed and scopes - changed
+
+
+def test_changes_of_a_resent_file(spark, scratch_dir):
+    """Two sends of provider 1's file are compared; provider 2 sent its file once."""
+    uploads = [upload(1, 1, "authorizations", "2025-04"), upload(2, 1, "authorizations", "2025-04"), upload(3, 2, "authorizations", "2025-04")]
+    lines = [
+        auth_line(1, 1, first_name="Ada", last_name="Low", case_number="7", full_days_approved=10, family_copay=5),
+        auth_line(1, 1, first_name="Bo", last_name="Low", case_number="7", full_days_approved=10),
+        auth_line(1, 1, first_name="Di", last_name="Low", case_number="7", full_days_approved=10),
+        auth_line(2, 1, first_name="Ada", last_name="Low", case_number="7", full_days_approved=12, family_copay=6),
+        auth_line(2, 1, first_name="Cy", last_name="Low", case_number=None, full_days_approved=10),
+        auth_line(2, 1, first_name=" Di ", last_name="Low", case_number="7", full_days_approved="10.0"),
+        auth_line(3, 2, first_name="Ed", last_name="Low", case_number="8"),
+    ]
+    tables = inputs(spark, uploads, lines, [])
+    for name in ("file_uploads", "authorizations", "attendance"):
+        getattr(tables, name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    rows = q.resend_changes_query(spark, scratch_dir).collect()
+    assert {(r.upload_id, r.replaced_upload_id, r.provider_id, r.case_number, r.change, *r.changed_fields) for r in rows} == {
+        (2, 1, 1, "7", "changed", "family_copay", "full_days_approved"), (2, 1, 1, "7", "removed"), (2, 1, 1, None, "added"),
+    }
+    assert len(rows) == 3
+
+
 def test_forecast_plan_stays_in_the_jvm(spark, sf001):
     plan = q.child_forecast_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
