@@ -35,7 +35,6 @@ KNOWN = 200_000  # frequent words whose counts every task holds; counts of other
 FLUSH = 500_000  # distinct words that a task holds before it passes them on
 CHUNK = 2048  # positions that are scored at once
 ROUNDS = 3  # times that vectors are averaged; each round trains on its own part of the texts
-SHARE = 8  # one position in so many is trained on
 HELD = 1_000_000  # positions that a task trains on at once, and about the tokens that it reads in a round
 LEAST_STEPS = 400  # training steps of all tasks in a round, however small the corpus is
 
@@ -249,16 +248,19 @@ def train_round(texts: DataFrame, lexicon: Broadcast, vectors: Vectors, tasks: i
 
         def learn() -> int:
             a, b, w = (np.concatenate(x) for x in zip(*held))
-            for _ in range(max(1 if seen else LEAST_STEPS // tasks, len(w) // batch)):
-                at = trainer.rng.integers(0, len(w), batch)
-                trainer.step(a[at], b[at], w[at])
+            steps, least = 0, 1 if seen else max(1, LEAST_STEPS // tasks)
+            while steps < least:  # whole passes, so that every position counts alike
+                order = trainer.rng.permutation(len(w))
+                for i in range(0, len(w), batch):
+                    at = order[i : i + batch]
+                    trainer.step(a[at], b[at], w[at])
+                    steps += 1
             return len(w)
 
         for record in batches:
             for texts in slices(record, "text"):
                 _, s, starts = known.encode(texts)
-                # The first positions are all taken, so that a small corpus is used whole.
-                inside = trainer.rng.random(len(s) - 2) * (SHARE if size + seen > HELD // 10 else 1) < 1
+                inside = np.ones(len(s) - 2, bool)
                 inside[np.concatenate([starts[1:] - 4, starts[1:] - 3])] = False  # the ends put before a text
                 held.append([s[i : len(s) - 2 + i][inside] for i in range(3)])
                 size += int(inside.sum())
