@@ -13,6 +13,9 @@ CLOCK_TEXT = "^(0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]$"
 US_DATE = "M/d/yyyy"
 US_DATE_TEXT = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_DATE = "yyyy-MM-dd"
+# The usual ways to write them, read by cutting the text, which is faster than by pattern.
+PLAIN_CLOCK = r"\A(0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]\z"
+PLAIN_DATE = r"\A[0-9]{2}/[0-9]{2}/[1-9][0-9]{3}\z"
 MINUTES_PER_DAY = 1440
 
 
@@ -22,15 +25,46 @@ def parse_clock(time: Column | str, date: Column | str) -> Column:
     The guard keeps junk such as 'TBD' or '25:10 PM' away from the strict zone-less
     parser, so the result is wall-clock time in any session time zone.
     """
-    text = F.concat(_col(time), F.lit(" "), _col(date))
+    time, date = _col(time), _col(date)
+    text = F.concat(time, F.lit(" "), date)
     pattern = F.lit(CLOCK_PATTERN)
-    return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+    by_pattern = F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+    cut = F.timestamp_add("MINUTE", _minute_of_day(time), _cut_date(date).cast("timestamp_ntz"))
+    return F.when(time.rlike(PLAIN_CLOCK) & date.rlike(PLAIN_DATE), cut).otherwise(by_pattern)
 
 
 def parse_date(col: Column | str) -> Column:
     """Date written M/d/yyyy (zero padding optional) or yyyy-MM-dd; null otherwise."""
     t = trim_ws(col)
-    return F.when(t.contains("/"), F.try_to_date(t, US_DATE)).otherwise(F.try_to_date(t, ISO_DATE))
+    by_pattern = F.when(t.contains("/"), F.try_to_date(t, US_DATE)).otherwise(F.try_to_date(t, ISO_DATE))
+    return F.when(_col(col).rlike(PLAIN_DATE), _cut_date(_col(col))).otherwise(by_pattern)
+
+
+def _cut_date(text: Column) -> Column:
+    """Date of a text of the form ``PLAIN_DATE``; null if there is no such day."""
+    year, month, day = F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
+def _minute_of_day(time: Column) -> Column:
+    """Minutes from midnight to a time of the form ``PLAIN_CLOCK``."""
+    hour, minute = F.substring_index(time, ":", 1).try_cast("int"), F.substring(time, -5, 2).try_cast("int")
+    return hour % 12 * 60 + minute + F.when(F.substring(time, -2, 1).isin("P", "p"), 720).otherwise(0)
+
+
+def clock_length(start_time: str, start_date: str, end_time: str, end_date: str) -> Column:
+    """Minutes between two clock times, right up to whole days; null if either does not parse.
+
+    ``clock_hours`` and ``clock_minutes`` wrap lengths at 24 hours, so for them the dates
+    need only be valid.
+    """
+    times, dates = [F.col(c) for c in (start_time, end_time)], [F.col(c) for c in (start_date, end_date)]
+    plain = times[0].rlike(PLAIN_CLOCK) & times[1].rlike(PLAIN_CLOCK)
+    valid = dates[1].rlike(PLAIN_DATE) & _cut_date(dates[1]).isNotNull()
+    # Most visits end on the day they began.
+    valid &= (dates[0] == dates[1]) | (dates[0].rlike(PLAIN_DATE) & _cut_date(dates[0]).isNotNull())
+    by_pattern = wall_minutes(parse_clock(start_time, start_date), parse_clock(end_time, end_date))
+    return F.when(plain & valid, (_minute_of_day(times[1]) - _minute_of_day(times[0])).cast("bigint")).otherwise(by_pattern)
 
 
 def wall_minutes(start: Column, end: Column) -> Column:

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecast.config import DEFAULT_POLICY, SCOPE, Policy
+from carecast.functions.dates import parse_date
+from carecast.functions.numbers import parse_number
+from carecast.functions.text import child_key, display_name, trim_ws
+from carecast.operators.cleaning import with_filled_lengths
+from carecast.sources.uploads import current_lines
 
 
 def length_in_care(hours: Column | str = "hours_in_care", mins: Column | str = "mins_in_care") -> Column:
@@ -34,9 +39,7 @@ def billing_units(h: Column, policy: Policy = DEFAULT_POLICY) -> tuple[Column, C
     return full, part.cast("int")
 
 
-def visit_billing_units(
-    clean_visits: DataFrame, policy: Policy = DEFAULT_POLICY, keep: tuple[str, ...] = ()
-) -> DataFrame:
+def visit_billing_units(clean_visits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every visit line with its full and part units; repeated lines each count."""
     full, part = billing_units(length_in_care(), policy)
     return clean_visits.select(
@@ -50,7 +53,6 @@ def visit_billing_units(
         "mins_in_care",
         full.alias("full_units"),
         part.alias("part_units"),
-        *keep,
     )
 
 
@@ -58,32 +60,52 @@ def visit_billing_units(
 NO_KEY = "#"
 
 
-def visit_rollup(units: DataFrame) -> DataFrame:
-    """Per scope and child key (null keys included): units, lines and latest check-out.
+# One child's visits in one file, under its name as written there.
+NAME_KEY = ("upload_id", "provider_id", "first_name", "last_name")
+
+
+def units_by_name(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Landed attendance lines under their ``NAME_KEY``, with units and check-out date."""
+    typed = lines.withColumns({c: parse_number(c) for c in ("hours_in_care", "mins_in_care")})
+    full, part = billing_units(length_in_care(), policy)
+    return with_filled_lengths(typed).select(
+        *NAME_KEY, full.alias("full_units"), part.alias("part_units"), parse_date("check_out_date").alias("check_out_date")
+    )
 
-    ``unbilled_lines`` counts visits of unknown length or over the longest allowed.
 
-    With a ``visit_name`` column it also keeps the smallest display name as
-    ``sample_name``, so unmatched children can be shown by name.
+def with_child_key(by_name: DataFrame) -> DataFrame:
+    """Rows under a ``NAME_KEY`` with the child key as ``child_id``, ``NO_KEY`` if there is none."""
+    return by_name.withColumn("child_id", F.coalesce(child_key("first_name", "last_name"), F.lit(NO_KEY)))
 
-    One aggregation serves both attended days and the month's as-of date, so the visit
-    table is scanned and shuffled once; partial aggregation happens before the shuffle.
+
+def visit_rollup(
+    lines: DataFrame, file_uploads: DataFrame, policy: Policy = DEFAULT_POLICY, named: bool = False
+) -> DataFrame:
+    """Per scope and child key (null keys included): units, lines and latest check-out.
+
+    ``unbilled_lines`` counts visits of unknown length or over the longest allowed. ``named``
+    adds the smallest display name as ``sample_name``, to show unmatched children by name.
+
+    Lines are added up per file and name as written first. What is shuffled, joined with the
+    current uploads and turned into keys is then one row per child and file, not per visit.
+    These sums have a fixed width, so tasks add up visits in the order in which they are read.
     """
-    extra = [F.min("visit_name").alias("sample_name")] if "visit_name" in units.columns else []
-    # Lines without a key group under NO_KEY. The grouping key is then never null, so
-    # the not-null test a join on it implies folds away instead of being pushed, with
-    # the whole key expression, below the aggregation into the per-line work.
-    key = F.coalesce(F.col("child_id"), F.lit(NO_KEY)).alias("child_id")
-    return units.groupBy(*SCOPE, key).agg(
-        F.coalesce(F.sum("full_units"), F.lit(0)).cast("bigint").alias("full_days_attended"),
-        F.coalesce(F.sum("part_units"), F.lit(0)).cast("bigint").alias("part_days_attended"),
-        F.count(F.lit(1)).alias("visit_lines"),
-        F.count_if(F.col("full_units").isNull()).alias("unbilled_lines"),
-        F.max("check_out_date").alias("latest_check_out"),
-        # Filtering on this aggregate, not on the key, keeps the null-key test from
-        # being pushed below the aggregation into the per-line work.
-        F.max(F.col("child_id").isNotNull()).alias("keyed"),
-        *extra,
+    by_name = units_by_name(lines, policy).groupBy(*NAME_KEY).agg(
+        F.sum("full_units").alias("full"),
+        F.sum("part_units").alias("part"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("full_units").isNull()).alias("unbilled"),
+        F.max("check_out_date").alias("latest"),
+    )
+    name = F.min(display_name(trim_ws("first_name"), trim_ws("last_name"))).alias("sample_name")
+    return with_child_key(current_lines(by_name, file_uploads, "attendance")).groupBy(*SCOPE, "child_id").agg(
+        F.coalesce(F.sum("full"), F.lit(0)).cast("bigint").alias("full_days_attended"),
+        F.coalesce(F.sum("part"), F.lit(0)).cast("bigint").alias("part_days_attended"),
+        F.sum("lines").alias("visit_lines"),
+        F.sum("unbilled").alias("unbilled_lines"),
+        F.max("latest").alias("latest_check_out"),
+        F.max(F.col("child_id") != NO_KEY).alias("keyed"),
+        *([name] if named else []),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecast.functions.dates import clock_hours, clock_minutes, parse_clock, parse_date, wall_minutes
+from carecast.functions.dates import clock_hours, clock_length, clock_minutes, parse_clock, parse_date
 from carecast.functions.text import child_key, display_name, trim_ws
 
 CLEAN_ATTENDANCE_COLUMNS = (
@@ -33,13 +33,12 @@ def clean_attendance(typed_visits: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     """
     first = trim_ws("first_name")
     last = trim_ws("last_name")
-    # Clock times are parsed once here and reused below; the planner keeps the two
-    # projections apart because parsing is not cheap.
-    stamped = typed_visits.select(
+    return with_filled_lengths(typed_visits).select(
         "provider_id",
         "billing_month",
         "upload_id",
-        child_key(first, last).alias("child_id"),
+        # The key keeps letters only, so names need no trimming for it.
+        child_key("first_name", "last_name").alias("child_id"),
         first.alias("first_name"),
         last.alias("last_name"),
         parse_clock("check_in_time", "check_in_date").alias("check_in"),
@@ -50,12 +49,21 @@ def clean_attendance(typed_visits: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         "mins_in_care",
         *keep,
     )
-    minutes = wall_minutes(F.col("check_in"), F.col("check_out"))
-    return stamped.withColumns(
-        {
-            "hours_in_care": F.coalesce(F.col("hours_in_care"), clock_hours(minutes)),
-            "mins_in_care": F.coalesce(F.col("mins_in_care"), clock_minutes(minutes)),
-        }
+
+
+def with_filled_lengths(typed_visits: DataFrame) -> DataFrame:
+    """Typed visit lines whose missing hours and minutes are taken from the clock."""
+    minutes = clock_length("check_in_time", "check_in_date", "check_out_time", "check_out_date")
+    # The clock's minutes feed two columns, so they are worked out in a step of their own.
+    return (
+        typed_visits.withColumn("_clock", minutes)
+        .withColumns(
+            {
+                "hours_in_care": F.coalesce("hours_in_care", clock_hours(F.col("_clock"))),
+                "mins_in_care": F.coalesce("mins_in_care", clock_minutes(F.col("_clock"))),
+            }
+        )
+        .drop("_clock")
     )
 
 

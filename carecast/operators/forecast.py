@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from carecast.config import CASE_EXPIRED, DEFAULT_POLICY, MONEY_OUT, SCENARIOS, SCOPE, Policy, shared_dir
 from carecast.operators.attendance import attended_days, period_context, visit_billing_units, visit_rollup
 from carecast.operators.cleaning import clean_attendance, clean_authorizations
-from carecast.functions.text import display_name
 from carecast.operators.revenue import e_learning_upside, with_payable_days, with_scenario_revenue
 from carecast.operators.risk import (
     authorizations_with_attendance,
@@ -99,19 +98,13 @@ class Forecast:
     def clean_attendance(self) -> DataFrame:
         return clean_attendance(self.scan_attendance)
 
-    @cached_property
-    def visit_units(self) -> DataFrame:
-        """Billing units of every visit line, with the visit's display name."""
-        named = self.clean_attendance.withColumn("visit_name", display_name("first_name", "last_name"))
-        return visit_billing_units(named, self.policy, keep=("visit_name",))
-
     @cached_property
     def visit_billing_units(self) -> DataFrame:
-        return self.visit_units.drop("visit_name")
+        return visit_billing_units(self.clean_attendance, self.policy)
 
     @cached_property
     def visit_rollup(self) -> DataFrame:
-        return self._cut(visit_rollup(self.visit_units))
+        return self._cut(visit_rollup(self.inputs.attendance, self.inputs.file_uploads, self.policy))
 
     @cached_property
     def attended_days(self) -> DataFrame:

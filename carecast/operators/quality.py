@@ -10,19 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecast.config import DAYS, DEFAULT_POLICY, MONEY_IN, SCOPE, Policy, shared_dir
-from carecast.functions.dates import (
-    CLOCK_TEXT,
-    US_DATE_TEXT,
-    clock_hours,
-    clock_minutes,
-    month_start,
-    parse_clock,
-    parse_date,
-    wall_minutes,
-)
+from carecast.functions.dates import CLOCK_TEXT, US_DATE_TEXT, month_start, parse_date
 from carecast.functions.numbers import bad_number, parse_number
 from carecast.functions.text import is_blank, trim_ws
 from carecast.operators.attendance import length_in_care
+from carecast.operators.cleaning import with_filled_lengths
 from carecast.sources.uploads import FILE_KEY, current_lines
 
 SAMPLE_SIZE = 20
@@ -101,24 +93,6 @@ def duration_reason(policy: Policy = DEFAULT_POLICY) -> Column:
     return F.when(h.isNull(), "unknown length").when(h > policy.max_hours, "over 24 hours")
 
 
-def with_filled_lengths(typed_visits: DataFrame) -> DataFrame:
-    """Typed visit lines whose missing hours and minutes are taken from the clock."""
-    minutes = wall_minutes(
-        parse_clock("check_in_time", "check_in_date"), parse_clock("check_out_time", "check_out_date")
-    )
-    # The clock's minutes feed two columns, so they are worked out in a step of their own.
-    return (
-        typed_visits.withColumn("_clock", minutes)
-        .withColumns(
-            {
-                "hours_in_care": F.coalesce("hours_in_care", clock_hours(F.col("_clock"))),
-                "mins_in_care": F.coalesce("mins_in_care", clock_minutes(F.col("_clock"))),
-            }
-        )
-        .drop("_clock")
-    )
-
-
 def duration_violations(typed_visits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Visit lines whose length is unknown or over 24 hours; they earn no units.
 

@@ -158,10 +158,12 @@ def dropped_children_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_visits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carecast.operators.attendance import visit_rollup
     from carecast.operators.quality import unmatched_visits
 
     f = forecast_for(spark, tables_dir)
-    return unmatched_visits(f.visit_rollup, f.clean_authorizations)
+    visits = visit_rollup(f.inputs.attendance, f.inputs.file_uploads, f.policy, named=True)
+    return unmatched_visits(visits, f.clean_authorizations)
 
 
 def authorized_without_visits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
