@@ -250,10 +250,12 @@ def input_violations(inputs) -> DataFrame:
 def duplicate_lines(inputs) -> DataFrame:
     """Uploads holding exact repeated lines, with lines, distinct lines and extra copies.
 
-    Lines compare on every landed column, nulls equal. Both tables, every upload.
+    Lines compare on every landed column, nulls equal. Both tables, every upload. Copies are
+    in one upload, so lines are shuffled by upload: those of a file stay side by side, where
+    they compress well, and both counts are made in place.
     """
     def per_upload(lines: DataFrame, source: str) -> DataFrame:
-        copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        copies = lines.repartition("upload_id").groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
         return (
             copies.groupBy("upload_id")
             .agg(F.sum("_copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))

@@ -320,3 +320,16 @@ def test_forecast_plan_starts_from_its_checkpoints(spark, sf001):
     plan = q.child_forecast_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan
     assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_repeated_lines_are_counted_within_their_uploads(spark):
+    from carecast.operators.quality import duplicate_lines
+
+    # Made-up visits: a cell that moves to the next column makes another line.
+    visits = [visit_line(u, 7, "Al", "Q", day, 60) for u in (1, 2) for day in (1, 1, 1, 2)]
+    visits += [visit_line(2, 7, "Al", None), visit_line(2, 7, None, "Al"), visit_line(2, 7, None, "Al")]
+    found = duplicate_lines(inputs(spark, [upload(u, 7, "attendance", "2025-04") for u in (1, 2)], [], visits))
+    # Lines of a file stay together on their way, so no shuffle depends on the other cells.
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("first_name" in line for line in shuffles)
+    assert {(r.upload_id, r.lines, r.distinct_lines, r.extra_copies) for r in found.collect()} == {(1, 4, 2, 2), (2, 7, 4, 3)}
