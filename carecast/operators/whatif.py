@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carecast.config import DEFAULT_POLICY, FAMILY_DAYS, MONEY_OUT, SCOPE, SURE_BET, Policy
 from carecast.functions.dates import month_start
-from carecast.operators.attendance import NO_KEY
+from carecast.operators.attendance import NAME_KEY, units_by_name, with_child_key
 from carecast.operators.forecast import FAMILY_COLUMNS, Forecast
 from carecast.operators.revenue import with_payable_days, with_scenario_revenue
 from carecast.operators.risk import (
@@ -20,7 +20,7 @@ from carecast.operators.risk import (
     join_family,
     risk_category,
 )
-from carecast.sources.uploads import current_uploads, newest_months, uploads_as_of
+from carecast.sources.uploads import current_lines, current_uploads, newest_months, uploads_as_of
 
 # Thresholds compared by the sensitivity report, as shares of approved days.
 SENSITIVITY_THRESHOLDS = (0.40, 0.45, 0.495, 0.50, 0.55, 0.60)
@@ -68,18 +68,29 @@ LATER = 99
 def attendance_by_day(forecast: Forecast) -> DataFrame:
     """(scope, child_id, days): each child's units per check-out day of its billing month.
 
-    ``days`` has one entry (day, full, part) for each day with a visit, and one for ``LATER``
-    with all visits checked out in another month or without a date: at most 32 in all.
+    ``days`` has an entry (day, full, part) for each day with a visit, and for ``LATER`` with
+    visits checked out in another month or without a date. A child in several files, or under
+    several spellings, has entries of each. Lines are shuffled once, by file, and gathered
+    there; only then are they joined with the current uploads.
     """
-    in_month = F.date_trunc("month", F.col("check_out_date")).cast("date") == month_start("billing_month")
-    # Grouped under a never-null key, as in the visit roll-up, so no key test is pushed
-    # into the per-line work; lines without a key match no authorization line.
-    key = F.coalesce(F.col("child_id"), F.lit(NO_KEY)).alias("child_id")
-    day = F.when(in_month, F.dayofmonth("check_out_date")).otherwise(LATER).alias("day")
-    daily = forecast.visit_billing_units.groupBy(*SCOPE, key, day).agg(
+    units = units_by_name(forecast.inputs.attendance, forecast.policy).repartition("upload_id")
+    daily = units.groupBy(*NAME_KEY, "check_out_date").agg(
         F.coalesce(F.sum("full_units"), F.lit(0)).alias("full"), F.coalesce(F.sum("part_units"), F.lit(0)).alias("part")
     )
-    return daily.groupBy(*SCOPE, "child_id").agg(F.collect_list(F.struct("day", "full", "part")).alias("days"))
+    by_name = daily.groupBy(*NAME_KEY).agg(F.collect_list(F.struct("check_out_date", "full", "part")).alias("dates"))
+    start = month_start("billing_month")
+
+    def entry(x: Column) -> Column:
+        in_month = x["check_out_date"].between(start, F.last_day(start))
+        day = F.when(in_month, F.dayofmonth(x["check_out_date"])).otherwise(LATER)
+        return F.struct(day.alias("day"), x["full"].alias("full"), x["part"].alias("part"))
+
+    current = with_child_key(current_lines(by_name, forecast.inputs.file_uploads, "attendance"))
+    return (
+        current.select(*SCOPE, "child_id", F.transform("dates", entry).alias("days"))
+        .groupBy(*SCOPE, "child_id")
+        .agg(F.flatten(F.collect_list("days")).alias("days"))
+    )
 
 
 def attended_until(day: Column) -> tuple[Column, Column]:

@@ -333,3 +333,19 @@ def test_repeated_lines_are_counted_within_their_uploads(spark):
     shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("first_name" in line for line in shuffles)
     assert {(r.upload_id, r.lines, r.distinct_lines, r.extra_copies) for r in found.collect()} == {(1, 4, 2, 2), (2, 7, 4, 3)}
+
+
+def test_attendance_by_day_gathers_lines_by_file_before_the_join(spark):
+    from carecast.operators.whatif import attendance_by_day
+
+    # Made-up visits of one child in two files, under two spellings, and one in the next month.
+    uploads = [upload(1, 7, "attendance", "2025-04"), upload(2, 7, "attendance", "2025-04", "b.csv")]
+    visits = [visit_line(1, 7, "Al", "Q", 1, 360), visit_line(1, 7, "Al", "Q", 1, 60), visit_line(1, 7, "A-l", "Q", 2, 360)]
+    visits.append(visit_line(2, 7, "Al", "Q", 1, 360))
+    visits.append(visit_line(2, 7, "Al", "Q", check_out_date="05/01/2025", hours_in_care="6", mins_in_care="0"))
+    days = attendance_by_day(Forecast(inputs(spark, uploads, [], visits)))
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" in plan[plan.index("Join") :]
+    (row,) = days.collect()
+    assert row.child_id == "AlQ"
+    assert sorted(tuple(d) for d in row.days) == [(1, 1, 0), (1, 1, 1), (2, 1, 0), (99, 1, 0)]
