@@ -15,7 +15,7 @@ US_DATE_TEXT = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_DATE = "yyyy-MM-dd"
 # The usual ways to write them, read by cutting the text, which is faster than by pattern.
 PLAIN_CLOCK = r"\A(0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]\z"
-PLAIN_DATE = r"\A[0-9]{2}/[0-9]{2}/[1-9][0-9]{3}\z"
+PLAIN_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[1-9][0-9]{3}\z"
 MINUTES_PER_DAY = 1440
 
 
@@ -28,7 +28,9 @@ def parse_clock(time: Column | str, date: Column | str) -> Column:
     time, date = _col(time), _col(date)
     text = F.concat(time, F.lit(" "), date)
     pattern = F.lit(CLOCK_PATTERN)
-    by_pattern = F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+    # Parsing fails slowly, so dates written in another order are turned away first.
+    readable = date.contains("/") & F.try_to_timestamp(text, pattern).isNotNull()
+    by_pattern = F.when(readable, F.to_timestamp_ntz(text, pattern))
     cut = F.timestamp_add("MINUTE", _minute_of_day(time), _cut_date(date).cast("timestamp_ntz"))
     return F.when(time.rlike(PLAIN_CLOCK) & date.rlike(PLAIN_DATE), cut).otherwise(by_pattern)
 
@@ -37,12 +39,18 @@ def parse_date(col: Column | str) -> Column:
     """Date written M/d/yyyy (zero padding optional) or yyyy-MM-dd; null otherwise."""
     t = trim_ws(col)
     by_pattern = F.when(t.contains("/"), F.try_to_date(t, US_DATE)).otherwise(F.try_to_date(t, ISO_DATE))
-    return F.when(_col(col).rlike(PLAIN_DATE), _cut_date(_col(col))).otherwise(by_pattern)
+    return F.coalesce(_plain_date(_col(col)), by_pattern)
+
+
+def _plain_date(text: Column) -> Column:
+    """Date of a text of the form ``PLAIN_DATE``; null for any other text."""
+    return F.when(text.rlike(PLAIN_DATE), _cut_date(text))
 
 
 def _cut_date(text: Column) -> Column:
     """Date of a text of the form ``PLAIN_DATE``; null if there is no such day."""
-    year, month, day = F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)
+    year, month = F.substring(text, -4, 4), F.substring_index(text, "/", 1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 
@@ -60,11 +68,14 @@ def clock_length(start_time: str, start_date: str, end_time: str, end_date: str)
     """
     times, dates = [F.col(c) for c in (start_time, end_time)], [F.col(c) for c in (start_date, end_date)]
     plain = times[0].rlike(PLAIN_CLOCK) & times[1].rlike(PLAIN_CLOCK)
-    valid = dates[1].rlike(PLAIN_DATE) & _cut_date(dates[1]).isNotNull()
+    # Tested first, so that a step which also parses this date reads it once.
+    valid = _plain_date(dates[1]).isNotNull()
     # Most visits end on the day they began.
-    valid &= (dates[0] == dates[1]) | (dates[0].rlike(PLAIN_DATE) & _cut_date(dates[0]).isNotNull())
+    valid &= (dates[0] == dates[1]) | _plain_date(dates[0]).isNotNull()
     by_pattern = wall_minutes(parse_clock(start_time, start_date), parse_clock(end_time, end_date))
-    return F.when(plain & valid, (_minute_of_day(times[1]) - _minute_of_day(times[0])).cast("bigint")).otherwise(by_pattern)
+    # Many visits have no check-out time, and their check-in need not be read then.
+    by_pattern = F.when(times[1].isNotNull(), by_pattern)
+    return F.when(valid & plain, (_minute_of_day(times[1]) - _minute_of_day(times[0])).cast("bigint")).otherwise(by_pattern)
 
 
 def wall_minutes(start: Column, end: Column) -> Column:

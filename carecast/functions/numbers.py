@@ -10,6 +10,7 @@ from carecast.functions.text import trim_ws
 
 # Plain decimal notation: optional sign, digits, optional '.' followed by digits.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+UNPADDED_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_number(col: Column | str, data_type: DataType = DoubleType()) -> Column:
@@ -18,11 +19,12 @@ def parse_number(col: Column | str, data_type: DataType = DoubleType()) -> Colum
     Excess decimals round half up to the scale of a decimal type. NaN, exponents,
     currency signs and words never parse, so a double result is never NaN.
     """
-    t = trim_ws(col)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(data_type))
+    c = F.col(col) if isinstance(col, str) else col
+    t = trim_ws(c)
+    # Few cells need trimming, which takes longer than reading the number.
+    return F.when(c.rlike(UNPADDED_NUMBER), c.try_cast(data_type)).when(t.rlike(PLAIN_NUMBER), t.try_cast(data_type))
 
 
 def bad_number(col: Column | str, data_type: DataType = DoubleType()) -> Column:
     """True when the cell holds non-blank text that does not parse as a number."""
-    t = trim_ws(col)
-    return F.coalesce((t != "") & parse_number(col, data_type).isNull(), F.lit(False))
+    return F.coalesce(parse_number(col, data_type).isNull() & (trim_ws(col) != ""), F.lit(False))

@@ -67,9 +67,11 @@ NAME_KEY = ("upload_id", "provider_id", "first_name", "last_name")
 def units_by_name(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Landed attendance lines under their ``NAME_KEY``, with units and check-out date."""
     typed = lines.withColumns({c: parse_number(c) for c in ("hours_in_care", "mins_in_care")})
+    # Parsed in the step that reads the clock, which needs the same date.
+    typed = typed.withColumn("last_day", parse_date("check_out_date"))
     full, part = billing_units(length_in_care(), policy)
     return with_filled_lengths(typed).select(
-        *NAME_KEY, full.alias("full_units"), part.alias("part_units"), parse_date("check_out_date").alias("check_out_date")
+        *NAME_KEY, full.alias("full_units"), part.alias("part_units"), F.col("last_day").alias("check_out_date")
     )
 
 

@@ -121,7 +121,9 @@ class Forecast:
 
     @cached_property
     def authorizations_with_attendance(self) -> DataFrame:
-        return self._cut(authorizations_with_attendance(self.clean_authorizations, self.attended_days))
+        # A checkpoint keeps every column it is given, so those of no later use are left out.
+        lines = self.clean_authorizations.drop("first_name", "last_name", "line_billing_month", "bad_fields")
+        return self._cut(authorizations_with_attendance(lines, self.attended_days))
 
     @cached_property
     def capped_attendance(self) -> DataFrame:
