@@ -18,7 +18,7 @@ def stays_by_day(clean_visits: DataFrame) -> DataFrame:
     Takes visits of at least a minute and at most 24 hours by children with a key.
     """
     minutes = wall_minutes(F.col("check_in"), F.col("check_out"))
-    whole = clean_visits.where(F.col("child_id").isNotNull() & minutes.between(1, MINUTES_PER_DAY))
+    whole = F.col("child_id").isNotNull() & minutes.between(1, MINUTES_PER_DAY)
     first_day, last_day = F.to_date("check_in"), F.to_date("check_out")
     start, end = _minute_of_day("check_in"), _minute_of_day("check_out")
     overnight = last_day > first_day
@@ -30,7 +30,10 @@ def stays_by_day(clean_visits: DataFrame) -> DataFrame:
         stay(first_day, start, F.when(overnight, MINUTES_PER_DAY).otherwise(end)),
         F.when(overnight & (end > 0), stay(last_day, F.lit(0), end)),
     )
-    return whole.select("provider_id", "child_id", F.inline(F.array_compact(stays)))
+    # A filter on the visits would be moved below their parsing and parse each line again,
+    # so visits that do not count give no stays, and the empty rows are dropped afterwards.
+    cut = F.inline_outer(F.when(whole, F.array_compact(stays)))
+    return clean_visits.select("provider_id", "child_id", cut).where("day IS NOT NULL")
 
 
 def peak_occupancy(clean_visits: DataFrame, registry: DataFrame) -> DataFrame:
