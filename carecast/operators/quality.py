@@ -429,12 +429,15 @@ def overlapping_visits(clean_visits: DataFrame) -> DataFrame:
     zero-length visits at one instant are corrected for. Pairs are half the sum.
     """
     key = [*SCOPE, "child_id"]
-    lines = clean_visits.where(
+    # Numbered before they are filtered: the filter then stays above the parsing of the
+    # clock times, instead of parsing each line again below it.
+    numbered = clean_visits.select(*key, "check_in", "check_out", F.monotonically_increasing_id().alias("_line"))
+    lines = numbered.where(
         F.col("child_id").isNotNull()
         & F.col("check_in").isNotNull()
         & F.col("check_out").isNotNull()
         & (F.col("check_out") >= F.col("check_in"))
-    ).select(*key, "check_in", "check_out", F.monotonically_increasing_id().alias("_line"))
+    )
     events = lines.select(
         *key,
         "_line",
