@@ -35,11 +35,13 @@ def approx_visit_length_quantiles(units: DataFrame, accuracy: int = 10000, polic
     of the target, from summaries merged across tasks.
     """
     h = length_in_care()
-    known = units.select(*SCOPE, h.alias("h")).where(F.col("h").isNotNull() & (F.col("h") <= policy.max_hours))
+    # Left out as nulls: a filter would be moved below the parsing of the visits and repeat it.
+    known = units.select(*SCOPE, F.when(h <= policy.max_hours, h).alias("h"))
     q = F.percentile_approx("h", [0.5, 0.9, 0.99], accuracy)
     return (
         known.groupBy(*SCOPE)
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        .agg(F.count("h").alias("n"), q.alias("_q"))
+        .where("n > 0")
         .select(*SCOPE, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
     )
 

@@ -3,6 +3,7 @@
 import pytest
 from builders import inputs, upload, visit_line
 
+from carecast.operators.estimates import approx_visit_length_quantiles
 from carecast.operators.forecast import Forecast
 from carecast.operators.occupancy import stays_by_day
 from carecast.operators.quality import overlapping_visits
@@ -10,6 +11,7 @@ from carecast.operators.quality import overlapping_visits
 JOBS = {
     "overlapping_visits": lambda f: overlapping_visits(f.clean_attendance),
     "stays_by_day": lambda f: stays_by_day(f.clean_attendance),
+    "approx_visit_length_quantiles": lambda f: approx_visit_length_quantiles(f.visit_billing_units),
 }
 
 
