@@ -1,5 +1,7 @@
 """Each visit line's clock times and length are parsed once, not again in a filter below."""
 
+import re
+
 import pytest
 from builders import inputs, upload, visit_line
 
@@ -23,8 +25,9 @@ def forecast(spark):
 @pytest.mark.parametrize("job", JOBS)
 def test_filters_do_not_parse_clock_times(spark, job):
     plan = JOBS[job](forecast(spark))._jdf.queryExecution().optimizedPlan().toString()
-    filters = [line for line in plan.splitlines() if "Filter " in line]
-    assert not [line for line in filters if "check_out_time" in line]
+    # A step's text can hold line breaks, so steps are told apart by their markers.
+    steps = re.split(r"\n[ :]*[+:]- ", plan)
+    assert not [step for step in steps if step.startswith("Filter ") and "check_out_time" in step]
 
 
 def test_stored_authorization_lines_leave_out_unread_columns(spark):
